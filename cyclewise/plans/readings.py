@@ -147,3 +147,168 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "training_table")
     scaler.save(spark, f"{run}/scaler")
     return write_table(scaler.transform(lab), f"{run}/table")
+
+
+# -- reference SQL -----------------------------------------------------------
+# Plain SQL statements of what the jobs above return, over the landed tables
+# registered as views under their own names. Tests run them in DuckDB and
+# compare their rows with the Spark jobs.
+
+MEASUREMENT_LIST = ", ".join(MEASUREMENTS)
+
+CURATED_CTE = f"""curated AS (
+  SELECT unit, cycle, upper(trim(fleet)) AS fleet, reading_id, recorded_at, ingested_at,
+         {MEASUREMENT_LIST}, source_file
+  FROM engine_cycles
+  QUALIFY row_number() OVER (PARTITION BY unit, cycle ORDER BY ingested_at DESC, reading_id DESC) = 1
+)"""
+
+LABELLED_CTE = CURATED_CTE + f""",
+labelled AS (
+  SELECT unit, cycle, max(cycle) OVER (PARTITION BY unit) - cycle AS rul, fleet, {MEASUREMENT_LIST}
+  FROM curated
+)"""
+
+SIDES_CTE = LABELLED_CTE + """,
+units AS (
+  SELECT unit, count(*) AS n_rows,
+         ('0x' || substr(md5(concat_ws(':', '42', unit)), 1, 8))::UBIGINT / 4294967296.0 AS u
+  FROM curated GROUP BY unit
+),
+sides AS (
+  SELECT unit, u, n_rows,
+         CASE WHEN row_number() OVER (ORDER BY u, unit) <= ceil(0.2 * count(*) OVER ()) THEN 'test' ELSE 'train' END
+           AS split
+  FROM units
+)"""
+
+CURATED_READINGS_SQL = f"WITH {CURATED_CTE} SELECT * FROM curated"
+
+READING_QUALITY_SQL = f"""WITH {CURATED_CTE},
+cells AS (
+  SELECT fleet, column_name, value
+  FROM curated UNPIVOT INCLUDE NULLS (value FOR column_name IN ({MEASUREMENT_LIST}))
+)
+SELECT fleet, column_name, count(*)::BIGINT AS rows,
+       count_if(value IS NULL)::BIGINT AS nulls, count_if(coalesce(isnan(value), false))::BIGINT AS nans
+FROM cells GROUP BY fleet, column_name"""
+
+DROP_NULL_COLUMNS_SQL = f"""WITH {CURATED_CTE},
+cells AS (
+  SELECT column_name, value
+  FROM curated UNPIVOT INCLUDE NULLS (value FOR column_name IN ({MEASUREMENT_LIST}))
+),
+positions AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i + 1})" for i, c in enumerate(MEASUREMENTS))})
+              AS t(column_name, position))
+SELECT c.column_name, p.position::INTEGER AS position,
+       count_if(value IS NULL OR isnan(value))::BIGINT AS missing,
+       count_if(value IS NULL OR isnan(value)) = 0 AS kept
+FROM cells c JOIN positions p USING (column_name)
+GROUP BY c.column_name, p.position"""
+
+DROP_LOW_VARIANCE_SQL = f"""WITH {CURATED_CTE},
+cells AS (
+  SELECT column_name, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM curated UNPIVOT INCLUDE NULLS (value FOR column_name IN ({MEASUREMENT_LIST}))
+)
+SELECT column_name, count(v)::BIGINT AS n, var_pop(v) AS variance, coalesce(var_pop(v) > 0, false) AS kept
+FROM cells GROUP BY column_name"""
+
+PREVIEW_READINGS_SQL = f"""WITH {CURATED_CTE}
+SELECT unit, cycle, fleet, {MEASUREMENT_LIST} FROM curated ORDER BY unit, cycle LIMIT 5"""
+
+UNIT_LIFETIME_SQL = f"""WITH {CURATED_CTE}
+SELECT unit, arg_max(fleet, cycle) AS fleet, min(cycle) AS min_cycle, max(cycle) AS max_cycle,
+       count(*)::BIGINT AS n_rows
+FROM curated GROUP BY unit"""
+
+LABEL_RUL_SQL = f"WITH {LABELLED_CTE} SELECT * FROM labelled"
+
+UNIT_HISTORY_SQL = f"""WITH {LABELLED_CTE}
+SELECT cycle, rul, {MEASUREMENT_LIST} FROM labelled WHERE unit = {TEST_BENCH_UNIT} ORDER BY cycle"""
+
+HOLDOUT_SPLIT_SQL = f"""WITH {LABELLED_CTE},
+hashed AS (
+  SELECT unit, cycle,
+         ('0x' || substr(md5(concat_ws(':', '42', unit, cycle)), 1, 8))::UBIGINT / 4294967296.0 AS u
+  FROM labelled
+)
+SELECT unit, cycle, u,
+       CASE WHEN row_number() OVER (ORDER BY u, unit, cycle) <= ceil(0.2 * count(*) OVER ()) THEN 'test'
+            ELSE 'train' END AS split
+FROM hashed"""
+
+GROUP_SPLIT_SQL = f"WITH {SIDES_CTE} SELECT unit, u, split, n_rows FROM sides"
+
+TAIL_SPLIT_SQL = f"""WITH {SIDES_CTE},
+numbered AS (
+  SELECT c.unit, c.cycle, row_number() OVER (PARTITION BY c.unit ORDER BY c.cycle) AS rn
+  FROM curated c JOIN sides s ON c.unit = s.unit AND s.split = 'train'
+),
+windows AS (SELECT unit, cycle FROM numbered WHERE rn > 20)
+SELECT unit, cycle,
+       CASE WHEN row_number() OVER (ORDER BY unit, cycle) <= floor(0.8 * count(*) OVER ()) THEN 'fit'
+            ELSE 'validation' END AS split
+FROM windows"""
+
+KFOLD_ASSIGN_SQL = f"""WITH held AS ({HOLDOUT_SPLIT_SQL}),
+train AS (
+  SELECT unit, cycle,
+         ('0x' || substr(md5(concat_ws(':', 'fold:42', unit, cycle)), 1, 8))::UBIGINT AS h
+  FROM held WHERE split = 'train'
+)
+SELECT unit, cycle, ((row_number() OVER (ORDER BY h, unit, cycle) - 1) % 3)::INTEGER AS fold FROM train"""
+
+
+def _minmax_expr(c: str, stats: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN isnan({c}) THEN {c} "
+            f"WHEN {stats}.hi_{c} = {stats}.lo_{c} THEN 0.0 "
+            f"ELSE ({c} - {stats}.lo_{c}) / ({stats}.hi_{c} - {stats}.lo_{c}) END AS {c}")
+
+
+def _valid(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+MINMAX_SCALE_SQL = f"""WITH {LABELLED_CTE},
+stats AS (SELECT {", ".join(f"min({_valid(c)}) AS lo_{c}, max({_valid(c)}) AS hi_{c}" for c in MEASUREMENTS)}
+          FROM labelled)
+SELECT unit, cycle, rul, {", ".join(_minmax_expr(c, "stats") for c in MEASUREMENTS)}
+FROM labelled, stats"""
+
+PREPARE_TRAINING_TABLE_SQL = f"""WITH {SIDES_CTE},
+rows AS (SELECT l.*, s.split FROM labelled l JOIN sides s USING (unit)),
+stats AS (SELECT {", ".join(f"min({_valid(c)}) AS lo_{c}, max({_valid(c)}) AS hi_{c}" for c in MEASUREMENTS)}
+          FROM rows WHERE split = 'train')
+SELECT unit, cycle, split, rul, {", ".join(_minmax_expr(c, "stats") for c in MEASUREMENTS)}
+FROM rows, stats"""
+
+
+def _standard_expr(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN isnan({c}) THEN {c} "
+            f"ELSE ({c} - m_{c}) / CASE WHEN coalesce(s_{c}, 0) = 0 THEN 1.0 ELSE s_{c} END END AS {c}")
+
+
+SCALE_FROM_TRAIN_SQL = f"""WITH {SIDES_CTE},
+rows AS (SELECT l.*, s.split FROM labelled l JOIN sides s USING (unit)),
+stats AS (SELECT {", ".join(f"avg({_valid(c)}) AS m_{c}, stddev_pop({_valid(c)}) AS s_{c}" for c in PRUNED_SENSORS)}
+          FROM rows WHERE split = 'train')
+SELECT unit, cycle, split, rul, {", ".join(_standard_expr(c) for c in PRUNED_SENSORS)}
+FROM rows, stats"""
+
+SAVE_SCALER_SQL = f"""WITH {SIDES_CTE},
+rows AS (SELECT l.*, l.rul::DOUBLE AS rul_d FROM labelled l JOIN sides s USING (unit) WHERE s.split = 'train'),
+cells AS (
+  SELECT column_name, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM (SELECT {", ".join(PRUNED_SENSORS)}, rul_d AS rul FROM rows)
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(PRUNED_SENSORS)}, rul))
+)
+SELECT column_name, avg(v) AS "offset",
+       CASE WHEN coalesce(stddev_pop(v), 0) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale, count(v)::BIGINT AS n
+FROM cells GROUP BY column_name"""
+
+SCALE_TARGET_SQL = f"""WITH {SIDES_CTE},
+rows AS (SELECT l.unit, l.cycle, s.split, l.rul FROM labelled l JOIN sides s USING (unit)),
+stats AS (SELECT avg(rul::DOUBLE) AS m, stddev_pop(rul::DOUBLE) AS s FROM rows WHERE split = 'train')
+SELECT unit, cycle, split, rul, (rul - m) / CASE WHEN coalesce(s, 0) = 0 THEN 1.0 ELSE s END AS rul_scaled
+FROM rows, stats"""

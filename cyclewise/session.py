@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -69,3 +70,14 @@ def _ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh, unique folder path under the work root for one job run."""
     return f"{work_root(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module) -> None:
+    """Send ``module``'s functions to executors by value.
+
+    Executors then run them without the package being installed on their
+    Python path. Only modules that run code inside tasks call this.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

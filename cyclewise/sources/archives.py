@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import fnmatch
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -20,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewise.session import ship_with_tasks
+
 MEMBER_SCHEMA = "path string, member string, text string, unreadable boolean"
 
 # File names inside an archive that hold sensor logs.
@@ -49,6 +52,7 @@ def _open_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def archive_members(archives: DataFrame) -> DataFrame:
     """``path, member, text, unreadable`` for every sensor member of every archive."""
+    ship_with_tasks(sys.modules[__name__])
     return archives.select("path", "content").mapInPandas(_open_members, MEMBER_SCHEMA)
 
 
