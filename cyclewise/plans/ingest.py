@@ -70,3 +70,61 @@ def ingest_to_labelled_run(spark: SparkSession, folder: str) -> DataFrame:
                                                                        *MEASUREMENTS])
     labelled = label_rul(latest, group=engine).select("file_path", "unit", "cycle", "rul", *MEASUREMENTS)
     return write_table(labelled, f"{run}/labelled")
+
+
+# -- reference SQL -----------------------------------------------------------
+# What the jobs above return, as SQL over the landed ``log_lines`` table. The
+# patterns are the parser's own, so both sides read the same lines alike.
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_TOKENS = (f"string_split_regex(regexp_replace(regexp_replace(line, {_sql_text(text_logs.CR_AT_END)}, ''), "
+           f"{_sql_text(text_logs.OUTER_BLANKS)}, '', 'g'), '[ \t]+')")
+
+
+def _value(i: int, name: str) -> str:
+    kind = "BIGINT" if name in ("unit", "cycle") else "DOUBLE"
+    return f"CASE WHEN NOT malformed THEN TRY_CAST(t[{i + 1}] AS {kind}) END AS {name}"
+
+
+PARSED_CTE = f"""present AS (
+  SELECT file_path, line_no, line, {_TOKENS} AS t
+  FROM log_lines WHERE NOT regexp_matches(line, {_sql_text(text_logs.BLANK_PATTERN)})
+),
+widths AS (SELECT *, len(t) AS n, max(len(t)) OVER (PARTITION BY file_path) AS w FROM present),
+parsed AS (
+  SELECT file_path, line_no, t,
+         n <> w OR w > {text_logs.MAX_FIELDS}
+           OR NOT list_bool_and(list_transform(t, lambda x: regexp_matches(x, {_sql_text(text_logs.NUMBER_PATTERN)})))
+           OR NOT coalesce(regexp_matches(t[1], {_sql_text(text_logs.WHOLE_PATTERN)})
+                           AND regexp_matches(t[2], {_sql_text(text_logs.WHOLE_PATTERN)}), false) AS malformed
+  FROM widths
+),
+readings AS (
+  SELECT file_path, line_no::BIGINT AS line_no, {", ".join(_value(i, n) for i, n in enumerate(text_logs.TEXT_FIELDS))},
+         malformed
+  FROM parsed
+)"""
+
+INGEST_SENSOR_TEXT_SQL = f"WITH {PARSED_CTE} SELECT * FROM readings"
+
+INGEST_TO_LABELLED_SQL = f"""WITH {PARSED_CTE},
+latest AS (
+  SELECT * FROM readings WHERE NOT malformed
+  QUALIFY row_number() OVER (PARTITION BY file_path, unit, cycle ORDER BY line_no DESC) = 1
+)
+SELECT file_path, unit, cycle, max(cycle) OVER (PARTITION BY file_path, unit) - cycle AS rul,
+       {", ".join(MEASUREMENTS)}
+FROM latest"""
+
+DISCOVER_LOG_FILES_SQL = f"""SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name,
+       (length(file_path) - length(replace(file_path, '/', '')))::INTEGER AS depth,
+       count(*)::BIGINT AS n_lines,
+       count_if(regexp_matches(line, {_sql_text(text_logs.BLANK_PATTERN)}))::BIGINT AS n_blank,
+       contains(file_path, '/retry/') AS is_retry
+FROM log_lines
+WHERE regexp_matches(regexp_extract(file_path, '[^/]*$'), {_sql_text(SENSOR_FILE_PATTERN)})
+GROUP BY file_path"""

@@ -88,3 +88,138 @@ def model_report(spark: SparkSession, folder: str) -> DataFrame:
     board = D.rank_models(metrics.join(worst, "model", "left")).select(
         "model", "rank", (F.col("rank") == 1).alias("is_best"), "n", "rmse", "mae", "r2", "max_abs_error")
     return write_table(board, new_run_dir(spark, "model_report"))
+
+
+# -- reference SQL -----------------------------------------------------------
+# What the jobs above return, as SQL over the landed ``model_scores`` table.
+
+SCORED_CTE = """scored AS (SELECT DISTINCT ON (model, unit, cycle) * FROM model_scores),
+evaluated AS (SELECT *, label - prediction AS e FROM scored WHERE prediction IS NOT NULL)"""
+
+METRICS_CTE = SCORED_CTE + """,
+label_means AS (SELECT model, split, avg(label) AS lm FROM evaluated GROUP BY model, split),
+metrics AS (
+  SELECT s.model, s.split,
+         count(s.prediction)::BIGINT AS n,
+         count_if(s.prediction IS NULL)::BIGINT AS n_missing,
+         avg((s.label - s.prediction) * (s.label - s.prediction)) AS mse,
+         sqrt(avg((s.label - s.prediction) * (s.label - s.prediction))) AS rmse,
+         avg(abs(s.label - s.prediction)) AS mae,
+         1 - sum((s.label - s.prediction) * (s.label - s.prediction))
+             / nullif(sum(CASE WHEN s.prediction IS NOT NULL THEN (s.label - m.lm) * (s.label - m.lm) END), 0)
+           AS r2
+  FROM scored s LEFT JOIN label_means m USING (model, split)
+  GROUP BY s.model, s.split
+)"""
+
+MODEL_METRICS_SQL = f"WITH {METRICS_CTE} SELECT * FROM metrics"
+
+SCORE_COVERAGE_SQL = f"""WITH {SCORED_CTE},
+expected AS (SELECT count(*) AS k FROM (SELECT DISTINCT unit, cycle FROM scored)),
+raw AS (SELECT model, count(*) AS raw_rows FROM model_scores GROUP BY model)
+SELECT s.model, count(*)::BIGINT AS n_scored, (any_value(expected.k) - count(*))::BIGINT AS n_absent,
+       count_if(s.prediction IS NULL)::BIGINT AS n_null, (any_value(raw.raw_rows) - count(*))::BIGINT AS n_repeat
+FROM scored s JOIN raw USING (model), expected
+GROUP BY s.model"""
+
+RESIDUALS_SQL = f"""WITH {SCORED_CTE}
+SELECT model, unit, cycle, split, label, prediction, label - prediction AS residual,
+       abs(label - prediction) AS abs_error
+FROM scored"""
+
+LABEL_EXTENT_SQL = f"""WITH {SCORED_CTE}
+SELECT model, min(label) AS min_label, max(label) AS max_label, min(prediction) AS min_prediction,
+       max(prediction) AS max_prediction
+FROM scored GROUP BY model"""
+
+RESIDUAL_HISTOGRAM_SQL = f"""WITH {SCORED_CTE},
+ev AS (SELECT * FROM evaluated WHERE split = 'test'),
+rng AS (SELECT model, min(e) AS lo, max(e) AS hi, (max(e) - min(e)) / 30.0 AS w FROM ev GROUP BY model),
+binned AS (
+  SELECT ev.model,
+         CASE WHEN r.hi = r.lo THEN 0 ELSE least(floor((ev.e - r.lo) / r.w), 29) END::INTEGER AS bin
+  FROM ev JOIN rng r USING (model)
+),
+counts AS (SELECT model, bin, count(*) AS c FROM binned GROUP BY model, bin),
+grid AS (SELECT model, lo, w, unnest(range(0, 30))::INTEGER AS bin FROM rng)
+SELECT g.model, g.bin, g.lo + g.bin * g.w AS bin_lo, g.lo + g.bin * g.w + g.w AS bin_hi,
+       coalesce(c.c, 0)::BIGINT AS count
+FROM grid g LEFT JOIN counts c USING (model, bin)"""
+
+RESIDUAL_DENSITY_SQL = f"""WITH {SCORED_CTE},
+ev AS (SELECT * FROM evaluated WHERE split = 'test'),
+st AS (
+  SELECT model, min(e) AS lo, max(e) AS hi, count(*) AS n, stddev_samp(e) * pow(count(*)::DOUBLE, -0.2) AS h
+  FROM ev GROUP BY model HAVING count(*) >= 2 AND stddev_samp(e) * pow(count(*)::DOUBLE, -0.2) > 0
+),
+grid AS (SELECT model, lo, hi, n, h, unnest(range(0, 200)) AS point FROM st),
+sums AS (
+  SELECT g.model, g.point,
+         sum(exp(-0.5 * (((g.lo + g.point * ((g.hi - g.lo) / 199.0)) - ev.e) / g.h)
+                      * (((g.lo + g.point * ((g.hi - g.lo) / 199.0)) - ev.e) / g.h))) AS ksum
+  FROM grid g JOIN ev USING (model) GROUP BY g.model, g.point
+)
+SELECT s.model, s.point::INTEGER AS point, st.lo + s.point * (st.hi - st.lo) / 199.0 AS x,
+       s.ksum / (st.n * st.h * sqrt(2 * pi())) AS density,
+       s.ksum / (st.n * st.h * sqrt(2 * pi())) * st.n * (st.hi - st.lo) / 30.0 AS expected_count
+FROM sums s JOIN st USING (model)"""
+
+ERROR_BY_LABEL_RANGE_SQL = f"""WITH {SCORED_CTE},
+ev AS (SELECT * FROM evaluated WHERE split = 'test'),
+ext AS (SELECT model, min(label) AS lo, max(label) AS hi, (max(label) - min(label)) / 4.0 AS step
+        FROM ev GROUP BY model),
+bins AS (
+  SELECT model, k AS bin, lo + (k - 1) * step AS edge_lo, CASE WHEN k = 4 THEN hi ELSE lo + k * step END AS edge_hi
+  FROM ext, (SELECT unnest(range(1, 5)) AS k)
+),
+stats AS (
+  SELECT b.model, b.bin, count(ev.e) AS n, avg(abs(ev.e)) AS mae
+  FROM bins b JOIN ev ON ev.model = b.model AND ev.label >= b.edge_lo AND ev.label < b.edge_hi
+  GROUP BY b.model, b.bin
+)
+SELECT b.model, b.bin::INTEGER AS bin, b.edge_lo, b.edge_hi,
+       round_even(b.edge_lo, 0)::BIGINT::VARCHAR || '-' || round_even(b.edge_hi, 0)::BIGINT::VARCHAR AS bin_label,
+       coalesce(s.n, 0)::BIGINT AS n, s.mae
+FROM bins b LEFT JOIN stats s USING (model, bin)"""
+
+BEST_MODEL_SQL = f"""WITH {METRICS_CTE}
+SELECT model, r2, rmse, mae, n FROM metrics WHERE split = 'test' ORDER BY r2 DESC NULLS LAST, model LIMIT 1"""
+
+WORST_PREDICTIONS_SQL = f"""WITH {METRICS_CTE},
+best AS (SELECT model FROM metrics WHERE split = 'test' ORDER BY r2 DESC NULLS LAST, model LIMIT 1),
+top AS (
+  SELECT ev.model, ev.unit, ev.cycle, ev.label, ev.prediction, abs(ev.e) AS abs_error
+  FROM evaluated ev JOIN best USING (model) WHERE ev.split = 'test'
+  ORDER BY abs_error DESC, unit, cycle LIMIT 5
+)
+SELECT (row_number() OVER (ORDER BY abs_error DESC, unit, cycle))::INTEGER AS rank, model, unit, cycle, label,
+       prediction, abs_error
+FROM top"""
+
+PREDICTION_SAMPLE_SQL = f"""WITH {SCORED_CTE},
+ranked AS (
+  SELECT model, unit, cycle, label, prediction,
+         row_number() OVER (PARTITION BY model ORDER BY
+           ('0x' || substr(md5(concat_ws(':', '42', unit, cycle)), 1, 8))::UBIGINT, unit, cycle) AS rank
+  FROM scored WHERE split = 'validation'
+)
+SELECT model, rank::INTEGER AS rank, unit, cycle, label, prediction FROM ranked WHERE rank <= 100"""
+
+ACTUAL_VS_PREDICTED_SQL = f"""WITH {SCORED_CTE}
+SELECT unit, cycle, min(split) AS split, min(label) AS label,
+       map_from_entries(list(struct_pack(k := model, v := prediction) ORDER BY model)) AS predictions
+FROM scored GROUP BY unit, cycle"""
+
+APPEND_RESULTS_SQL = f"""WITH {METRICS_CTE}
+SELECT model, split, rmse, mae, r2, NULL::BIGINT AS n FROM metrics WHERE split = 'validation'
+UNION ALL
+SELECT model, split, rmse, mae, r2, n FROM metrics WHERE split = 'test'"""
+
+MODEL_REPORT_SQL = f"""WITH {METRICS_CTE},
+worst AS (SELECT model, max(abs(e)) AS max_abs_error FROM evaluated WHERE split = 'test' GROUP BY model),
+ranked AS (
+  SELECT m.model, (row_number() OVER (ORDER BY m.r2 DESC NULLS LAST, m.model))::INTEGER AS rank, m.n, m.rmse,
+         m.mae, m.r2, w.max_abs_error
+  FROM metrics m LEFT JOIN worst w USING (model) WHERE m.split = 'test'
+)
+SELECT model, rank, rank = 1 AS is_best, n, rmse, mae, r2, max_abs_error FROM ranked"""

@@ -68,3 +68,44 @@ def series_dataset(spark: SparkSession, folder: str, length: int = 15, write: bo
     target.save(spark, f"{run}/target_scaler")
     return write_table(out, f"{run}/dataset", partition_by=["split"]).select(
         "series_id", "pos", "split", "x", "label", "label_scaled")
+
+
+# -- reference SQL -----------------------------------------------------------
+# What the jobs above return, as SQL over the landed ``life_series`` table.
+
+CLEAN_CTE = """clean AS (
+  SELECT series_id, pos, value, row_number() OVER (PARTITION BY series_id ORDER BY pos) AS rank,
+         count(*) OVER (PARTITION BY series_id) AS n
+  FROM (SELECT DISTINCT ON (series_id, pos) series_id, pos, value FROM life_series)
+)"""
+
+CLEAN_LIFE_SERIES_SQL = f"WITH {CLEAN_CTE} SELECT series_id, pos, value, rank, n FROM clean"
+
+
+def _windows_cte(length: int) -> str:
+    frame = f"PARTITION BY series_id ORDER BY pos ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
+    return CLEAN_CTE + f""",
+framed AS (
+  SELECT series_id, pos, value, list(value) OVER ({frame}) AS x, count(*) OVER ({frame}) AS rows_in,
+         count(value) OVER ({frame}) AS values_in
+  FROM clean
+),
+windows AS (
+  SELECT series_id, pos, x, value AS label FROM framed
+  WHERE rows_in = {length} AND values_in = {length} AND value IS NOT NULL
+)"""
+
+
+SERIES_WINDOWS_SQL = f"WITH {_windows_cte(10)} SELECT series_id, pos, x, label FROM windows"
+
+THREE_WAY_SPLIT_SQL = f"""WITH {_windows_cte(15)},
+hashed AS (
+  SELECT series_id, pos,
+         ('0x' || substr(md5(concat_ws(':', '42', series_id, pos)), 1, 8))::UBIGINT / 4294967296.0 AS u
+  FROM windows
+),
+ranked AS (SELECT *, row_number() OVER (ORDER BY u, series_id, pos) AS r, count(*) OVER () AS n FROM hashed)
+SELECT series_id, pos, u,
+       CASE WHEN r <= ceil(0.5 * ceil(0.4 * n)) THEN 'test' WHEN r <= ceil(0.4 * n) THEN 'validation'
+            ELSE 'train' END AS split
+FROM ranked"""

@@ -28,11 +28,14 @@ from cyclewise.columns import TEXT_FIELDS
 MAX_FIELDS = len(TEXT_FIELDS)
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number: optional sign and digits.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
+# One carriage return at the very end of a line, and outer spaces and tabs.
+CR_AT_END = "\r\\z"
+OUTER_BLANKS = "^[ \t]+|[ \t]+\\z"
 # Empty or only spaces, tabs and carriage returns.
-BLANK_PATTERN = r"^[ \t\r]*$"
+BLANK_PATTERN = "^[ \t\r]*\\z"
 
 
 def is_blank(line: str | Column = "line") -> Column:
@@ -42,7 +45,7 @@ def is_blank(line: str | Column = "line") -> Column:
 
 def tokens(line: str | Column = "line") -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    stripped = F.regexp_replace(F.regexp_replace(c, "\r$", ""), "^[ \t]+|[ \t]+$", "")
+    stripped = F.regexp_replace(F.regexp_replace(c, CR_AT_END, ""), OUTER_BLANKS, "")
     return F.split(stripped, "[ \t]+")
 
 
