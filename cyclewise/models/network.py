@@ -1,0 +1,382 @@
+"""Small recurrent regression networks in NumPy, trained inside Spark tasks.
+
+Layers work on batches: sequences are ``(batch, steps, features)``. Each
+layer keeps what its backward pass needs from the last forward pass. The
+set is what the sequence presets need: LSTM and GRU (optionally returning
+every step), a bidirectional wrapper, dense layers with ReLU or no
+activation, dropout and batch normalisation.
+
+Weights and optimiser state are plain dicts of arrays so that they can be
+shipped to tasks, averaged across partitions and saved as a table.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _sigmoid(x):
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def _glorot(rng, fan_in, fan_out, shape):
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, size=shape)
+
+
+def _orthogonal(rng, n, m):
+    a = rng.normal(size=(max(n, m), min(n, m)))
+    q, _ = np.linalg.qr(a)
+    q = q if n >= m else q.T
+    return q[:n, :m]
+
+
+class Layer:
+    name: str = ""
+
+    def init(self, rng, in_dim) -> int:
+        return in_dim
+
+    def params(self) -> dict:
+        return {}
+
+    def forward(self, x, train: bool, rng):
+        return x
+
+    def backward(self, d):
+        return d
+
+    def grads(self) -> dict:
+        return {}
+
+
+class Dense(Layer):
+    def __init__(self, units, relu=False, l2=0.0):
+        self.units, self.relu, self.l2 = units, relu, l2
+
+    def init(self, rng, in_dim):
+        self.W = _glorot(rng, in_dim, self.units, (in_dim, self.units))
+        self.b = np.zeros(self.units)
+        return self.units
+
+    def params(self):
+        return {"W": self.W, "b": self.b}
+
+    def forward(self, x, train, rng):
+        self.x = x
+        z = x @ self.W + self.b
+        self.z = z
+        return np.maximum(z, 0.0) if self.relu else z
+
+    def backward(self, d):
+        if self.relu:
+            d = d * (self.z > 0)
+        x2 = self.x.reshape(-1, self.x.shape[-1])
+        d2 = d.reshape(-1, d.shape[-1])
+        self.gW = x2.T @ d2 + 2.0 * self.l2 * self.W
+        self.gb = d2.sum(0)
+        return d @ self.W.T
+
+    def grads(self):
+        return {"W": self.gW, "b": self.gb}
+
+
+class Dropout(Layer):
+    def __init__(self, rate):
+        self.rate = rate
+
+    def forward(self, x, train, rng):
+        if not train or self.rate <= 0:
+            self.mask = None
+            return x
+        self.mask = (rng.random(x.shape) >= self.rate) / (1.0 - self.rate)
+        return x * self.mask
+
+    def backward(self, d):
+        return d if self.mask is None else d * self.mask
+
+
+class BatchNorm(Layer):
+    """Normalise each feature over the batch (and steps); running statistics for inference."""
+
+    def __init__(self, momentum=0.9, eps=1e-3):
+        self.momentum, self.eps = momentum, eps
+
+    def init(self, rng, in_dim):
+        self.gamma, self.beta = np.ones(in_dim), np.zeros(in_dim)
+        self.mean, self.var = np.zeros(in_dim), np.ones(in_dim)
+        return in_dim
+
+    def params(self):
+        return {"gamma": self.gamma, "beta": self.beta, "mean": self.mean, "var": self.var}
+
+    def forward(self, x, train, rng):
+        axes = tuple(range(x.ndim - 1))
+        if train:
+            mu, var = x.mean(axes), x.var(axes)
+            self.mean[...] = self.momentum * self.mean + (1 - self.momentum) * mu
+            self.var[...] = self.momentum * self.var + (1 - self.momentum) * var
+        else:
+            mu, var = self.mean, self.var
+        self.inv = 1.0 / np.sqrt(var + self.eps)
+        self.xhat = (x - mu) * self.inv
+        self.train = train
+        return self.gamma * self.xhat + self.beta
+
+    def backward(self, d):
+        axes = tuple(range(d.ndim - 1))
+        self.gg = (d * self.xhat).sum(axes)
+        self.gb = d.sum(axes)
+        dxhat = d * self.gamma
+        if not self.train:
+            return dxhat * self.inv
+        m = np.prod([d.shape[a] for a in axes])
+        return (self.inv / m) * (m * dxhat - dxhat.sum(axes) - self.xhat * (dxhat * self.xhat).sum(axes))
+
+    def grads(self):
+        return {"gamma": self.gg, "beta": self.gb, "mean": np.zeros_like(self.mean), "var": np.zeros_like(self.var)}
+
+
+class LSTM(Layer):
+    """Gates in the order input, forget, cell, output; the forget bias starts at 1."""
+
+    def __init__(self, units, return_sequences=False):
+        self.units, self.seq = units, return_sequences
+
+    def init(self, rng, in_dim):
+        h = self.units
+        self.Wx = _glorot(rng, in_dim, 4 * h, (in_dim, 4 * h))
+        self.Wh = np.concatenate([_orthogonal(rng, h, h) for _ in range(4)], axis=1)
+        self.b = np.zeros(4 * h)
+        self.b[h:2 * h] = 1.0
+        return h
+
+    def params(self):
+        return {"Wx": self.Wx, "Wh": self.Wh, "b": self.b}
+
+    def forward(self, x, train, rng):
+        B, T, _ = x.shape
+        h = self.units
+        self.x = x
+        hs = np.zeros((B, T + 1, h))
+        cs = np.zeros((B, T + 1, h))
+        self.gates = np.zeros((B, T, 4 * h))
+        xw = x @ self.Wx + self.b
+        for t in range(T):
+            z = xw[:, t] + hs[:, t] @ self.Wh
+            i, f, g, o = (_sigmoid(z[:, :h]), _sigmoid(z[:, h:2 * h]), np.tanh(z[:, 2 * h:3 * h]),
+                          _sigmoid(z[:, 3 * h:]))
+            self.gates[:, t] = np.concatenate([i, f, g, o], axis=1)
+            cs[:, t + 1] = f * cs[:, t] + i * g
+            hs[:, t + 1] = o * np.tanh(cs[:, t + 1])
+        self.hs, self.cs = hs, cs
+        return hs[:, 1:] if self.seq else hs[:, -1]
+
+    def backward(self, d):
+        B, T, _ = self.x.shape
+        h = self.units
+        if not self.seq:
+            dfull = np.zeros((B, T, h))
+            dfull[:, -1] = d
+            d = dfull
+        gWx = np.zeros_like(self.Wx)
+        gWh = np.zeros_like(self.Wh)
+        gb = np.zeros_like(self.b)
+        dx = np.zeros_like(self.x)
+        dh_next = np.zeros((B, h))
+        dc_next = np.zeros((B, h))
+        for t in reversed(range(T)):
+            gates = self.gates[:, t]
+            i, f, g, o = gates[:, :h], gates[:, h:2 * h], gates[:, 2 * h:3 * h], gates[:, 3 * h:]
+            c, c_prev = self.cs[:, t + 1], self.cs[:, t]
+            tc = np.tanh(c)
+            dh = d[:, t] + dh_next
+            do = dh * tc
+            dc = dh * o * (1 - tc * tc) + dc_next
+            di, df, dg = dc * g, dc * c_prev, dc * i
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+            gWx += self.x[:, t].T @ dz
+            gWh += self.hs[:, t].T @ dz
+            gb += dz.sum(0)
+            dx[:, t] = dz @ self.Wx.T
+            dh_next = dz @ self.Wh.T
+            dc_next = dc * f
+        self.g = {"Wx": gWx, "Wh": gWh, "b": gb}
+        return dx
+
+    def grads(self):
+        return self.g
+
+
+class GRU(Layer):
+    """Update and reset gates with the reset applied after the recurrent product."""
+
+    def __init__(self, units, return_sequences=False):
+        self.units, self.seq = units, return_sequences
+
+    def init(self, rng, in_dim):
+        h = self.units
+        self.Wx = _glorot(rng, in_dim, 3 * h, (in_dim, 3 * h))
+        self.Wh = np.concatenate([_orthogonal(rng, h, h) for _ in range(3)], axis=1)
+        self.bx = np.zeros(3 * h)
+        self.bh = np.zeros(3 * h)
+        return h
+
+    def params(self):
+        return {"Wx": self.Wx, "Wh": self.Wh, "bx": self.bx, "bh": self.bh}
+
+    def forward(self, x, train, rng):
+        B, T, _ = x.shape
+        h = self.units
+        self.x = x
+        hs = np.zeros((B, T + 1, h))
+        self.cache = []
+        xw = x @ self.Wx + self.bx
+        for t in range(T):
+            hw = hs[:, t] @ self.Wh + self.bh
+            z = _sigmoid(xw[:, t, :h] + hw[:, :h])
+            r = _sigmoid(xw[:, t, h:2 * h] + hw[:, h:2 * h])
+            n = np.tanh(xw[:, t, 2 * h:] + r * hw[:, 2 * h:])
+            hs[:, t + 1] = z * hs[:, t] + (1 - z) * n
+            self.cache.append((z, r, n, hw[:, 2 * h:]))
+        self.hs = hs
+        return hs[:, 1:] if self.seq else hs[:, -1]
+
+    def backward(self, d):
+        B, T, _ = self.x.shape
+        h = self.units
+        if not self.seq:
+            dfull = np.zeros((B, T, h))
+            dfull[:, -1] = d
+            d = dfull
+        gWx, gWh = np.zeros_like(self.Wx), np.zeros_like(self.Wh)
+        gbx, gbh = np.zeros_like(self.bx), np.zeros_like(self.bh)
+        dx = np.zeros_like(self.x)
+        dh_next = np.zeros((B, h))
+        for t in reversed(range(T)):
+            z, r, n, hn = self.cache[t]
+            h_prev = self.hs[:, t]
+            dh = d[:, t] + dh_next
+            dz = dh * (h_prev - n) * z * (1 - z)
+            dn = dh * (1 - z) * (1 - n * n)
+            dr = dn * hn * r * (1 - r)
+            dxw = np.concatenate([dz, dr, dn], axis=1)
+            dhw = np.concatenate([dz, dr, dn * r], axis=1)
+            gWx += self.x[:, t].T @ dxw
+            gbx += dxw.sum(0)
+            gWh += h_prev.T @ dhw
+            gbh += dhw.sum(0)
+            dx[:, t] = dxw @ self.Wx.T
+            dh_next = dh * z + dhw @ self.Wh.T
+        self.g = {"Wx": gWx, "Wh": gWh, "bx": gbx, "bh": gbh}
+        return dx
+
+    def grads(self):
+        return self.g
+
+
+class Bidirectional(Layer):
+    """A forward and a backward copy of a recurrent layer, outputs concatenated."""
+
+    def __init__(self, make):
+        self.fw, self.bw = make(), make()
+
+    def init(self, rng, in_dim):
+        return self.fw.init(rng, in_dim) + self.bw.init(rng, in_dim)
+
+    def params(self):
+        return {**{f"f_{k}": v for k, v in self.fw.params().items()},
+                **{f"b_{k}": v for k, v in self.bw.params().items()}}
+
+    def set_params(self, p):
+        for k in self.fw.params():
+            setattr(self.fw, k, p[f"f_{k}"])
+        for k in self.bw.params():
+            setattr(self.bw, k, p[f"b_{k}"])
+
+    def forward(self, x, train, rng):
+        a = self.fw.forward(x, train, rng)
+        b = self.bw.forward(x[:, ::-1], train, rng)
+        if self.fw.seq:
+            b = b[:, ::-1]
+        self.split = a.shape[-1]
+        return np.concatenate([a, b], axis=-1)
+
+    def backward(self, d):
+        da, db = d[..., :self.split], d[..., self.split:]
+        if self.fw.seq:
+            db = db[:, ::-1]
+        return self.fw.backward(da) + self.bw.backward(db)[:, ::-1]
+
+    def grads(self):
+        return {**{f"f_{k}": v for k, v in self.fw.grads().items()},
+                **{f"b_{k}": v for k, v in self.bw.grads().items()}}
+
+
+class Network:
+    def __init__(self, layers: list[Layer], in_dim: int, seed: int = 42):
+        self.layers = layers
+        rng = np.random.default_rng(seed)
+        d = in_dim
+        for layer in layers:
+            d = layer.init(rng, d)
+
+    def weights(self) -> dict:
+        out = {}
+        for i, layer in enumerate(self.layers):
+            for k, v in layer.params().items():
+                out[f"{i}.{k}"] = v
+        return out
+
+    def set_weights(self, w: dict) -> None:
+        for i, layer in enumerate(self.layers):
+            p = {k.split(".", 1)[1]: v.copy() for k, v in w.items() if k.split(".", 1)[0] == str(i)}
+            if not p:
+                continue
+            if isinstance(layer, Bidirectional):
+                layer.set_params(p)
+            else:
+                for k, v in p.items():
+                    setattr(layer, k, v)
+
+    def forward(self, x, train=False, rng=None):
+        for layer in self.layers:
+            x = layer.forward(x, train, rng)
+        return x[..., 0] if x.ndim == 2 else x
+
+    def backward(self, d):
+        d = d[:, None]
+        for layer in reversed(self.layers):
+            d = layer.backward(d)
+
+    def grads(self) -> dict:
+        out = {}
+        for i, layer in enumerate(self.layers):
+            for k, v in layer.grads().items():
+                out[f"{i}.{k}"] = v
+        return out
+
+
+# Parameters kept as running statistics rather than trained by gradients.
+RUNNING = ("mean", "var")
+
+
+def optimiser_step(kind: str, w: dict, g: dict, state: dict, lr: float, step: int) -> None:
+    """One Adam or RMSprop update of ``w`` in place (``state`` holds the moment estimates)."""
+    for k, grad in g.items():
+        if k.rsplit(".", 1)[-1] in RUNNING:
+            continue
+        if kind == "adam":
+            m = state.setdefault(f"m:{k}", np.zeros_like(grad))
+            v = state.setdefault(f"v:{k}", np.zeros_like(grad))
+            m[...] = 0.9 * m + 0.1 * grad
+            v[...] = 0.999 * v + 0.001 * grad * grad
+            mhat = m / (1 - 0.9 ** step)
+            vhat = v / (1 - 0.999 ** step)
+            w[k] -= lr * mhat / (np.sqrt(vhat) + 1e-7)
+        elif kind == "rmsprop":
+            v = state.setdefault(f"v:{k}", np.zeros_like(grad))
+            v[...] = 0.9 * v + 0.1 * grad * grad
+            w[k] -= lr * grad / (np.sqrt(v) + 1e-7)
+        else:
+            raise ValueError(f"unknown optimiser {kind!r}")

@@ -1,0 +1,255 @@
+"""Distributed training and scoring of sequence networks over window tables.
+
+Windows stay where Spark put them: the window table is laid out once in a
+fixed number of partitions and checkpointed. Each epoch is one Spark job
+(``mapInPandas``) in which every task
+
+* scores its validation windows with the incoming weights (the previous
+  epoch's result), and
+* runs mini-batch updates over its own training windows, Arrow batch by
+  Arrow batch, from the incoming weights and optimiser state,
+
+and returns its row counts, error sums and updated weights. The driver
+averages weights and optimiser state weighted by training rows (local SGD
+with model averaging), so what reaches the driver per epoch is one copy of
+the weights per partition, never windows. Early stopping keeps the weights
+of the best validation epoch; a plateau rule halves the learning rate.
+"""
+
+from __future__ import annotations
+
+import io
+import pickle
+import sys
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cyclewise.models import network as nn
+from cyclewise.session import ship_with_tasks
+
+MIN_BATCHES_PER_PARTITION = 32
+
+EPOCH_SCHEMA = ("part int, n_train long, train_sse double, train_sae double, "
+                "n_valid long, valid_sse double, valid_sae double, steps long, payload binary")
+
+
+@dataclass
+class Preset:
+    layers: callable
+    optimiser: str = "adam"
+    learning_rate: float = 1e-3
+    epochs: int = 50
+    batch: int = 64
+    stop_patience: int | None = 10
+    halve_patience: int | None = 5
+
+
+# The network presets: layer stacks, optimiser, epochs, batch size, early-stop and halving patience.
+PRESETS = {
+    "lstm": Preset(lambda: [nn.LSTM(64, True), nn.Dropout(0.2), nn.LSTM(32), nn.Dropout(0.2), nn.Dense(1)],
+                   "adam", 1e-3, 30, 64, 5, None),
+    "lstm_dense": Preset(lambda: [nn.LSTM(64, True), nn.Dropout(0.3), nn.LSTM(32), nn.Dropout(0.2),
+                                  nn.Dense(32, relu=True), nn.Dense(1)], "adam", 1e-3, 50, 64, 10, 5),
+    "bilstm": Preset(lambda: [nn.Bidirectional(lambda: nn.LSTM(64, True)), nn.Dropout(0.3), nn.LSTM(32),
+                              nn.Dropout(0.2), nn.Dense(32, relu=True), nn.Dense(1)], "adam", 1e-3, 50, 64, 10, 5),
+    "bilstm_stacked": Preset(lambda: [nn.Bidirectional(lambda: nn.LSTM(64, True)), nn.Dropout(0.3), nn.BatchNorm(),
+                                      nn.Bidirectional(lambda: nn.LSTM(32)), nn.Dropout(0.3), nn.Dense(1)],
+                             "rmsprop", 1e-3, 50, 64, None, 5),
+    "gru_stacked": Preset(lambda: [nn.GRU(64, True), nn.BatchNorm(), nn.Dropout(0.2), nn.GRU(32), nn.BatchNorm(),
+                                   nn.Dropout(0.2), nn.Dense(16, relu=True), nn.Dense(1)], "adam", 1e-3, 200, 16, 15, 5),
+    "gru_wide": Preset(lambda: [nn.GRU(128), nn.BatchNorm(), nn.Dropout(0.3), nn.Dense(64, relu=True, l2=1e-3),
+                                nn.Dense(1)], "adam", 5e-4, 200, 32, 20, 5),
+}
+
+
+@dataclass
+class Fitted:
+    preset: str
+    steps: int
+    features: int
+    weights: dict
+    history: list = field(default_factory=list)
+    best_epoch: int = 0
+    epochs_run: int = 0
+
+
+def _dumps(obj) -> bytes:
+    buf = io.BytesIO()
+    pickle.dump(obj, buf, protocol=pickle.HIGHEST_PROTOCOL)
+    return buf.getvalue()
+
+
+def _batch_arrays(pdf: pd.DataFrame, steps: int, feats: int):
+    x = np.stack(pdf["_x"].to_numpy()).astype(float).reshape(len(pdf), steps, feats)
+    return x, pdf["_y"].to_numpy(dtype=float)
+
+
+def _epoch_task(blob: bytes, preset_name: str, steps: int, feats: int, epoch: int, seed: int):
+    def run(batches):
+        weights, state, lr, step0 = pickle.loads(blob)
+        preset = PRESETS[preset_name]
+        part = TaskContext.get().partitionId()
+        rng = np.random.default_rng([seed, epoch, part])
+        scorer = nn.Network(preset.layers(), feats)
+        scorer.set_weights(weights)
+        learner = nn.Network(preset.layers(), feats)
+        learner.set_weights(weights)
+        w = learner.weights()
+        st = {k: v.copy() for k, v in state.items()}
+        step = step0
+        tot = dict(n_train=0, train_sse=0.0, train_sae=0.0, n_valid=0, valid_sse=0.0, valid_sae=0.0)
+        for pdf in batches:
+            val = pdf[pdf["_split"] == "validation"]
+            if len(val):
+                x, y = _batch_arrays(val, steps, feats)
+                p = scorer.forward(x, train=False)
+                tot["n_valid"] += len(y)
+                tot["valid_sse"] += float(((p - y) ** 2).sum())
+                tot["valid_sae"] += float(np.abs(p - y).sum())
+            tr = pdf[pdf["_split"] == "train"]
+            if not len(tr):
+                continue
+            x, y = _batch_arrays(tr, steps, feats)
+            order = rng.permutation(len(y))
+            for s in range(0, len(order), preset.batch):
+                idx = order[s:s + preset.batch]
+                xb, yb = x[idx], y[idx]
+                p = learner.forward(xb, train=True, rng=rng)
+                err = p - yb
+                tot["n_train"] += len(yb)
+                tot["train_sse"] += float((err ** 2).sum())
+                tot["train_sae"] += float(np.abs(err).sum())
+                learner.backward(2.0 * err / len(yb))
+                step += 1
+                nn.optimiser_step(preset.optimiser, w, learner.grads(), st, lr, step)
+        payload = _dumps((learner.weights(), st)) if tot["n_train"] else b""
+        yield pd.DataFrame([{"part": part, **tot, "steps": step, "payload": payload}])
+
+    return run
+
+
+def _score_task(blob: bytes, preset_name: str, steps: int, feats: int, keys: list[str]):
+    def run(batches):
+        weights = pickle.loads(blob)
+        net = nn.Network(PRESETS[preset_name].layers(), feats)
+        net.set_weights(weights)
+        for pdf in batches:
+            out = pdf[keys].copy()
+            pred = np.full(len(pdf), np.nan)
+            ok = pdf["_ok"].to_numpy(dtype=bool)
+            if ok.any():
+                x, _ = _batch_arrays(pdf[ok].assign(_y=0.0), steps, feats)
+                pred[ok] = net.forward(x, train=False)
+            out["prediction"] = pred
+            out.loc[~ok, "prediction"] = None
+            yield out
+
+    return run
+
+
+def _ship():
+    ship_with_tasks(nn)
+    ship_with_tasks(sys.modules[__name__])
+
+
+def prepare(windows: DataFrame, x: str, y: str, split: str, partitions: int) -> DataFrame:
+    """Flatten windows, keep complete ones, and fix their layout in ``partitions`` partitions."""
+    flat = windows.select(F.flatten(x).alias("_x") if dict(windows.dtypes)[x].startswith("array<array")
+                          else F.col(x).alias("_x"), F.col(y).cast("double").alias("_y"),
+                          F.col(split).alias("_split"), *[c for c in windows.columns if c not in (x, y, split)])
+    flat = flat.filter(~F.exists("_x", lambda v: v.isNull() | F.isnan(v)) & F.col("_y").isNotNull())
+    return flat.repartition(partitions, F.xxhash64(*[c for c in flat.columns if c not in ("_x", "_y", "_split")]))
+
+
+def fit(windows: DataFrame, preset_name: str, steps: int, feats: int, x: str = "x", y: str = "y",
+        split: str = "split", partitions: int | None = None, seed: int = 42, epochs: int | None = None) -> Fitted:
+    """Train ``preset_name`` on rows with ``split`` 'train', validating on 'validation' rows each epoch."""
+    _ship()
+    spark = windows.sparkSession
+    preset = PRESETS[preset_name]
+    candidates = windows.filter(F.col(split).isin("train", "validation"))
+    if partitions is None:
+        # Enough mini-batches per partition and epoch for local updates to make progress;
+        # the partition count grows with the data up to the session's parallelism.
+        n_train = candidates.filter(F.col(split) == "train").count()
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(1, min(cap, n_train // (preset.batch * MIN_BATCHES_PER_PARTITION)))
+    data = prepare(candidates, x, y, split, partitions)
+    data = data.select("_x", "_y", "_split").checkpoint(eager=True)
+    net = nn.Network(preset.layers(), feats, seed)
+    weights = {k: v.copy() for k, v in net.weights().items()}
+    state: dict = {}
+    lr, step = preset.learning_rate, 0
+    fitted = Fitted(preset_name, steps, feats, weights)
+    best_loss, best_w, best_epoch = np.inf, weights, 0
+    plateau_best, wait = np.inf, 0
+    limit = epochs or preset.epochs
+    pending_train = None
+    for epoch in range(1, limit + 2):
+        blob = _dumps((weights, state, lr, step))
+        rows = data.mapInPandas(_epoch_task(blob, preset_name, steps, feats, epoch, seed), EPOCH_SCHEMA).collect()
+        n_valid = sum(r["n_valid"] for r in rows)
+        if epoch > 1:
+            # Validation of the weights that came out of the previous epoch.
+            vloss = sum(r["valid_sse"] for r in rows) / max(n_valid, 1)
+            vmae = sum(r["valid_sae"] for r in rows) / max(n_valid, 1)
+            e = epoch - 1
+            fitted.history += [(e, "train", "loss", pending_train[0]), (e, "train", "mae", pending_train[1]),
+                               (e, "validation", "loss", vloss), (e, "validation", "mae", vmae)]
+            fitted.epochs_run = e
+            if vloss < best_loss:
+                best_loss, best_w, best_epoch = vloss, weights, e
+            if preset.halve_patience:
+                if vloss < plateau_best - 1e-4:
+                    plateau_best, wait = vloss, 0
+                else:
+                    wait += 1
+                    if wait >= preset.halve_patience:
+                        lr, wait = lr * 0.5, 0
+            if preset.stop_patience and e - best_epoch >= preset.stop_patience:
+                break
+            if e >= limit:
+                break
+        trained = [r for r in rows if r["n_train"]]
+        n_train = sum(r["n_train"] for r in trained)
+        pending_train = (sum(r["train_sse"] for r in trained) / max(n_train, 1),
+                         sum(r["train_sae"] for r in trained) / max(n_train, 1))
+        new_w, new_s = {}, {}
+        for r in trained:
+            w_r, s_r = pickle.loads(r["payload"])
+            share = r["n_train"] / n_train
+            for k, v in w_r.items():
+                new_w[k] = new_w.get(k, 0.0) + share * v
+            for k, v in s_r.items():
+                new_s[k] = new_s.get(k, 0.0) + share * v
+        weights, state = new_w or weights, new_s or state
+        step = max((r["steps"] for r in trained), default=step)
+    fitted.weights, fitted.best_epoch = best_w, best_epoch
+    return fitted
+
+
+def predict(fitted: Fitted, windows: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
+    """One prediction per window (in the trained target's units); null when the window has a null or NaN."""
+    _ship()
+    flat = F.flatten(x) if dict(windows.dtypes)[x].startswith("array<array") else F.col(x)
+    rows = windows.select(*keys, flat.alias("_x")).withColumn(
+        "_ok", ~F.exists("_x", lambda v: v.isNull() | F.isnan(v)))
+    schema = ", ".join(f"{c} {t}" for c, t in windows.select(*keys).dtypes) + ", prediction double"
+    blob = _dumps(fitted.weights)
+    return rows.mapInPandas(_score_task(blob, fitted.preset, fitted.steps, fitted.features, keys), schema)
+
+
+def history_frame(spark, fitted: Fitted) -> DataFrame:
+    return spark.createDataFrame(fitted.history, "epoch int, split string, metric string, value double")
+
+
+def save_weights(spark, fitted: Fitted, path: str) -> None:
+    """Weights as a table ``name, shape, values`` (one row per array)."""
+    rows = [(k, [int(s) for s in np.shape(v)], [float(a) for a in np.ravel(v)]) for k, v in fitted.weights.items()]
+    spark.createDataFrame(rows, "name string, shape array<int>, values array<double>").coalesce(1).write.mode(
+        "errorifexists").parquet(path)

@@ -1,0 +1,151 @@
+"""Sequence-model jobs: engine-window LSTMs and life-series GRUs trained across the cluster.
+
+Every job builds its windows with Spark, splits them repeatably, scales the
+inputs (and standardises the target on the fitting windows), trains a preset
+of :mod:`cyclewise.models.sequence_training`, writes the epoch history, the
+test predictions and the weights, and returns test predictions in original
+units.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cyclewise.columns import MEASUREMENTS, PRUNED_SENSORS
+from cyclewise.functions.metrics import metric_aggs
+from cyclewise.models import sequence_training as st
+from cyclewise.operators import scaling, splits
+from cyclewise.operators.windows import unit_sequences
+from cyclewise.plans.readings import engine_sides, labelled
+from cyclewise.plans.series import series_dataset, series_windows
+from cyclewise.session import new_run_dir
+from cyclewise.sources.tables import write_table
+
+ENGINE_KEYS = ["unit", "cycle"]
+SERIES_KEYS = ["series_id", "pos"]
+
+
+def engine_windows(spark: SparkSession, folder: str, features: list[str], length: int, validation: str) -> DataFrame:
+    """Min-max scaled engine windows with ``split`` train / validation / test.
+
+    Test windows are those of the held-out engines. Validation is either a
+    repeatable random fifth of the training windows (``'random'``) or the last
+    fifth in ``(unit, cycle)`` order (``'tail'``). Windows with a null or NaN
+    are left out.
+    """
+    lab = labelled(spark, folder)
+    scaled = scaling.fit_minmax(lab, features).transform(lab, features)
+    w = unit_sequences(scaled, features, length)
+    w = w.filter(~F.exists(F.flatten("x"), lambda v: v.isNull() | F.isnan(v)))
+    w = splits.with_side(w, engine_sides(spark, folder), "unit").checkpoint(eager=True)
+    train_keys = w.filter(F.col("split") == "train").select(*ENGINE_KEYS)
+    if validation == "random":
+        held = splits.holdout_split(train_keys, ENGINE_KEYS).filter(F.col("split") == "test").select(*ENGINE_KEYS)
+    else:
+        held = splits.tail_split(train_keys, ENGINE_KEYS).filter(F.col("split") == "validation").select(*ENGINE_KEYS)
+    held = held.withColumn("_held", F.lit(True))
+    return (w.join(held, ENGINE_KEYS, "left")
+            .withColumn("split", F.when(F.col("_held"), F.lit("validation")).otherwise(F.col("split")))
+            .drop("_held"))
+
+
+def _train_and_score(spark: SparkSession, name: str, windows: DataFrame, keys: list[str], preset: str,
+                     steps: int, feats: int, label_scaler, run: str):
+    """Fit on train / validation windows, score test windows, write history, predictions and weights."""
+    fitted = st.fit(windows, preset, steps, feats, x="x", y="y")
+    st.history_frame(spark, fitted).write.parquet(f"{run}/history")
+    st.save_weights(spark, fitted, f"{run}/weights")
+    test = windows.filter(F.col("split") == "test")
+    pred = st.predict(fitted, test.select(*keys, "x"), keys)
+    out = test.select(*keys, "label").join(pred, keys).select(
+        *keys, "label", label_scaler(F.col("prediction")).alias("prediction"))
+    return write_table(out, f"{run}/predictions"), fitted
+
+
+def _engine_job(spark, folder, name, preset, features, length, validation):
+    run = new_run_dir(spark, name)
+    w = engine_windows(spark, folder, features, length, validation)
+    target = scaling.fit_standard(w.filter(F.col("split") == "train"), ["label"])
+    w = w.withColumn("y", target.scaled("label"))
+    out, fitted = _train_and_score(spark, name, w, ENGINE_KEYS, preset, length, len(features),
+                                   lambda z: target.unscaled("label", z), run)
+    return out, fitted
+
+
+def lstm(spark: SparkSession, folder: str) -> DataFrame:
+    """Two stacked LSTMs on 30-cycle windows of all 24 settings and sensors."""
+    return _engine_job(spark, folder, "lstm", "lstm", MEASUREMENTS, 30, "random")[0]
+
+
+def lstm_dense(spark: SparkSession, folder: str) -> DataFrame:
+    """Stacked LSTMs and a dense layer on 30-cycle windows of the pruned sensors."""
+    return _engine_job(spark, folder, "lstm_dense", "lstm_dense", PRUNED_SENSORS, 30, "tail")[0]
+
+
+def bilstm(spark: SparkSession, folder: str) -> DataFrame:
+    """A bidirectional first LSTM layer on 30-cycle windows of the pruned sensors."""
+    return _engine_job(spark, folder, "bilstm", "bilstm", PRUNED_SENSORS, 30, "tail")[0]
+
+
+def bilstm_stacked(spark: SparkSession, folder: str) -> DataFrame:
+    """Two stacked bidirectional LSTMs on 20-cycle windows of all settings and sensors."""
+    return _engine_job(spark, folder, "bilstm_stacked", "bilstm_stacked", MEASUREMENTS, 20, "tail")[0]
+
+
+def fit_sequence_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the two-layer LSTM preset on engine windows; return its epoch history."""
+    _, fitted = _engine_job(spark, folder, "fit_sequence_model", "lstm", MEASUREMENTS, 30, "random")
+    return st.history_frame(spark, fitted)
+
+
+def predict_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every engine window (null when it holds a null or NaN) with a trained LSTM."""
+    run = new_run_dir(spark, "predict_sequences")
+    w = engine_windows(spark, folder, MEASUREMENTS, 30, "random")
+    target = scaling.fit_standard(w.filter(F.col("split") == "train"), ["label"])
+    fitted = st.fit(w.withColumn("y", target.scaled("label")), "lstm", 30, len(MEASUREMENTS), x="x", y="y")
+    st.save_weights(spark, fitted, f"{run}/weights")
+    lab = labelled(spark, folder)
+    all_windows = unit_sequences(scaling.fit_minmax(lab, MEASUREMENTS).transform(lab, MEASUREMENTS), MEASUREMENTS, 30)
+    pred = st.predict(fitted, all_windows.select(*ENGINE_KEYS, "x"), ENGINE_KEYS)
+    return all_windows.select(*ENGINE_KEYS, "label").join(pred, ENGINE_KEYS).select(
+        *ENGINE_KEYS, "label", target.unscaled("label", F.col("prediction")).alias("prediction"))
+
+
+def sequence_training_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare a unidirectional and a bidirectional LSTM on the same 30-cycle windows and split."""
+    rows = []
+    for name in ("lstm_dense", "bilstm"):
+        out, fitted = _engine_job(spark, folder, f"sequence_run_{name}", name, PRUNED_SENSORS, 30, "tail")
+        m = out.agg(*metric_aggs()).collect()[0]
+        rows.append((name, m["rmse"], m["mae"], m["r2"], fitted.epochs_run))
+    return spark.createDataFrame(rows, "model string, rmse double, mae double, r2 double, epochs int")
+
+
+def _series_split(w: DataFrame) -> DataFrame:
+    sides = splits.three_way_split(w, SERIES_KEYS)
+    return w.join(sides.select(*SERIES_KEYS, "split"), SERIES_KEYS)
+
+
+def gru_stacked(spark: SparkSession, folder: str) -> DataFrame:
+    """Stacked GRUs forecasting each life series' next value from its previous ten, pooled min-max scaled."""
+    run = new_run_dir(spark, "gru_stacked")
+    w = _series_split(series_windows(spark, folder, 10)).checkpoint(eager=True)
+    lo, hi = scaling.fit_pooled_minmax(w)
+    w = w.select(*SERIES_KEYS, "split", "label",
+                 F.transform("x", lambda v: scaling.pooled_minmax(lo, hi, v)).alias("x"),
+                 scaling.pooled_minmax(lo, hi, F.col("label")).alias("y"))
+    span = (hi - lo) or 1.0
+    return _train_and_score(spark, "gru_stacked", w, SERIES_KEYS, "gru_stacked", 10, 1,
+                            lambda z: z * F.lit(span) + F.lit(lo), run)[0]
+
+
+def gru_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide GRU on enriched 23-value windows, inputs and target standardised on training windows."""
+    run = new_run_dir(spark, "gru_wide")
+    data = series_dataset(spark, folder, write=False).checkpoint(eager=True)
+    target = scaling.fit_standard(data.filter(F.col("split") == "train"), ["label"])
+    w = data.withColumnRenamed("label_scaled", "y")
+    return _train_and_score(spark, "gru_wide", w, SERIES_KEYS, "gru_wide", 23, 1,
+                            lambda z: target.unscaled("label", z), run)[0]
