@@ -4,7 +4,9 @@ Layers work on batches: sequences are ``(batch, steps, features)``. Each
 layer keeps what its backward pass needs from the last forward pass. The
 set is what the sequence presets need: LSTM and GRU (optionally returning
 every step), a bidirectional wrapper, dense layers with ReLU or no
-activation, dropout and batch normalisation.
+activation (applied per step on sequences), dropout, batch and layer
+normalisation, 1-D convolution and max pooling, repeat and flatten, and
+self-attention encoder blocks.
 
 Weights and optimiser state are plain dicts of arrays so that they can be
 shipped to tasks, averaged across partitions and saved as a table.
@@ -313,6 +315,245 @@ class Bidirectional(Layer):
                 **{f"b_{k}": v for k, v in self.bw.grads().items()}}
 
 
+class Conv1D(Layer):
+    """Convolution over steps without padding (``steps - width + 1`` outputs), optional ReLU."""
+
+    def __init__(self, filters, width, relu=True):
+        self.filters, self.width, self.relu = filters, width, relu
+
+    def init(self, rng, in_dim):
+        k = self.width
+        self.W = _glorot(rng, k * in_dim, k * self.filters, (k * in_dim, self.filters))
+        self.b = np.zeros(self.filters)
+        return self.filters
+
+    def params(self):
+        return {"W": self.W, "b": self.b}
+
+    def forward(self, x, train, rng):
+        B, T, C = x.shape
+        out_steps = T - self.width + 1
+        if out_steps < 1:
+            raise ValueError(f"a convolution of width {self.width} needs at least {self.width} steps, got {T}")
+        self.in_shape = x.shape
+        self.cols = np.concatenate([x[:, k:k + out_steps] for k in range(self.width)], axis=2)
+        self.z = self.cols @ self.W + self.b
+        return np.maximum(self.z, 0.0) if self.relu else self.z
+
+    def backward(self, d):
+        if self.relu:
+            d = d * (self.z > 0)
+        B, T, C = self.in_shape
+        out_steps = d.shape[1]
+        cols2 = self.cols.reshape(-1, self.cols.shape[-1])
+        self.gW = cols2.T @ d.reshape(-1, self.filters)
+        self.gb = d.sum((0, 1))
+        dcols = (d @ self.W.T).reshape(B, out_steps, self.width, C)
+        dx = np.zeros(self.in_shape)
+        for k in range(self.width):
+            dx[:, k:k + out_steps] += dcols[:, :, k]
+        return dx
+
+    def grads(self):
+        return {"W": self.gW, "b": self.gb}
+
+
+class MaxPool1D(Layer):
+    """Maximum over non-overlapping runs of ``size`` steps; a trailing remainder is dropped."""
+
+    def __init__(self, size):
+        self.size = size
+
+    def forward(self, x, train, rng):
+        B, T, C = x.shape
+        out_steps = T // self.size
+        if out_steps < 1:
+            raise ValueError(f"pooling by {self.size} needs at least {self.size} steps, got {T}")
+        self.in_shape = x.shape
+        blocks = x[:, :out_steps * self.size].reshape(B, out_steps, self.size, C)
+        self.arg = blocks.argmax(axis=2)
+        return blocks.max(axis=2)
+
+    def backward(self, d):
+        B, T, C = self.in_shape
+        out_steps = d.shape[1]
+        blocks = np.zeros((B, out_steps, self.size, C))
+        np.put_along_axis(blocks, self.arg[:, :, None, :], d[:, :, None, :], axis=2)
+        dx = np.zeros(self.in_shape)
+        dx[:, :out_steps * self.size] = blocks.reshape(B, out_steps * self.size, C)
+        return dx
+
+
+class RepeatVector(Layer):
+    """Repeat a vector ``(batch, features)`` as ``steps`` identical steps."""
+
+    def __init__(self, steps):
+        self.steps = steps
+
+    def forward(self, x, train, rng):
+        return np.repeat(x[:, None, :], self.steps, axis=1)
+
+    def backward(self, d):
+        return d.sum(axis=1)
+
+
+class Flatten(Layer):
+    """Steps and features laid end to end: ``(batch, steps * features)``."""
+
+    def __init__(self, steps):
+        self.steps = steps
+
+    def init(self, rng, in_dim):
+        return in_dim * self.steps
+
+    def forward(self, x, train, rng):
+        self.in_shape = x.shape
+        return x.reshape(x.shape[0], -1)
+
+    def backward(self, d):
+        return d.reshape(self.in_shape)
+
+
+class LayerNorm(Layer):
+    """Normalise each step's features to mean 0 and variance 1, then scale and shift."""
+
+    def __init__(self, eps=1e-6):
+        self.eps = eps
+
+    def init(self, rng, in_dim):
+        self.gamma, self.beta = np.ones(in_dim), np.zeros(in_dim)
+        return in_dim
+
+    def params(self):
+        return {"gamma": self.gamma, "beta": self.beta}
+
+    def forward(self, x, train, rng):
+        mu = x.mean(-1, keepdims=True)
+        self.inv = 1.0 / np.sqrt(x.var(-1, keepdims=True) + self.eps)
+        self.xhat = (x - mu) * self.inv
+        return self.gamma * self.xhat + self.beta
+
+    def backward(self, d):
+        axes = tuple(range(d.ndim - 1))
+        self.gg = (d * self.xhat).sum(axes)
+        self.gb = d.sum(axes)
+        dxhat = d * self.gamma
+        n = d.shape[-1]
+        return (self.inv / n) * (n * dxhat - dxhat.sum(-1, keepdims=True)
+                                 - self.xhat * (dxhat * self.xhat).sum(-1, keepdims=True))
+
+    def grads(self):
+        return {"gamma": self.gg, "beta": self.gb}
+
+
+class Composite(Layer):
+    """A layer built from named sub-layers; parameters are named ``<sub>.<param>``."""
+
+    parts: dict
+
+    def params(self):
+        return {f"{n}.{k}": v for n, part in self.parts.items() for k, v in part.params().items()}
+
+    def set_params(self, p):
+        for key, v in p.items():
+            n, k = key.split(".", 1)
+            part = self.parts[n]
+            if hasattr(part, "set_params"):
+                part.set_params({k: v})
+            else:
+                setattr(part, k, v)
+
+    def grads(self):
+        return {f"{n}.{k}": v for n, part in self.parts.items() for k, v in part.grads().items()}
+
+
+class SelfAttention(Composite):
+    """Multi-head scaled dot-product self-attention with dropout on the attention weights."""
+
+    def __init__(self, heads, key_dim, dropout=0.0):
+        self.heads, self.key_dim, self.rate = heads, key_dim, dropout
+        width = heads * key_dim
+        self.parts = {"q": Dense(width), "k": Dense(width), "v": Dense(width), "o": None}
+
+    def init(self, rng, in_dim):
+        for n in ("q", "k", "v"):
+            self.parts[n].init(rng, in_dim)
+        self.parts["o"] = Dense(in_dim)
+        self.parts["o"].init(rng, self.heads * self.key_dim)
+        return in_dim
+
+    def _split(self, a):
+        B, T, _ = a.shape
+        return a.reshape(B, T, self.heads, self.key_dim).transpose(0, 2, 1, 3)
+
+    def forward(self, x, train, rng):
+        B, T, _ = x.shape
+        q = self._split(self.parts["q"].forward(x, train, rng))
+        k = self._split(self.parts["k"].forward(x, train, rng))
+        v = self._split(self.parts["v"].forward(x, train, rng))
+        self.scale = 1.0 / np.sqrt(self.key_dim)
+        s = (q @ k.transpose(0, 1, 3, 2)) * self.scale
+        s = s - s.max(-1, keepdims=True)
+        a = np.exp(s)
+        a /= a.sum(-1, keepdims=True)
+        if train and self.rate > 0:
+            self.mask = (rng.random(a.shape) >= self.rate) / (1.0 - self.rate)
+        else:
+            self.mask = None
+        ad = a if self.mask is None else a * self.mask
+        self.q, self.k, self.v, self.a, self.ad = q, k, v, a, ad
+        ctx = (ad @ v).transpose(0, 2, 1, 3).reshape(B, T, self.heads * self.key_dim)
+        return self.parts["o"].forward(ctx, train, rng)
+
+    def backward(self, d):
+        B, T, _ = d.shape
+        dctx = self._split(self.parts["o"].backward(d))
+        dad = dctx @ self.v.transpose(0, 1, 3, 2)
+        dv = self.ad.transpose(0, 1, 3, 2) @ dctx
+        da = dad if self.mask is None else dad * self.mask
+        ds = self.a * (da - (da * self.a).sum(-1, keepdims=True)) * self.scale
+        dq = ds @ self.k
+        dk = ds.transpose(0, 1, 3, 2) @ self.q
+
+        def merge(g):
+            return g.transpose(0, 2, 1, 3).reshape(B, T, self.heads * self.key_dim)
+
+        return (self.parts["q"].backward(merge(dq)) + self.parts["k"].backward(merge(dk))
+                + self.parts["v"].backward(merge(dv)))
+
+
+class EncoderBlock(Composite):
+    """Self-attention and a two-layer feed-forward part, each added back to its input and normalised."""
+
+    def __init__(self, heads, key_dim, ff, dropout=0.0):
+        self.ff, self.rate = ff, dropout
+        self.parts = {"att": SelfAttention(heads, key_dim, dropout), "drop1": Dropout(dropout), "ln1": LayerNorm(),
+                      "ff1": Dense(ff, relu=True), "ff2": None, "drop2": Dropout(dropout), "ln2": LayerNorm()}
+
+    def init(self, rng, in_dim):
+        p = self.parts
+        p["att"].init(rng, in_dim)
+        p["ln1"].init(rng, in_dim)
+        p["ff1"].init(rng, in_dim)
+        p["ff2"] = Dense(in_dim)
+        p["ff2"].init(rng, self.ff)
+        p["ln2"].init(rng, in_dim)
+        return in_dim
+
+    def forward(self, x, train, rng):
+        p = self.parts
+        h = p["ln1"].forward(x + p["drop1"].forward(p["att"].forward(x, train, rng), train, rng), train, rng)
+        f = p["drop2"].forward(p["ff2"].forward(p["ff1"].forward(h, train, rng), train, rng), train, rng)
+        return p["ln2"].forward(h + f, train, rng)
+
+    def backward(self, d):
+        p = self.parts
+        dr2 = p["ln2"].backward(d)
+        dh = dr2 + p["ff1"].backward(p["ff2"].backward(p["drop2"].backward(dr2)))
+        dr1 = p["ln1"].backward(dh)
+        return dr1 + p["att"].backward(p["drop1"].backward(dr1))
+
+
 class Network:
     def __init__(self, layers: list[Layer], in_dim: int, seed: int = 42):
         self.layers = layers
@@ -333,7 +574,7 @@ class Network:
             p = {k.split(".", 1)[1]: v.copy() for k, v in w.items() if k.split(".", 1)[0] == str(i)}
             if not p:
                 continue
-            if isinstance(layer, Bidirectional):
+            if hasattr(layer, "set_params"):
                 layer.set_params(p)
             else:
                 for k, v in p.items():
@@ -342,10 +583,11 @@ class Network:
     def forward(self, x, train=False, rng=None):
         for layer in self.layers:
             x = layer.forward(x, train, rng)
-        return x[..., 0] if x.ndim == 2 else x
+        self.squeezed = x.shape[-1] == 1
+        return x[..., 0] if self.squeezed else x
 
     def backward(self, d):
-        d = d[:, None]
+        d = d[..., None] if self.squeezed else d
         for layer in reversed(self.layers):
             d = layer.backward(d)
 

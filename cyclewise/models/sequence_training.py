@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.models import network as nn
-from cyclewise.session import ship_with_tasks
+from cyclewise.session import checkpointed, ship_with_tasks
 
 MIN_BATCHES_PER_PARTITION = 32
 
@@ -180,7 +180,7 @@ def fit(windows: DataFrame, preset_name: str, steps: int, feats: int, x: str = "
         cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(1, min(cap, n_train // (preset.batch * MIN_BATCHES_PER_PARTITION)))
     data = prepare(candidates, x, y, split, partitions)
-    data = data.select("_x", "_y", "_split").checkpoint(eager=True)
+    data = checkpointed(data.select("_x", "_y", "_split"))
     net = nn.Network(preset.layers(), feats, seed)
     weights = {k: v.copy() for k, v in net.weights().items()}
     state: dict = {}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewise.columns import MEASUREMENTS
 from cyclewise.operators.curate import latest_per_key
 from cyclewise.operators.labels import label_rul
-from cyclewise.session import new_run_dir
+from cyclewise.session import checkpointed, new_run_dir
 from cyclewise.sources import archives, text_logs
 from cyclewise.sources.tables import read_table, write_table
 
@@ -22,7 +22,7 @@ def _parse_and_store(lines: DataFrame, file_keys: list[str], name: str) -> DataF
     """Parse lines, write the readings and the quarantined malformed lines, return the readings."""
     spark = lines.sparkSession
     run = new_run_dir(spark, name)
-    parsed = text_logs.parse_lines(lines, file_keys, keep_text=True).checkpoint(eager=True)
+    parsed = checkpointed(text_logs.parse_lines(lines, file_keys, keep_text=True))
     text_logs.quarantine(parsed, file_keys).write.mode("errorifexists").parquet(f"{run}/quarantine")
     readings = parsed.drop("line")
     return write_table(readings, f"{run}/readings")
@@ -37,7 +37,7 @@ def ingest_sensor_text(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings of every sensor member of every zip archive; unreadable archives are listed."""
     run = new_run_dir(spark, "ingest_archives")
-    members = archives.archive_members(read_table(spark, folder, "log_archives")).checkpoint(eager=True)
+    members = checkpointed(archives.archive_members(read_table(spark, folder, "log_archives")))
     members.filter("unreadable").select("path").write.mode("errorifexists").parquet(f"{run}/unreadable")
     lines = archives.member_lines(members)
     parsed = text_logs.parse_lines(lines, ["path", "member"])
@@ -61,7 +61,7 @@ def ingest_to_labelled_run(spark: SparkSession, folder: str) -> DataFrame:
     """Parse uploads, quarantine bad lines, key engines by file and label remaining life."""
     run = new_run_dir(spark, "ingest_to_labelled")
     lines = read_table(spark, folder, "log_lines")
-    parsed = text_logs.parse_lines(lines, ["file_path"], keep_text=True).checkpoint(eager=True)
+    parsed = checkpointed(text_logs.parse_lines(lines, ["file_path"], keep_text=True))
     text_logs.quarantine(parsed, ["file_path"]).write.mode("errorifexists").parquet(f"{run}/quarantine")
     good = parsed.filter(~F.col("malformed"))
     engine = ["file_path", "unit"]

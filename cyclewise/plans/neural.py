@@ -19,7 +19,7 @@ from cyclewise.operators import scaling, splits
 from cyclewise.operators.windows import unit_sequences
 from cyclewise.plans.readings import engine_sides, labelled
 from cyclewise.plans.series import series_dataset, series_windows
-from cyclewise.session import new_run_dir
+from cyclewise.session import checkpointed, new_run_dir
 from cyclewise.sources.tables import write_table
 
 ENGINE_KEYS = ["unit", "cycle"]
@@ -38,7 +38,7 @@ def engine_windows(spark: SparkSession, folder: str, features: list[str], length
     scaled = scaling.fit_minmax(lab, features).transform(lab, features)
     w = unit_sequences(scaled, features, length)
     w = w.filter(~F.exists(F.flatten("x"), lambda v: v.isNull() | F.isnan(v)))
-    w = splits.with_side(w, engine_sides(spark, folder), "unit").checkpoint(eager=True)
+    w = checkpointed(splits.with_side(w, engine_sides(spark, folder), "unit"))
     train_keys = w.filter(F.col("split") == "train").select(*ENGINE_KEYS)
     if validation == "random":
         held = splits.holdout_split(train_keys, ENGINE_KEYS).filter(F.col("split") == "test").select(*ENGINE_KEYS)
@@ -131,7 +131,7 @@ def _series_split(w: DataFrame) -> DataFrame:
 def gru_stacked(spark: SparkSession, folder: str) -> DataFrame:
     """Stacked GRUs forecasting each life series' next value from its previous ten, pooled min-max scaled."""
     run = new_run_dir(spark, "gru_stacked")
-    w = _series_split(series_windows(spark, folder, 10)).checkpoint(eager=True)
+    w = checkpointed(_series_split(series_windows(spark, folder, 10)))
     lo, hi = scaling.fit_pooled_minmax(w)
     w = w.select(*SERIES_KEYS, "split", "label",
                  F.transform("x", lambda v: scaling.pooled_minmax(lo, hi, v)).alias("x"),
@@ -144,7 +144,7 @@ def gru_stacked(spark: SparkSession, folder: str) -> DataFrame:
 def gru_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One wide GRU on enriched 23-value windows, inputs and target standardised on training windows."""
     run = new_run_dir(spark, "gru_wide")
-    data = series_dataset(spark, folder, write=False).checkpoint(eager=True)
+    data = checkpointed(series_dataset(spark, folder, write=False))
     target = scaling.fit_standard(data.filter(F.col("split") == "train"), ["label"])
     w = data.withColumnRenamed("label_scaled", "y")
     return _train_and_score(spark, "gru_wide", w, SERIES_KEYS, "gru_wide", 23, 1,

@@ -11,7 +11,7 @@ from cyclewise.operators.curate import curate_readings
 from cyclewise.operators.labels import label_rul, unit_lifetime
 from cyclewise.operators.ordering import global_rank, rank_within
 from cyclewise.operators.scaling import fit_minmax, fit_standard
-from cyclewise.session import new_run_dir
+from cyclewise.session import checkpointed, new_run_dir
 from cyclewise.sources.tables import read_table, write_table
 
 TEST_BENCH_UNIT = 6950000017
@@ -114,7 +114,7 @@ def minmax_scaled(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardised_from_train(spark: SparkSession, folder: str) -> DataFrame:
     lab = labelled_with_split(spark, folder).select("unit", "cycle", "split", "rul", *PRUNED_SENSORS)
-    lab = lab.checkpoint(eager=True)
+    lab = checkpointed(lab)
     scaler = fit_standard(lab.filter(F.col("split") == "train"), PRUNED_SENSORS)
     return scaler.transform(lab)
 
@@ -130,7 +130,7 @@ def saved_scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaled_target(spark: SparkSession, folder: str) -> DataFrame:
-    lab = labelled_with_split(spark, folder).select("unit", "cycle", "split", "rul").checkpoint(eager=True)
+    lab = checkpointed(labelled_with_split(spark, folder).select("unit", "cycle", "split", "rul"))
     scaler = fit_standard(lab.filter(F.col("split") == "train").withColumn("rul", F.col("rul").cast("double")),
                           ["rul"])
     return lab.withColumn("rul_scaled", scaler.scaled("rul", F.col("rul").cast("double")))
@@ -142,7 +142,7 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
     Writes the training table and the scaler statistics used.
     """
     lab = labelled_with_split(spark, folder).select("unit", "cycle", "split", "rul", *MEASUREMENTS)
-    lab = lab.checkpoint(eager=True)
+    lab = checkpointed(lab)
     scaler = fit_minmax(lab.filter(F.col("split") == "train"), MEASUREMENTS)
     run = new_run_dir(spark, "training_table")
     scaler.save(spark, f"{run}/scaler")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewise.operators import scaling, splits
 from cyclewise.operators.windows import enriched_windows as build_enriched
 from cyclewise.operators.windows import series_windows as build_windows
-from cyclewise.session import new_run_dir
+from cyclewise.session import checkpointed, new_run_dir
 from cyclewise.sources.series import clean_series
 from cyclewise.sources.tables import read_table, write_table
 
@@ -28,14 +28,14 @@ def enriched_windows(spark: SparkSession, folder: str, length: int = 15) -> Data
 
 
 def minmax_pooled(spark: SparkSession, folder: str, length: int = 10) -> DataFrame:
-    w = series_windows(spark, folder, length).checkpoint(eager=True)
+    w = checkpointed(series_windows(spark, folder, length))
     lo, hi = scaling.fit_pooled_minmax(w)
     return w.select("series_id", "pos", F.transform("x", lambda v: scaling.pooled_minmax(lo, hi, v)).alias("x"),
                     scaling.pooled_minmax(lo, hi, F.col("label")).alias("label"))
 
 
 def standard_scale_windows(spark: SparkSession, folder: str, length: int = 10) -> DataFrame:
-    w = series_windows(spark, folder, length).checkpoint(eager=True)
+    w = checkpointed(series_windows(spark, folder, length))
     means, sds = scaling.fit_positional_standard(w, length)
     return w.select("series_id", "pos", scaling.positional_standard(F.col("x"), means, sds).alias("x"), "label")
 
@@ -49,9 +49,9 @@ def series_dataset(spark: SparkSession, folder: str, length: int = 15, write: bo
 
     Writes both scalers and the dataset when ``write`` is set.
     """
-    w = enriched_windows(spark, folder, length).checkpoint(eager=True)
+    w = checkpointed(enriched_windows(spark, folder, length))
     sides = splits.three_way_split(w, WINDOW_KEYS)
-    data = w.join(sides.select(*WINDOW_KEYS, "split"), WINDOW_KEYS).checkpoint(eager=True)
+    data = checkpointed(w.join(sides.select(*WINDOW_KEYS, "split"), WINDOW_KEYS))
     train = data.filter(F.col("split") == "train")
     width = length + 8
     means, sds = scaling.fit_positional_standard(train, width)

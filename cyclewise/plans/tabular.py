@@ -23,7 +23,7 @@ from cyclewise.functions.metrics import metric_aggs
 from cyclewise.models import linear, trees
 from cyclewise.operators import splits
 from cyclewise.plans.readings import engine_sides, labelled
-from cyclewise.session import new_run_dir
+from cyclewise.session import checkpointed, new_run_dir
 from cyclewise.sources.tables import write_table
 
 FEATURES = PRUNED_SENSORS
@@ -35,7 +35,7 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     lab = labelled(spark, folder)
     rows = splits.with_side(lab, engine_sides(spark, folder), "unit").select(
         "unit", "cycle", "split", F.col("rul").cast("double").alias("label"), *FEATURES)
-    return rows.checkpoint(eager=True)
+    return checkpointed(rows)
 
 
 def complete(rows: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def forest_candidates(draws: int = 10, seed=SEED) -> list[dict]:
 
 def _forest_search(spark, folder, draws: int = 10, folds: int = 3) -> tuple[DataFrame, dict]:
     train, test = train_test(spark, folder)
-    data = _folded(train, folds).checkpoint(eager=True)
+    data = checkpointed(_folded(train, folds))
     cands = forest_candidates(draws)
     cv = []
     for c in cands:

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_KEY = "cyclewise.work.dir"
 
@@ -67,6 +67,16 @@ def _ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "_checkpoints"))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later stages then re-read the saved partitions instead of recomputing the
+    plan, also when an executor is lost.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh, unique folder path under the work root for one job run."""
     return f"{work_root(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"

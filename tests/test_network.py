@@ -1,0 +1,78 @@
+"""Finite-difference checks of the network layers' backward passes."""
+
+import numpy as np
+import pytest
+
+from cyclewise.models import network as nn
+
+
+def _loss(net, x, y):
+    p = net.forward(x, train=True, rng=np.random.default_rng(0))
+    return float(((p - y) ** 2).mean()), p
+
+
+def _check(layers, x, y, tol=1e-5):
+    net = nn.Network(layers, x.shape[-1], seed=3)
+    loss, p = _loss(net, x, y)
+    net.backward(2.0 * (p - y) / p.size)
+    grads = net.grads()
+    weights = net.weights()
+    rng = np.random.default_rng(1)
+    for name, w in weights.items():
+        if name.rsplit(".", 1)[-1] in nn.RUNNING:
+            continue
+        g = grads[name]
+        for idx in [tuple(rng.integers(0, s) for s in w.shape) for _ in range(4)]:
+            old = w[idx]
+            w[idx] = old + 1e-6
+            up, _ = _loss(net, x, y)
+            w[idx] = old - 1e-6
+            down, _ = _loss(net, x, y)
+            w[idx] = old
+            num = (up - down) / 2e-6
+            assert abs(num - g[idx]) <= tol * max(1.0, abs(num)), (name, idx, num, g[idx])
+
+
+def _data(batch, steps, feats, seed=0):
+    rng = np.random.default_rng(seed)
+    return rng.normal(size=(batch, steps, feats)), rng.normal(size=batch)
+
+
+def test_convolution_pooling_and_lstm():
+    x, y = _data(5, 10, 1)
+    _check([nn.Conv1D(4, 3), nn.MaxPool1D(2), nn.Conv1D(3, 3), nn.MaxPool1D(2), nn.LSTM(4, True), nn.LSTM(3),
+            nn.Dense(2, relu=True), nn.Dense(1)], x, y)
+
+
+def test_encoder_block_and_flatten():
+    x, y = _data(4, 6, 1)
+    _check([nn.Dense(4), nn.EncoderBlock(2, 3, 5), nn.EncoderBlock(2, 3, 5), nn.Flatten(6),
+            nn.Dense(3, relu=True), nn.Dense(1)], x, y)
+
+
+def test_sequence_autoencoder_reconstruction():
+    x, _ = _data(4, 5, 1)
+    y = x[..., 0]
+    _check([nn.LSTM(4, True), nn.LSTM(3), nn.Dense(2, relu=True), nn.RepeatVector(5), nn.LSTM(3, True),
+            nn.LSTM(4, True), nn.Dense(1)], x, y)
+
+
+def test_layer_norm_normalises_each_step():
+    ln = nn.LayerNorm()
+    ln.init(None, 4)
+    out = ln.forward(np.arange(24.0).reshape(2, 3, 4), False, None)
+    assert np.allclose(out.mean(-1), 0.0) and np.allclose(out.var(-1), 1.0, atol=1e-4)
+
+
+def test_too_short_input_is_rejected():
+    net = nn.Network([nn.Conv1D(4, 3), nn.MaxPool1D(2), nn.Conv1D(3, 3), nn.MaxPool1D(2)], 1)
+    with pytest.raises(ValueError):
+        net.forward(np.zeros((2, 9, 1)))
+
+
+def test_weights_round_trip_through_composite_layers():
+    a = nn.Network([nn.Dense(4), nn.EncoderBlock(2, 3, 5), nn.Flatten(6), nn.Dense(1)], 1, seed=1)
+    b = nn.Network([nn.Dense(4), nn.EncoderBlock(2, 3, 5), nn.Flatten(6), nn.Dense(1)], 1, seed=2)
+    b.set_weights(a.weights())
+    x = np.random.default_rng(0).normal(size=(3, 6, 1))
+    assert np.allclose(a.forward(x), b.forward(x))
