@@ -40,30 +40,68 @@ EPOCH_SCHEMA = ("part int, n_train long, train_sse double, train_sae double, "
 
 @dataclass
 class Preset:
-    layers: callable
+    layers: callable  # steps -> list of layers
     optimiser: str = "adam"
     learning_rate: float = 1e-3
     epochs: int = 50
     batch: int = 64
     stop_patience: int | None = 10
     halve_patience: int | None = 5
+    reconstruct: bool = False  # learn to reproduce the window itself instead of the label
+    min_steps: int = 1
 
 
-# The network presets: layer stacks, optimiser, epochs, batch size, early-stop and halving patience.
+def _cnn_lstm(t):
+    return [nn.Conv1D(64, 3), nn.MaxPool1D(2), nn.Dropout(0.2), nn.Conv1D(32, 3), nn.MaxPool1D(2), nn.Dropout(0.2),
+            nn.LSTM(64, True), nn.LSTM(32), nn.Dense(16, relu=True), nn.Dense(1)]
+
+
+def _encoder(t):
+    return [nn.LSTM(32, True), nn.LSTM(16), nn.Dense(CODE_WIDTH, relu=True)]
+
+
+def _autoencoder(t):
+    return _encoder(t) + [nn.RepeatVector(t), nn.LSTM(16, True), nn.LSTM(32, True), nn.Dense(1)]
+
+
+def _encoder_regressor(t):
+    return _encoder(t) + [nn.Dense(16, relu=True), nn.Dense(1)]
+
+
+def _transformer(width, heads, key_dim, ff, dropout, head_units, head_dropout):
+    def layers(t):
+        blocks = [nn.EncoderBlock(heads, key_dim, ff, dropout) for _ in range(2)]
+        tail = [nn.Dropout(head_dropout)] if head_dropout else []
+        return [nn.Dense(width)] + blocks + [nn.Flatten(t), nn.Dense(head_units, relu=True)] + tail + [nn.Dense(1)]
+
+    return layers
+
+
+# Width of the autoencoder's code, the output of its encoder (layers 0 to 2).
+CODE_WIDTH = 8
+ENCODER_LAYERS = 3
+
+# The network presets: layer stacks, optimiser, learning rate, epochs, batch size, early-stop and halving patience.
 PRESETS = {
-    "lstm": Preset(lambda: [nn.LSTM(64, True), nn.Dropout(0.2), nn.LSTM(32), nn.Dropout(0.2), nn.Dense(1)],
+    "lstm": Preset(lambda t: [nn.LSTM(64, True), nn.Dropout(0.2), nn.LSTM(32), nn.Dropout(0.2), nn.Dense(1)],
                    "adam", 1e-3, 30, 64, 5, None),
-    "lstm_dense": Preset(lambda: [nn.LSTM(64, True), nn.Dropout(0.3), nn.LSTM(32), nn.Dropout(0.2),
-                                  nn.Dense(32, relu=True), nn.Dense(1)], "adam", 1e-3, 50, 64, 10, 5),
-    "bilstm": Preset(lambda: [nn.Bidirectional(lambda: nn.LSTM(64, True)), nn.Dropout(0.3), nn.LSTM(32),
-                              nn.Dropout(0.2), nn.Dense(32, relu=True), nn.Dense(1)], "adam", 1e-3, 50, 64, 10, 5),
-    "bilstm_stacked": Preset(lambda: [nn.Bidirectional(lambda: nn.LSTM(64, True)), nn.Dropout(0.3), nn.BatchNorm(),
-                                      nn.Bidirectional(lambda: nn.LSTM(32)), nn.Dropout(0.3), nn.Dense(1)],
+    "lstm_dense": Preset(lambda t: [nn.LSTM(64, True), nn.Dropout(0.3), nn.LSTM(32), nn.Dropout(0.2),
+                                    nn.Dense(32, relu=True), nn.Dense(1)], "adam", 1e-3, 50, 64, 10, 5),
+    "bilstm": Preset(lambda t: [nn.Bidirectional(lambda: nn.LSTM(64, True)), nn.Dropout(0.3), nn.LSTM(32),
+                                nn.Dropout(0.2), nn.Dense(32, relu=True), nn.Dense(1)], "adam", 1e-3, 50, 64, 10, 5),
+    "bilstm_stacked": Preset(lambda t: [nn.Bidirectional(lambda: nn.LSTM(64, True)), nn.Dropout(0.3), nn.BatchNorm(),
+                                        nn.Bidirectional(lambda: nn.LSTM(32)), nn.Dropout(0.3), nn.Dense(1)],
                              "rmsprop", 1e-3, 50, 64, None, 5),
-    "gru_stacked": Preset(lambda: [nn.GRU(64, True), nn.BatchNorm(), nn.Dropout(0.2), nn.GRU(32), nn.BatchNorm(),
-                                   nn.Dropout(0.2), nn.Dense(16, relu=True), nn.Dense(1)], "adam", 1e-3, 200, 16, 15, 5),
-    "gru_wide": Preset(lambda: [nn.GRU(128), nn.BatchNorm(), nn.Dropout(0.3), nn.Dense(64, relu=True, l2=1e-3),
-                                nn.Dense(1)], "adam", 5e-4, 200, 32, 20, 5),
+    "gru_stacked": Preset(lambda t: [nn.GRU(64, True), nn.BatchNorm(), nn.Dropout(0.2), nn.GRU(32), nn.BatchNorm(),
+                                     nn.Dropout(0.2), nn.Dense(16, relu=True), nn.Dense(1)],
+                          "adam", 1e-3, 200, 16, 15, 5),
+    "gru_wide": Preset(lambda t: [nn.GRU(128), nn.BatchNorm(), nn.Dropout(0.3), nn.Dense(64, relu=True, l2=1e-3),
+                                  nn.Dense(1)], "adam", 5e-4, 200, 32, 20, 5),
+    "cnn_lstm": Preset(_cnn_lstm, "adam", 1e-3, 100, 16, 10, None, min_steps=10),
+    "autoencoder": Preset(_autoencoder, "adam", 1e-3, 50, 16, 5, None, reconstruct=True),
+    "encoder_regressor": Preset(_encoder_regressor, "adam", 1e-3, 100, 16, 10, None),
+    "transformer": Preset(_transformer(16, 4, 32, 64, 0.2, 32, 0.2), "adam", 1e-3, 100, 16, 10, None),
+    "transformer_wide": Preset(_transformer(32, 4, 64, 128, 0.1, 64, 0.0), "adam", 1e-4, 200, 32, 15, 5),
 }
 
 
@@ -84,47 +122,60 @@ def _dumps(obj) -> bytes:
     return buf.getvalue()
 
 
-def _batch_arrays(pdf: pd.DataFrame, steps: int, feats: int):
+def _batch_arrays(pdf: pd.DataFrame, steps: int, feats: int, reconstruct: bool = False):
     x = np.stack(pdf["_x"].to_numpy()).astype(float).reshape(len(pdf), steps, feats)
+    if reconstruct:
+        return x, (x[..., 0] if feats == 1 else x)
     return x, pdf["_y"].to_numpy(dtype=float)
 
 
+def _window_errors(p, y):
+    """Per-window mean squared and mean absolute error (a window's target may be many cells)."""
+    err = (p - y).reshape(len(y), -1)
+    return (err ** 2).mean(1), np.abs(err).mean(1)
+
+
+# Split values: 'train' rows are fitted, 'validation' rows scored each epoch, 'all' rows both.
+TRAIN_SIDES = ("train", "all")
+VALIDATION_SIDES = ("validation", "all")
+
+
 def _epoch_task(blob: bytes, preset_name: str, steps: int, feats: int, epoch: int, seed: int):
     def run(batches):
         weights, state, lr, step0 = pickle.loads(blob)
         preset = PRESETS[preset_name]
         part = TaskContext.get().partitionId()
         rng = np.random.default_rng([seed, epoch, part])
-        scorer = nn.Network(preset.layers(), feats)
+        scorer = nn.Network(preset.layers(steps), feats)
         scorer.set_weights(weights)
-        learner = nn.Network(preset.layers(), feats)
+        learner = nn.Network(preset.layers(steps), feats)
         learner.set_weights(weights)
         w = learner.weights()
         st = {k: v.copy() for k, v in state.items()}
         step = step0
         tot = dict(n_train=0, train_sse=0.0, train_sae=0.0, n_valid=0, valid_sse=0.0, valid_sae=0.0)
         for pdf in batches:
-            val = pdf[pdf["_split"] == "validation"]
+            val = pdf[pdf["_split"].isin(VALIDATION_SIDES)]
             if len(val):
-                x, y = _batch_arrays(val, steps, feats)
-                p = scorer.forward(x, train=False)
+                x, y = _batch_arrays(val, steps, feats, preset.reconstruct)
+                se, ae = _window_errors(scorer.forward(x, train=False), y)
                 tot["n_valid"] += len(y)
-                tot["valid_sse"] += float(((p - y) ** 2).sum())
-                tot["valid_sae"] += float(np.abs(p - y).sum())
-            tr = pdf[pdf["_split"] == "train"]
+                tot["valid_sse"] += float(se.sum())
+                tot["valid_sae"] += float(ae.sum())
+            tr = pdf[pdf["_split"].isin(TRAIN_SIDES)]
             if not len(tr):
                 continue
-            x, y = _batch_arrays(tr, steps, feats)
+            x, y = _batch_arrays(tr, steps, feats, preset.reconstruct)
             order = rng.permutation(len(y))
             for s in range(0, len(order), preset.batch):
                 idx = order[s:s + preset.batch]
                 xb, yb = x[idx], y[idx]
                 p = learner.forward(xb, train=True, rng=rng)
-                err = p - yb
+                se, ae = _window_errors(p, yb)
                 tot["n_train"] += len(yb)
-                tot["train_sse"] += float((err ** 2).sum())
-                tot["train_sae"] += float(np.abs(err).sum())
-                learner.backward(2.0 * err / len(yb))
+                tot["train_sse"] += float(se.sum())
+                tot["train_sae"] += float(ae.sum())
+                learner.backward(2.0 * (p - yb) / p.size)
                 step += 1
                 nn.optimiser_step(preset.optimiser, w, learner.grads(), st, lr, step)
         payload = _dumps((learner.weights(), st)) if tot["n_train"] else b""
@@ -136,7 +187,7 @@ def _epoch_task(blob: bytes, preset_name: str, steps: int, feats: int, epoch: in
 def _score_task(blob: bytes, preset_name: str, steps: int, feats: int, keys: list[str]):
     def run(batches):
         weights = pickle.loads(blob)
-        net = nn.Network(PRESETS[preset_name].layers(), feats)
+        net = nn.Network(PRESETS[preset_name].layers(steps), feats)
         net.set_weights(weights)
         for pdf in batches:
             out = pdf[keys].copy()
@@ -152,6 +203,23 @@ def _score_task(blob: bytes, preset_name: str, steps: int, feats: int, keys: lis
     return run
 
 
+def _encode_task(blob: bytes, preset_name: str, steps: int, feats: int, keys: list[str]):
+    def run(batches):
+        net = nn.Network(PRESETS[preset_name].layers(steps), feats)
+        net.set_weights(pickle.loads(blob))
+        for pdf in batches:
+            out = pdf[keys].copy()
+            x, y = _batch_arrays(pdf, steps, feats, reconstruct=True)
+            code = x
+            for layer in net.layers[:ENCODER_LAYERS]:
+                code = layer.forward(code, False, None)
+            out["code"] = list(code.reshape(len(pdf), -1))
+            out["reconstruction_mse"] = _window_errors(net.forward(x), y)[0]
+            yield out
+
+    return run
+
+
 def _ship():
     ship_with_tasks(nn)
     ship_with_tasks(sys.modules[__name__])
@@ -167,21 +235,33 @@ def prepare(windows: DataFrame, x: str, y: str, split: str, partitions: int) ->
 
 
 def fit(windows: DataFrame, preset_name: str, steps: int, feats: int, x: str = "x", y: str = "y",
-        split: str = "split", partitions: int | None = None, seed: int = 42, epochs: int | None = None) -> Fitted:
-    """Train ``preset_name`` on rows with ``split`` 'train', validating on 'validation' rows each epoch."""
+        split: str = "split", partitions: int | None = None, seed: int = 42, epochs: int | None = None,
+        initial: dict | None = None) -> Fitted:
+    """Train ``preset_name`` on rows with ``split`` 'train', validating on 'validation' rows each epoch.
+
+    Rows with ``split`` 'all' are both fitted and validated on. ``initial``
+    weights (by layer name, possibly only some layers) replace the random
+    start of those layers.
+    """
     _ship()
     spark = windows.sparkSession
     preset = PRESETS[preset_name]
-    candidates = windows.filter(F.col(split).isin("train", "validation"))
+    if steps < preset.min_steps:
+        raise ValueError(f"{preset_name} needs windows of at least {preset.min_steps} steps, got {steps}")
+    if preset.reconstruct:
+        windows = windows.withColumn(y, F.lit(0.0))
+    candidates = windows.filter(F.col(split).isin(*TRAIN_SIDES, *VALIDATION_SIDES))
     if partitions is None:
         # Enough mini-batches per partition and epoch for local updates to make progress;
         # the partition count grows with the data up to the session's parallelism.
-        n_train = candidates.filter(F.col(split) == "train").count()
+        n_train = candidates.filter(F.col(split).isin(*TRAIN_SIDES)).count()
         cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(1, min(cap, n_train // (preset.batch * MIN_BATCHES_PER_PARTITION)))
     data = prepare(candidates, x, y, split, partitions)
     data = checkpointed(data.select("_x", "_y", "_split"))
-    net = nn.Network(preset.layers(), feats, seed)
+    net = nn.Network(preset.layers(steps), feats, seed)
+    if initial:
+        net.set_weights(initial)
     weights = {k: v.copy() for k, v in net.weights().items()}
     state: dict = {}
     lr, step = preset.learning_rate, 0
@@ -244,6 +324,24 @@ def predict(fitted: Fitted, windows: DataFrame, keys: list[str], x: str = "x") -
     return rows.mapInPandas(_score_task(blob, fitted.preset, fitted.steps, fitted.features, keys), schema)
 
 
+def encode(fitted: Fitted, windows: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
+    """``keys, code, reconstruction_mse`` of every window under a trained autoencoder."""
+    _ship()
+    if not PRESETS[fitted.preset].reconstruct:
+        raise ValueError(f"{fitted.preset} is not an autoencoder")
+    flat = F.flatten(x) if dict(windows.dtypes)[x].startswith("array<array") else F.col(x)
+    rows = windows.select(*keys, flat.alias("_x"))
+    schema = (", ".join(f"{c} {t}" for c, t in windows.select(*keys).dtypes)
+              + ", code array<double>, reconstruction_mse double")
+    return rows.mapInPandas(_encode_task(_dumps(fitted.weights), fitted.preset, fitted.steps, fitted.features, keys),
+                            schema)
+
+
+def encoder_weights(fitted: Fitted) -> dict:
+    """The weights of an autoencoder's encoder layers, to start a regressor from."""
+    return {k: v for k, v in fitted.weights.items() if int(k.split(".", 1)[0]) < ENCODER_LAYERS}
+
+
 def history_frame(spark, fitted: Fitted) -> DataFrame:
     return spark.createDataFrame(fitted.history, "epoch int, split string, metric string, value double")
 

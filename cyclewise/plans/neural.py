@@ -9,21 +9,26 @@ units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewise.columns import MEASUREMENTS, PRUNED_SENSORS
 from cyclewise.functions.metrics import metric_aggs
 from cyclewise.models import sequence_training as st
-from cyclewise.operators import scaling, splits
+from cyclewise.models import trees
+from cyclewise.operators import diagnostics, scaling, splits
 from cyclewise.operators.windows import unit_sequences
 from cyclewise.plans.readings import engine_sides, labelled
-from cyclewise.plans.series import series_dataset, series_windows
+from cyclewise.plans import tabular
+from cyclewise.plans.series import enriched_windows, series_dataset, series_windows
 from cyclewise.session import checkpointed, new_run_dir
 from cyclewise.sources.tables import write_table
 
 ENGINE_KEYS = ["unit", "cycle"]
 SERIES_KEYS = ["series_id", "pos"]
+# Enriched series windows: fifteen past values followed by eight summary statistics.
+SERIES_INPUTS = 15
+ENRICHED_STEPS = SERIES_INPUTS + 8
 
 
 def engine_windows(spark: SparkSession, folder: str, features: list[str], length: int, validation: str) -> DataFrame:
@@ -51,9 +56,9 @@ def engine_windows(spark: SparkSession, folder: str, features: list[str], length
 
 
 def _train_and_score(spark: SparkSession, name: str, windows: DataFrame, keys: list[str], preset: str,
-                     steps: int, feats: int, label_scaler, run: str):
+                     steps: int, feats: int, label_scaler, run: str, initial: dict | None = None):
     """Fit on train / validation windows, score test windows, write history, predictions and weights."""
-    fitted = st.fit(windows, preset, steps, feats, x="x", y="y")
+    fitted = st.fit(windows, preset, steps, feats, x="x", y="y", initial=initial)
     st.history_frame(spark, fitted).write.parquet(f"{run}/history")
     st.save_weights(spark, fitted, f"{run}/weights")
     test = windows.filter(F.col("split") == "test")
@@ -128,24 +133,137 @@ def _series_split(w: DataFrame) -> DataFrame:
     return w.join(sides.select(*SERIES_KEYS, "split"), SERIES_KEYS)
 
 
-def gru_stacked(spark: SparkSession, folder: str) -> DataFrame:
-    """Stacked GRUs forecasting each life series' next value from its previous ten, pooled min-max scaled."""
-    run = new_run_dir(spark, "gru_stacked")
-    w = checkpointed(_series_split(series_windows(spark, folder, 10)))
+def _pooled_windows(spark: SparkSession, folder: str, length: int = 10):
+    """Split series windows with cells and targets scaled by one min-max pooled over every window cell.
+
+    Returns the windows (``x`` scaled, ``y`` the scaled target, ``label`` the
+    original one) and the function mapping scaled predictions back.
+    """
+    w = checkpointed(_series_split(series_windows(spark, folder, length)))
     lo, hi = scaling.fit_pooled_minmax(w)
     w = w.select(*SERIES_KEYS, "split", "label",
                  F.transform("x", lambda v: scaling.pooled_minmax(lo, hi, v)).alias("x"),
                  scaling.pooled_minmax(lo, hi, F.col("label")).alias("y"))
     span = (hi - lo) or 1.0
-    return _train_and_score(spark, "gru_stacked", w, SERIES_KEYS, "gru_stacked", 10, 1,
-                            lambda z: z * F.lit(span) + F.lit(lo), run)[0]
+    return w, lambda z: z * F.lit(span) + F.lit(lo)
+
+
+def _pooled_job(spark: SparkSession, folder: str, name: str, preset: str, length: int = 10) -> DataFrame:
+    run = new_run_dir(spark, name)
+    w, unscale = _pooled_windows(spark, folder, length)
+    return _train_and_score(spark, name, w, SERIES_KEYS, preset, length, 1, unscale, run)[0]
+
+
+def gru_stacked(spark: SparkSession, folder: str) -> DataFrame:
+    """Stacked GRUs forecasting each life series' next value from its previous ten, pooled min-max scaled."""
+    return _pooled_job(spark, folder, "gru_stacked", "gru_stacked")
+
+
+def cnn_lstm(spark: SparkSession, folder: str, length: int = 10) -> DataFrame:
+    """Two convolution and pooling stages, then stacked LSTMs; windows shorter than ten steps are rejected."""
+    if length < st.PRESETS["cnn_lstm"].min_steps:
+        raise ValueError(f"cnn_lstm needs windows of at least {st.PRESETS['cnn_lstm'].min_steps} values")
+    return _pooled_job(spark, folder, "cnn_lstm", "cnn_lstm", length)
+
+
+def transformer(spark: SparkSession, folder: str) -> DataFrame:
+    """A two-block self-attention encoder on ten-value windows, pooled min-max scaled."""
+    return _pooled_job(spark, folder, "transformer", "transformer")
+
+
+def _fit_autoencoder(spark: SparkSession, windows: DataFrame, length: int, run: str) -> st.Fitted:
+    """Train the sequence autoencoder to reproduce every window; write its history and weights."""
+    fitted = st.fit(windows.withColumn("split", F.lit("all")), "autoencoder", length, 1, x="x", y="y")
+    st.history_frame(spark, fitted).write.parquet(f"{run}/history")
+    st.save_weights(spark, fitted, f"{run}/weights")
+    return fitted
+
+
+def autoencode_windows(spark: SparkSession, folder: str, length: int = 10) -> DataFrame:
+    """The eight-number code of every pooled min-max scaled window and how well it reconstructs the window."""
+    run = new_run_dir(spark, "autoencode_windows")
+    w, _ = _pooled_windows(spark, folder, length)
+    fitted = _fit_autoencoder(spark, w, length, run)
+    return write_table(st.encode(fitted, w.select(*SERIES_KEYS, "x"), SERIES_KEYS), f"{run}/codes")
+
+
+def autoencoder_regressor(spark: SparkSession, folder: str, length: int = 10) -> DataFrame:
+    """A regressor head on the autoencoder's encoder, which starts from the autoencoder's weights and keeps learning."""
+    run = new_run_dir(spark, "autoencoder_regressor")
+    w, unscale = _pooled_windows(spark, folder, length)
+    encoder = st.encoder_weights(_fit_autoencoder(spark, w, length, f"{run}/autoencoder"))
+    return _train_and_score(spark, "autoencoder_regressor", w, SERIES_KEYS, "encoder_regressor", length, 1,
+                            unscale, run, initial=encoder)[0]
+
+
+def _enriched_job(spark: SparkSession, data: DataFrame, name: str, preset: str, run: str):
+    """Train ``preset`` on standardised enriched windows (23 steps of one value)."""
+    target = scaling.fit_standard(data.filter(F.col("split") == "train"), ["label"])
+    w = data.withColumnRenamed("label_scaled", "y")
+    return _train_and_score(spark, name, w, SERIES_KEYS, preset, ENRICHED_STEPS, 1,
+                            lambda z: target.unscaled("label", z), run)
 
 
 def gru_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One wide GRU on enriched 23-value windows, inputs and target standardised on training windows."""
-    run = new_run_dir(spark, "gru_wide")
     data = checkpointed(series_dataset(spark, folder, write=False))
-    target = scaling.fit_standard(data.filter(F.col("split") == "train"), ["label"])
-    w = data.withColumnRenamed("label_scaled", "y")
-    return _train_and_score(spark, "gru_wide", w, SERIES_KEYS, "gru_wide", 23, 1,
-                            lambda z: target.unscaled("label", z), run)[0]
+    return _enriched_job(spark, data, "gru_wide", "gru_wide", new_run_dir(spark, "gru_wide"))[0]
+
+
+def transformer_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """A larger two-block self-attention encoder on enriched 23-value windows, standardised on training windows."""
+    data = checkpointed(series_dataset(spark, folder, write=False))
+    return _enriched_job(spark, data, "transformer_wide", "transformer_wide", new_run_dir(spark, "transformer_wide"))[0]
+
+
+# Forecasters compared by forecast_series_run, in the order that breaks ties in R squared.
+FORECASTERS = ["gru_wide", "transformer_wide", "boosted_trees"]
+
+
+def _boosted_forecast(data: DataFrame, run: str) -> DataFrame:
+    """Slow sampled boosting on the 23 standardised inputs, early-stopped on validation MAE."""
+    cols = [f"x{j + 1}" for j in range(ENRICHED_STEPS)]
+    flat = data.select(*SERIES_KEYS, "split", "label", *[F.col("x")[j].alias(c) for j, c in enumerate(cols)])
+    fitted = trees.fit_boosted(flat.filter(F.col("split") == "train"), flat.filter(F.col("split") == "validation"),
+                               cols, "label", **tabular.SAMPLED_BOOSTING)
+    fitted.model.write().save(f"{run}/model")
+    pred = trees.predict(fitted.model, flat.filter(F.col("split") == "test"), cols)
+    return write_table(pred.select(*SERIES_KEYS, "label", "prediction"), f"{run}/predictions")
+
+
+def forecast_series_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a wide GRU, a wide transformer and boosted trees on the series dataset and pick the best.
+
+    Writes, under one run folder: the dataset and both scalers, each model's
+    test predictions (and the networks' histories and weights, the trees'
+    model), the chosen model's name, its five largest test errors with their
+    fifteen raw input values, and its error by true-label range. Returns one
+    row per model with test RMSE, MAE, R squared and ``best``.
+    """
+    run = new_run_dir(spark, "forecast_series_run")
+    data = series_dataset(spark, folder, run=f"{run}/data")
+    predictions = {name: _enriched_job(spark, data, name, name, f"{run}/{name}")[0]
+                   for name in ("gru_wide", "transformer_wide")}
+    predictions["boosted_trees"] = _boosted_forecast(data, f"{run}/boosted_trees")
+    scored = None
+    for name, pred in predictions.items():
+        part = pred.select(F.lit(name).alias("model"), F.lit("test").alias("split"), *SERIES_KEYS, "label",
+                           "prediction")
+        scored = part if scored is None else scored.unionByName(part)
+    scored = checkpointed(scored)
+    order = F.array_position(F.array(*[F.lit(n) for n in FORECASTERS]), F.col("model"))
+    metrics = diagnostics.model_metrics(scored, ["model"])
+    ranked = metrics.withColumn("_rank", F.row_number().over(
+        Window.orderBy(F.col("r2").desc_nulls_last(), order)))
+    summary = write_table(ranked.select("model", "rmse", "mae", "r2", (F.col("_rank") == 1).alias("best")),
+                          f"{run}/summary")
+    chosen = summary.filter("best").select("model")
+    chosen.write.parquet(f"{run}/chosen_model")
+    chosen_rows = scored.join(chosen, "model", "left_semi")
+    raw = enriched_windows(spark, folder).select(*SERIES_KEYS, F.slice("x", 1, SERIES_INPUTS).alias("inputs"))
+    worst = (chosen_rows.withColumn("abs_error", F.abs(F.col("label") - F.col("prediction")))
+             .filter(F.col("prediction").isNotNull())
+             .orderBy(F.col("abs_error").desc(), *SERIES_KEYS).limit(5))
+    worst.join(raw, SERIES_KEYS).write.parquet(f"{run}/largest_errors")
+    diagnostics.error_by_label_range(chosen_rows).write.parquet(f"{run}/error_by_label_range")
+    return summary

@@ -44,10 +44,12 @@ def three_way_split(spark: SparkSession, folder: str) -> DataFrame:
     return splits.three_way_split(enriched_windows(spark, folder), WINDOW_KEYS)
 
 
-def series_dataset(spark: SparkSession, folder: str, length: int = 15, write: bool = True) -> DataFrame:
+def series_dataset(spark: SparkSession, folder: str, length: int = 15, write: bool = True,
+                   run: str | None = None) -> DataFrame:
     """Enriched windows with a 60/20/20 split, inputs and target standardised on training windows.
 
-    Writes both scalers and the dataset when ``write`` is set.
+    Writes both scalers and the dataset when ``write`` is set, under ``run``
+    or a new run folder.
     """
     w = checkpointed(enriched_windows(spark, folder, length))
     sides = splits.three_way_split(w, WINDOW_KEYS)
@@ -61,7 +63,7 @@ def series_dataset(spark: SparkSession, folder: str, length: int = 15, write: bo
         target.scaled("label").alias("label_scaled"))
     if not write:
         return out
-    run = new_run_dir(spark, "series_dataset")
+    run = run or new_run_dir(spark, "series_dataset")
     x_stats = spark.createDataFrame(
         [(f"x{j + 1}", float(means[j]), float(sds[j]), None) for j in range(width)], scaling.STATS_SCHEMA)
     x_stats.coalesce(1).write.mode("errorifexists").parquet(f"{run}/input_scaler")

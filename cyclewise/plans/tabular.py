@@ -142,10 +142,14 @@ def fit_boosted(spark: SparkSession, folder: str) -> DataFrame:
     return _boosted(spark, folder, rounds=100, depth=5, learning_rate=0.1, patience=10, metric="squared")
 
 
+# Slow boosting with row and feature sampling: up to 500 trees, rate 0.01, depth 7, MAE patience 20.
+SAMPLED_BOOSTING = dict(rounds=500, depth=7, learning_rate=0.01, patience=20, metric="absolute", min_leaf=20,
+                        row_fraction=0.8, feature_fraction="0.8", max_leaves=31, l1=0.1, l2=0.1)
+
+
 def fit_boosted_sampled(spark: SparkSession, folder: str) -> DataFrame:
     """Slow boosting with row and feature sampling: up to 500 trees, rate 0.01, depth 7, MAE patience 20."""
-    return _boosted(spark, folder, rounds=500, depth=7, learning_rate=0.01, patience=20, metric="absolute",
-                    min_leaf=20, row_fraction=0.8, feature_fraction="0.8", max_leaves=31, l1=0.1, l2=0.1)
+    return _boosted(spark, folder, **SAMPLED_BOOSTING)
 
 
 # -- tuning ------------------------------------------------------------------
