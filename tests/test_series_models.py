@@ -1,0 +1,40 @@
+"""Series forecasters and the autoencoder on the smallest landed tables: shape, keys and the stated laws."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from compare import data_dir
+from cyclewise.operators import splits
+from cyclewise.plans import neural, series
+
+
+def _test_windows(spark, folder):
+    w = series.series_windows(spark, folder, 10)
+    sides = splits.three_way_split(w, ["series_id", "pos"])
+    return {(r["series_id"], r["pos"]) for r in sides.filter(F.col("split") == "test").collect()}
+
+
+def test_cnn_lstm_scores_each_test_window_once(spark):
+    folder = data_dir("sf0.001")
+    out = neural.cnn_lstm(spark, folder)
+    assert out.columns == ["series_id", "pos", "label", "prediction"]
+    rows = out.collect()
+    keys = [(r["series_id"], r["pos"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == _test_windows(spark, folder)
+    assert all(np.isfinite(r["prediction"]) for r in rows)
+
+
+def test_cnn_lstm_rejects_short_windows(spark):
+    with pytest.raises(ValueError):
+        neural.cnn_lstm(spark, data_dir("sf0.001"), length=9)
+
+
+def test_autoencoder_reconstructs_better_than_the_mean(spark):
+    folder = data_dir("sf0.001")
+    codes = neural.autoencode_windows(spark, folder).collect()
+    assert all(len(r["code"]) == 8 for r in codes)
+    scaled = series.minmax_pooled(spark, folder).select(F.explode("x").alias("v")).toPandas()["v"]
+    spread = float(((scaled - scaled.mean()) ** 2).mean())
+    assert np.mean([r["reconstruction_mse"] for r in codes]) < spread
