@@ -9,6 +9,8 @@ come, and replaying a batch after a failure changes nothing.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,21 +35,46 @@ def readings_store(spark: SparkSession, root: str) -> KeyedStore:
     return KeyedStore(spark, root, KEYS, ORDER, CURATED_COLUMNS)
 
 
-def merge_batches(spark: SparkSession, landed: DataFrame, store: KeyedStore, days_per_job: int = 64) -> DataFrame:
+def _day_start(day: int):
+    """Midnight of a day counted from 1970-01-01, as a timestamp without time zone (folded to a literal)."""
+    text = (datetime.date(1970, 1, 1) + datetime.timedelta(days=int(day))).isoformat()
+    return F.to_timestamp_ntz(F.lit(f"{text} 00:00:00"))
+
+
+def pack_days(days: list[int], sizes: dict[int, int], rows_per_job: int) -> list[list[int]]:
+    """Consecutive runs of ``days`` (ascending) holding about ``rows_per_job`` rows each, at least one day."""
+    jobs, current, rows = [], [], 0
+    for d in days:
+        if current and rows + sizes[d] > rows_per_job:
+            jobs.append(current)
+            current, rows = [], 0
+        current.append(d)
+        rows += sizes[d]
+    if current:
+        jobs.append(current)
+    return jobs
+
+
+def merge_batches(spark: SparkSession, landed: DataFrame, store: KeyedStore,
+                  rows_per_job: int = 50_000_000) -> DataFrame:
     """Upsert landed readings day by day (by ``ingested_at``), skipping days already committed.
 
-    Days are processed in ascending order, ``days_per_job`` to one Spark
-    job; each day is committed as its own batch, so a restart resumes after
-    the last committed day.
+    Days are processed in ascending order and packed into Spark jobs of about
+    ``rows_per_job`` rows; each job reads only its range of ``ingested_at``
+    (pushed down to the scan) and commits each of its days as its own batch,
+    so a restart resumes after the last committed job.
     """
     day = F.datediff(F.to_date("ingested_at"), F.lit("1970-01-01")).cast("long")
-    rows = _prepared(landed).withColumn("batch_day", day)
-    days = sorted(r["batch_day"] for r in rows.select("batch_day").distinct().collect())
+    sizes = {int(r["batch_day"]): int(r["n"])
+             for r in landed.groupBy(day.alias("batch_day")).agg(F.count(F.lit(1)).alias("n")).collect()}
     done = store.done_batches()
-    pending = [d for d in days if d not in done]
-    for i in range(0, len(pending), days_per_job):
-        chunk = pending[i:i + days_per_job]
-        store.upsert(rows.filter(F.col("batch_day").isin(chunk)), batch_col="batch_day")
+    pending = sorted(d for d in sizes if d not in done)
+    for chunk in pack_days(pending, sizes, rows_per_job):
+        in_range = (F.col("ingested_at") >= _day_start(chunk[0])) & (F.col("ingested_at") < _day_start(chunk[-1] + 1))
+        rows = _prepared(landed.filter(in_range)).withColumn("batch_day", day)
+        if len(chunk) < chunk[-1] - chunk[0] + 1:
+            rows = rows.filter(F.col("batch_day").isin(chunk))
+        store.upsert(rows, batch_col="batch_day", batches=chunk)
     store.compact()
     return store.table()
 

@@ -61,23 +61,33 @@ class KeyedStore:
 
     # -- writes ----------------------------------------------------------------
 
-    def upsert(self, rows: DataFrame, batch_col: str | None = None, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_col: str | None = None, batch_id: int | None = None,
+               batches: list[int] | None = None) -> None:
         """Merge rows into the store as one or more batches.
 
         With ``batch_col``, every distinct value is its own batch (written in
-        one job, committed together); otherwise all rows form ``batch_id``.
+        one job, committed together; ``batches`` lists them when the caller
+        knows them); otherwise all rows form ``batch_id``.
         """
         attempt = uuid.uuid4().hex[:12]
         path = f"{self.root}/deltas/attempt={attempt}"
         part = [batch_col] if batch_col else []
+        if batch_col:
+            # Contiguous ranges of (batch, key): each batch is written by one task, or by a few when it is
+            # large, instead of every task writing a small file into every batch folder. The range layout
+            # also serves the grouping below, so it adds no shuffle.
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(parts, batch_col, *self.keys)
         winners = latest_per_key(rows, part + self.keys, self.order, part + self.columns)
         if not batch_col:
             winners = winners.withColumn("_batch", F.lit(int(batch_id)).cast("long"))
             batch_col = "_batch"
         winners = winners.withColumnRenamed(batch_col, "batch")
         winners.write.mode("errorifexists").partitionBy("batch").parquet(path)
-        batches = [r["batch"] for r in winners.select("batch").distinct().collect()] if batch_id is None \
-            else [int(batch_id)]
+        if batch_id is not None:
+            batches = [int(batch_id)]
+        elif batches is None:
+            batches = [r["batch"] for r in self.spark.read.parquet(path).select("batch").distinct().collect()]
         self._commit([(int(b), "delta", f"{path}/batch={b}", None) for b in sorted(batches)])
 
     def compact(self) -> None:
@@ -105,9 +115,14 @@ class KeyedStore:
             base = bases[-1]
             upto = base["upto"]
             parts.append(self.spark.read.parquet(base["path"]).select(*self.columns))
-        delta_paths = sorted({r["path"] for r in c if r["kind"] == "delta" and (upto is None or r["batch"] > upto)})
-        if delta_paths:
-            parts.append(self.spark.read.parquet(*delta_paths).select(*self.columns))
+        # Committed batches per attempt folder: each attempt is read once, pruned to its committed batches.
+        by_attempt: dict[str, set[int]] = {}
+        for r in c:
+            if r["kind"] == "delta" and (upto is None or r["batch"] > upto):
+                by_attempt.setdefault(r["path"].rsplit("/batch=", 1)[0], set()).add(int(r["batch"]))
+        for attempt, ids in sorted(by_attempt.items()):
+            parts.append(self.spark.read.parquet(attempt).filter(F.col("batch").isin(sorted(ids)))
+                         .select(*self.columns))
         if not parts:
             raise RuntimeError(f"no committed batches under {self.root}")
         merged = parts[0]

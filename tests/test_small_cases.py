@@ -183,3 +183,42 @@ def test_keyed_store_reruns_are_harmless(spark, tmp_path):
     assert got == {1: "c", 2: "b"}
     store.compact()
     assert {r["k"]: r["v"] for r in store.table().collect()} == got
+
+
+def test_day_batches_resume_after_a_stop(spark, tmp_path):
+    from cyclewise.columns import CURATED_COLUMNS
+    from cyclewise.operators.curate import curate_readings
+    from cyclewise.plans import streams
+
+    # Made-up readings: a re-delivery, a later correction on another day, and a late row.
+    sensors = {c: 1.0 for c in CURATED_COLUMNS if c.startswith(("op", "sensor"))}
+
+    def row(rid, unit, cycle, day, value, fleet="F01"):
+        r = dict(sensors, reading_id=rid, fleet=fleet, unit=unit, cycle=cycle, source_file="f",
+                 recorded_at=f"2024-01-0{min(day, 9)} 00:00:00", ingested_at=f"2024-01-{day:02d} 10:00:00")
+        r["sensor2"] = value
+        return r
+
+    data = [row(1, 7, 1, 1, 10.0), row(1, 7, 1, 1, 10.0), row(2, 7, 2, 2, 20.0, " f01"),
+            row(3, 7, 1, 5, 11.0), row(4, 8, 1, 9, 30.0), row(5, 7, 3, 12, 40.0)]
+    landed = (spark.createDataFrame(data).select(*CURATED_COLUMNS)
+              .withColumn("recorded_at", F.to_timestamp_ntz("recorded_at"))
+              .withColumn("ingested_at", F.to_timestamp_ntz("ingested_at")))
+    store = streams.readings_store(spark, str(tmp_path / "merged"))
+    # A first run that stops after the first days, then a full run that resumes with one day per job.
+    streams.merge_batches(spark, landed.filter(F.dayofmonth("ingested_at") <= 2), store, rows_per_job=1)
+    done_before = store.done_batches()
+    out = streams.merge_batches(spark, landed, store, rows_per_job=1)
+    assert done_before < store.done_batches()
+    want = curate_readings(landed).collect()
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want))
+    assert {(r["unit"], r["cycle"]): r["sensor2"] for r in out.collect()} == {(7, 1): 11.0, (7, 2): 20.0,
+                                                                               (8, 1): 30.0, (7, 3): 40.0}
+
+
+def test_pack_days_keeps_order_and_bounds_rows():
+    from cyclewise.plans.streams import pack_days
+
+    sizes = {1: 5, 2: 5, 3: 20, 4: 1, 5: 1}
+    assert pack_days([1, 2, 3, 4, 5], sizes, 10) == [[1, 2], [3], [4, 5]]
+    assert pack_days([], sizes, 10) == []
