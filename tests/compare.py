@@ -41,16 +41,35 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
+def _close(x, y, rel: float) -> bool:
+    """Equal values, with floats equal up to a relative tolerance (summation order differs between engines)."""
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        if math.isnan(x) or math.isnan(float(y)):
+            return math.isnan(x) and math.isnan(float(y))
+        return math.isclose(x, float(y), rel_tol=rel, abs_tol=rel)
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, dict) and isinstance(y, dict):
+        return x.keys() == y.keys() and all(_close(x[k], y[k], rel) for k in x)
+    if hasattr(x, "asDict"):
+        return _close(tuple(x), y, rel)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return _close(float(x), y, rel)
+    return x == y
+
+
 def same_rows(spark_rows, duck_rows, digits: int = 6, ordered: bool = False) -> tuple[bool, str]:
-    a = [tuple(_norm(x, digits) for x in r) for r in spark_rows]
-    b = [tuple(_norm(x, digits) for x in r) for r in duck_rows]
+    """Rows are sorted on values rounded to ``digits`` places, then compared up to ``10**-(digits + 3)``."""
+    rel = 10.0 ** -(digits + 3)
+    a, b = list(spark_rows), list(duck_rows)
     if not ordered:
-        a, b = sorted(a, key=_key), sorted(b, key=_key)
+        a = sorted(a, key=lambda r: _key(tuple(_norm(x, digits) for x in r)))
+        b = sorted(b, key=lambda r: _key(tuple(_norm(x, digits) for x in r)))
     if len(a) != len(b):
         return False, f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
-            return False, f"first difference:\n spark {x}\n sql   {y}"
+        if not _close(tuple(x), tuple(y), rel):
+            return False, f"first difference:\n spark {tuple(x)}\n sql   {tuple(y)}"
     return True, ""
 
 
