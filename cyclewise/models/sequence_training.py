@@ -231,7 +231,11 @@ def prepare(windows: DataFrame, x: str, y: str, split: str, partitions: int) ->
                           else F.col(x).alias("_x"), F.col(y).cast("double").alias("_y"),
                           F.col(split).alias("_split"), *[c for c in windows.columns if c not in (x, y, split)])
     flat = flat.filter(~F.exists("_x", lambda v: v.isNull() | F.isnan(v)) & F.col("_y").isNotNull())
-    return flat.repartition(partitions, F.xxhash64(*[c for c in flat.columns if c not in ("_x", "_y", "_split")]))
+    keys = [c for c in flat.columns if c not in ("_x", "_y", "_split")]
+    # A fixed row order inside each partition (shuffle output arrives in any order), so that mini-batches,
+    # and with them the trained weights, are the same in every run.
+    return (flat.repartition(partitions, F.xxhash64(*keys))
+            .sortWithinPartitions(F.xxhash64(*keys), *keys))
 
 
 def fit(windows: DataFrame, preset_name: str, steps: int, feats: int, x: str = "x", y: str = "y",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.columns import MEASUREMENTS, PRUNED_SENSORS
+from cyclewise.functions.bands import band_end, band_end_sql, band_start, band_start_sql
 from cyclewise.operators import profiling, splits
 from cyclewise.operators.curate import curate_readings
 from cyclewise.operators.labels import label_rul, unit_lifetime
@@ -149,6 +150,26 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(scaler.transform(lab), f"{run}/table")
 
 
+def sensor_drift_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fleet, remaining-life band and pruned sensor: the mean reading, to compare degradation signatures.
+
+    Means skip missing and NaN readings (``n`` counts the readings used); a
+    sensor a fleet never reports has a null mean. Bands are 25 cycles of
+    remaining life wide; the last holds every reading with 200 or more left.
+    One grouped aggregate with partial aggregation, then one row per sensor.
+    """
+    lab = labelled(spark, folder).withColumn("band_start", band_start(F.col("rul")))
+    aggs = []
+    for s in PRUNED_SENSORS:
+        v = F.when(~F.isnan(F.col(s)), F.col(s))
+        aggs += [F.count(v).alias(f"n_{s}"), F.avg(v).alias(f"mean_{s}")]
+    per_band = lab.groupBy("fleet", "band_start").agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"n_{s}").alias("n"), F.col(f"mean_{s}").alias("mean"))
+                        for s in PRUNED_SENSORS])
+    return per_band.select("fleet", "band_start", band_end(F.col("band_start")).alias("band_end"),
+                           F.inline(entries))
+
+
 # -- reference SQL -----------------------------------------------------------
 # Plain SQL statements of what the jobs above return, over the landed tables
 # registered as views under their own names. Tests run them in DuckDB and
@@ -312,3 +333,10 @@ rows AS (SELECT l.unit, l.cycle, s.split, l.rul FROM labelled l JOIN sides s USI
 stats AS (SELECT avg(rul::DOUBLE) AS m, stddev_pop(rul::DOUBLE) AS s FROM rows WHERE split = 'train')
 SELECT unit, cycle, split, rul, (rul - m) / CASE WHEN coalesce(s, 0) = 0 THEN 1.0 ELSE s END AS rul_scaled
 FROM rows, stats"""
+
+SENSOR_DRIFT_BY_FLEET_SQL = f"""WITH {LABELLED_CTE},
+longs AS ({" UNION ALL ".join(
+    f"SELECT fleet, {band_start_sql('rul')} AS band_start, '{s}' AS sensor, "
+    f"CASE WHEN NOT isnan({s}) THEN {s} END AS v FROM labelled" for s in PRUNED_SENSORS)})
+SELECT fleet, band_start, {band_end_sql("band_start")} AS band_end, sensor, count(v) AS n, avg(v) AS mean
+FROM longs GROUP BY fleet, band_start, sensor"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewise.functions.bands import band_end, band_end_sql, band_start, band_start_sql
 from cyclewise.operators import diagnostics as D
 from cyclewise.session import new_run_dir
 from cyclewise.sources.tables import read_table, write_table
@@ -90,6 +91,23 @@ def model_report(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(board, new_run_dir(spark, "model_report"))
 
 
+def rul_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored model, split and true-remaining-life band: how far predictions sit above or below the truth.
+
+    ``mean_error`` is the mean of ``prediction - label`` (positive: the model
+    predicts more life than is left), ``over_share`` the share of predictions
+    above the label. Rows with a null prediction are not evaluated. Bands are
+    25 cycles wide; the last holds every label of 200 cycles or more.
+    """
+    rows = D.evaluated(scored(spark, folder)).withColumn("band_start", band_start(F.col("label")))
+    err = F.col("prediction") - F.col("label")
+    return (rows.groupBy("model", "split", "band_start")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(err).alias("mean_error"), F.avg(F.abs(err)).alias("mean_abs_error"),
+                 F.avg((F.col("prediction") > F.col("label")).cast("double")).alias("over_share"))
+            .select("model", "split", "band_start", band_end(F.col("band_start")).alias("band_end"), "n",
+                    "mean_error", "mean_abs_error", "over_share"))
+
+
 # -- reference SQL -----------------------------------------------------------
 # What the jobs above return, as SQL over the landed ``model_scores`` table.
 
@@ -223,3 +241,12 @@ ranked AS (
   FROM metrics m LEFT JOIN worst w USING (model) WHERE m.split = 'test'
 )
 SELECT model, rank, rank = 1 AS is_best, n, rmse, mae, r2, max_abs_error FROM ranked"""
+
+
+RUL_CALIBRATION_SQL = f"""WITH {SCORED_CTE},
+banded AS (SELECT model, split, label, prediction, {band_start_sql("label")} AS band_start FROM scored
+           WHERE prediction IS NOT NULL)
+SELECT model, split, band_start, {band_end_sql("band_start")} AS band_end,
+       count(*) AS n, avg(prediction - label) AS mean_error, avg(abs(prediction - label)) AS mean_abs_error,
+       avg(CASE WHEN prediction > label THEN 1.0 ELSE 0.0 END) AS over_share
+FROM banded GROUP BY model, split, band_start"""

@@ -76,3 +76,8 @@ def test_weights_round_trip_through_composite_layers():
     b.set_weights(a.weights())
     x = np.random.default_rng(0).normal(size=(3, 6, 1))
     assert np.allclose(a.forward(x), b.forward(x))
+
+
+def test_gru_with_batch_normalisation():
+    x, y = _data(6, 5, 1)
+    _check([nn.GRU(4, True), nn.BatchNorm(), nn.GRU(3), nn.BatchNorm(), nn.Dense(2, relu=True), nn.Dense(1)], x, y)
