@@ -111,12 +111,72 @@ def solve_ridge(m: Moments, alpha: float) -> tuple[float, np.ndarray]:
     return float(my - mx @ w), w
 
 
-def solve_lasso(m: Moments, alpha: float, max_sweeps: int = 200000, tol: float = 1e-13) -> tuple[float, np.ndarray]:
-    """Coordinate descent on ``0.5 w'Cxx w - w'Cxy + alpha |w|_1`` (the lasso objective up to a constant).
+def _lasso_active_set(r: np.ndarray, c: np.ndarray, pen: np.ndarray, max_steps: int = 10000) -> np.ndarray:
+    """Minimiser of ``0.5 v'Rv - c'v + sum(pen * |v|)`` by feature-sign search (an exact active-set method).
+
+    A coefficient that breaks its optimality condition joins the active set
+    with the sign of its gradient; the active coefficients then move to the
+    minimiser for their signs, stopping at the best point where a coefficient
+    crosses zero (it leaves). Every step lowers the objective, so the search
+    ends at the exact optimum; on strongly correlated sensors this takes a
+    few dozen small solves where coordinate descent needs millions of sweeps.
+    """
+    f = len(c)
+    v = np.zeros(f)
+    sign = np.zeros(f)
+    tol = 1e-11 * max(1.0, float(np.max(np.abs(c))) if f else 1.0)
+
+    def objective(x):
+        return 0.5 * x @ r @ x - c @ x + pen @ np.abs(x)
+
+    for _ in range(max_steps):
+        grad = c - r @ v
+        active = v != 0
+        violation = np.where(active, -np.inf, np.abs(grad) - pen)
+        j = int(np.argmax(violation)) if f else 0
+        active_ok = np.all(np.abs(grad[active] - pen[active] * sign[active]) <= tol)
+        if active_ok and (f == 0 or violation[j] <= tol):
+            break
+        if not active_ok or violation[j] <= tol:
+            j = -1
+        else:
+            sign[j] = np.sign(grad[j])
+        idx = np.flatnonzero(active | (np.arange(f) == j))
+        ra = r[np.ix_(idx, idx)]
+        rhs = c[idx] - pen[idx] * sign[idx]
+        try:
+            target = np.linalg.solve(ra, rhs)
+        except np.linalg.LinAlgError:
+            target = np.linalg.lstsq(ra, rhs, rcond=None)[0]
+        start = v[idx]
+        points = [target]
+        for k in range(len(idx)):
+            if start[k] != 0 and np.sign(target[k]) != np.sign(start[k]):
+                step = start[k] / (start[k] - target[k])
+                p = start + step * (target - start)
+                p[k] = 0.0
+                points.append(p)
+        best_obj, best = np.inf, None
+        for p in points:
+            x = v.copy()
+            x[idx] = p
+            o = objective(x)
+            if o < best_obj:
+                best_obj, best = o, x
+        if objective(v) - best_obj <= 1e-15 * max(1.0, abs(best_obj)):
+            break
+        v = best
+        sign = np.sign(v)
+    return v
+
+
+def solve_lasso(m: Moments, alpha: float, max_steps: int = 10000) -> tuple[float, np.ndarray]:
+    """Minimise ``0.5 w'Cxx w - w'Cxy + alpha |w|_1`` (the lasso objective up to a constant) exactly.
 
     Features are rescaled to unit variance inside the solver (with the
-    penalty rescaled to match), which leaves the optimum unchanged and makes
-    the descent converge quickly on unscaled sensors.
+    penalty rescaled to match), which leaves the optimum unchanged; the
+    active-set search then runs on a well-scaled problem of at most
+    ``max_steps`` steps.
     """
     cxx, cxy, mx, my = _split(m)
     f = len(mx)
@@ -128,16 +188,7 @@ def solve_lasso(m: Moments, alpha: float, max_sweeps: int = 200000, tol: float =
         r = cxx[np.ix_(live, live)] / np.outer(s, s)
         c = cxy[live] / s
         lam = alpha / s
-        vl = np.zeros(live.sum())
-        for _ in range(max_sweeps):
-            biggest = 0.0
-            for j in range(len(vl)):
-                rho = c[j] - r[j] @ vl + r[j, j] * vl[j]
-                new = np.sign(rho) * max(abs(rho) - lam[j], 0.0) / r[j, j]
-                biggest = max(biggest, abs(new - vl[j]))
-                vl[j] = new
-            if biggest < tol:
-                break
+        vl = _lasso_active_set(r, c, lam, max_steps)
         v[live] = vl / s
     return float(my - mx @ v), v
 

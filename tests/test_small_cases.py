@@ -131,6 +131,25 @@ def test_lasso_meets_optimality_conditions(spark):
             assert abs(grad[j]) <= 0.5 + 1e-6
 
 
+def test_lasso_is_exact_on_nearly_collinear_features(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(300, 1))
+    x = np.hstack([base + 1e-4 * rng.normal(size=(300, 1)) for _ in range(3)] + [rng.normal(size=(300, 1))])
+    x = x * [100.0, 1.0, 0.01, 3.0]
+    y = 2.0 * base[:, 0] - x[:, 3] + 0.1 * rng.normal(size=300)
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)],
+                               "a double, b double, c double, d double, y double")
+    m = linear.fit(df, ["a", "b", "c", "d"], "y", "lasso", 0.05)
+    w = np.array(m.coefficients)
+    resid = y - m.intercept - x @ w
+    grad = x.T @ resid / len(y)
+    for j in range(4):
+        if w[j] != 0:
+            assert grad[j] == pytest.approx(0.05 * math.copysign(1, w[j]), abs=1e-6)
+        else:
+            assert abs(grad[j]) <= 0.05 + 1e-6
+
+
 def _history(spark, losses):
     rows = [(7, "m", e + 1, "validation", "loss", float(v), e) for e, v in enumerate(losses)]
     return spark.createDataFrame(rows, "run_id long, model string, epoch int, split string, metric string, "
