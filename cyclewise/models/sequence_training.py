@@ -9,10 +9,11 @@ fixed number of partitions and checkpointed. Each epoch is one Spark job
 * runs mini-batch updates over its own training windows, Arrow batch by
   Arrow batch, from the incoming weights and optimiser state,
 
-and returns its row counts, error sums and updated weights. The driver
-averages weights and optimiser state weighted by training rows (local SGD
-with model averaging), so what reaches the driver per epoch is one copy of
-the weights per partition, never windows. Early stopping keeps the weights
+and returns its row counts, error sums and updated weights multiplied by
+its training rows. Groups of partitions add these up on executors, and the
+driver divides the total by the training rows (local SGD with model
+averaging), so what reaches the driver per epoch is one copy of the weights
+per group of partitions, never windows. Early stopping keeps the weights
 of the best validation epoch; a plateau rule halves the learning rate.
 """
 
@@ -178,7 +179,9 @@ def _epoch_task(blob: bytes, preset_name: str, steps: int, feats: int, epoch: in
                 learner.backward(2.0 * (p - yb) / p.size)
                 step += 1
                 nn.optimiser_step(preset.optimiser, w, learner.grads(), st, lr, step)
-        payload = _dumps((learner.weights(), st)) if tot["n_train"] else b""
+        n = tot["n_train"]
+        payload = _dumps(({k: n * v for k, v in learner.weights().items()},
+                          {k: n * v for k, v in st.items()})) if n else b""
         yield pd.DataFrame([{"part": part, **tot, "steps": step, "payload": payload}])
 
     return run
@@ -220,6 +223,41 @@ def _encode_task(blob: bytes, preset_name: str, steps: int, feats: int, keys: li
     return run
 
 
+def _add_payloads(payloads) -> bytes:
+    """Sum weighted weight and optimiser-state dicts (empty payloads hold no training rows)."""
+    total_w, total_s = {}, {}
+    for blob in payloads:
+        if not blob:
+            continue
+        w, st = pickle.loads(blob)
+        for k, v in w.items():
+            total_w[k] = total_w[k] + v if k in total_w else v
+        for k, v in st.items():
+            total_s[k] = total_s[k] + v if k in total_s else v
+    return _dumps((total_w, total_s)) if total_w else b""
+
+
+def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One epoch row for a group of partitions: counts and error sums added, weighted weights summed."""
+    pdf = pdf.sort_values("part")
+    sums = {c: pdf[c].sum() for c in ("n_train", "train_sse", "train_sae", "n_valid", "valid_sse", "valid_sae")}
+    return pd.DataFrame([{"part": int(pdf["part"].min()), **sums, "steps": int(pdf["steps"].max()),
+                          "payload": _add_payloads(list(pdf["payload"]))}])
+
+
+def _epoch_rows(epoch_out: DataFrame, partitions: int, fan_in: int) -> list:
+    """The epoch's per-partition rows, merged on executors in groups of ``fan_in`` partitions first.
+
+    The driver then receives about ``partitions / fan_in`` copies of the
+    weights instead of one per partition. Groups sum their partitions in
+    partition order, so a run is repeatable.
+    """
+    if partitions > fan_in:
+        epoch_out = (epoch_out.withColumn("_group", (F.col("part") / F.lit(fan_in)).cast("int"))
+                     .groupBy("_group").applyInPandas(_merge_group, EPOCH_SCHEMA))
+    return sorted(epoch_out.collect(), key=lambda r: r["part"])
+
+
 def _ship():
     ship_with_tasks(nn)
     ship_with_tasks(sys.modules[__name__])
@@ -240,7 +278,7 @@ def prepare(windows: DataFrame, x: str, y: str, split: str, partitions: int) ->
 
 def fit(windows: DataFrame, preset_name: str, steps: int, feats: int, x: str = "x", y: str = "y",
         split: str = "split", partitions: int | None = None, seed: int = 42, epochs: int | None = None,
-        initial: dict | None = None) -> Fitted:
+        initial: dict | None = None, fan_in: int = 32) -> Fitted:
     """Train ``preset_name`` on rows with ``split`` 'train', validating on 'validation' rows each epoch.
 
     Rows with ``split`` 'all' are both fitted and validated on. ``initial``
@@ -276,7 +314,8 @@ def fit(windows: DataFrame, preset_name: str, steps: int, feats: int, x: str = "
     pending_train = None
     for epoch in range(1, limit + 2):
         blob = _dumps((weights, state, lr, step))
-        rows = data.mapInPandas(_epoch_task(blob, preset_name, steps, feats, epoch, seed), EPOCH_SCHEMA).collect()
+        rows = _epoch_rows(data.mapInPandas(_epoch_task(blob, preset_name, steps, feats, epoch, seed), EPOCH_SCHEMA),
+                           partitions, fan_in)
         n_valid = sum(r["n_valid"] for r in rows)
         if epoch > 1:
             # Validation of the weights that came out of the previous epoch.
@@ -303,15 +342,12 @@ def fit(windows: DataFrame, preset_name: str, steps: int, feats: int, x: str = "
         n_train = sum(r["n_train"] for r in trained)
         pending_train = (sum(r["train_sse"] for r in trained) / max(n_train, 1),
                          sum(r["train_sae"] for r in trained) / max(n_train, 1))
-        new_w, new_s = {}, {}
-        for r in trained:
-            w_r, s_r = pickle.loads(r["payload"])
-            share = r["n_train"] / n_train
-            for k, v in w_r.items():
-                new_w[k] = new_w.get(k, 0.0) + share * v
-            for k, v in s_r.items():
-                new_s[k] = new_s.get(k, 0.0) + share * v
-        weights, state = new_w or weights, new_s or state
+        summed = _add_payloads([r["payload"] for r in trained])
+        if summed:
+            # Model averaging: the training-row-weighted mean of the partitions' weights and optimiser state.
+            sum_w, sum_s = pickle.loads(summed)
+            weights = {k: v / n_train for k, v in sum_w.items()}
+            state = {k: v / n_train for k, v in sum_s.items()}
         step = max((r["steps"] for r in trained), default=step)
     fitted.weights, fitted.best_epoch = best_w, best_epoch
     return fitted

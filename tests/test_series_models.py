@@ -38,3 +38,22 @@ def test_autoencoder_reconstructs_better_than_the_mean(spark):
     scaled = series.minmax_pooled(spark, folder).select(F.explode("x").alias("v")).toPandas()["v"]
     spread = float(((scaled - scaled.mean()) ** 2).mean())
     assert np.mean([r["reconstruction_mse"] for r in codes]) < spread
+
+
+def test_grouped_weight_merge_matches_merging_every_partition(spark):
+    from cyclewise.models import sequence_training as st
+
+    # Made-up windows: ten steps of a noisy ramp, the target its next value.
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(400):
+        start = float(rng.uniform(0, 1))
+        x = [start + 0.01 * k + 0.001 * float(rng.normal()) for k in range(10)]
+        rows.append((i, x, start + 0.1, "validation" if i % 5 == 0 else "train"))
+    windows = spark.createDataFrame(rows, "id long, x array<double>, y double, split string")
+    direct = st.fit(windows, "transformer", 10, 1, partitions=4, epochs=2, fan_in=32)
+    grouped = st.fit(windows, "transformer", 10, 1, partitions=4, epochs=2, fan_in=2)
+    assert [h[:3] for h in direct.history] == [h[:3] for h in grouped.history]
+    assert np.allclose([h[3] for h in direct.history], [h[3] for h in grouped.history], rtol=1e-9)
+    for k, v in direct.weights.items():
+        assert np.allclose(v, grouped.weights[k], rtol=1e-9, atol=1e-12), k
