@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 import numpy as np
@@ -189,6 +190,9 @@ def tune_lasso(spark: SparkSession, folder: str) -> DataFrame:
     return _penalty_search(spark, folder, "lasso", 1e-4, 1.0)[0]
 
 
+# Independent model fits a search submits to Spark at the same time.
+SEARCH_PARALLELISM = 2
+
 # The forest search grid: trees, depth (None = unlimited), minimum rows to split, minimum rows per leaf.
 FOREST_GRID = {
     "trees": [50, 100, 200],
@@ -208,15 +212,18 @@ def _forest_search(spark, folder, draws: int = 10, folds: int = 3) -> tuple[Data
     train, test = train_test(spark, folder)
     data = checkpointed(_folded(train, folds))
     cands = forest_candidates(draws)
-    cv = []
-    for c in cands:
-        errs = []
-        for f in range(folds):
-            model = trees.fit_forest(data.filter(F.col("fold") != f), FEATURES, "label", c["trees"], c["max_depth"],
-                                     c["min_leaf"], c["min_split"], SEED)
-            pred = trees.predict(model, data.filter(F.col("fold") == f), FEATURES)
-            errs.append(metrics_of(pred)["mse"])
-        cv.append(float(np.mean(errs)))
+
+    def fold_mse(task):
+        c, f = task
+        model = trees.fit_forest(data.filter(F.col("fold") != f), FEATURES, "label", c["trees"], c["max_depth"],
+                                 c["min_leaf"], c["min_split"], SEED)
+        return metrics_of(trees.predict(model, data.filter(F.col("fold") == f), FEATURES))["mse"]
+
+    # The candidate-fold fits are independent Spark jobs; submitting a few at once keeps the cluster busy
+    # while each forest waits on its per-level passes. Results keep candidate order and seeds.
+    with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
+        errs = list(pool.map(fold_mse, [(c, f) for c in cands for f in range(folds)]))
+    cv = [float(np.mean(errs[i * folds:(i + 1) * folds])) for i in range(len(cands))]
     best = int(np.argmin(cv))
     c = cands[best]
     final = trees.fit_forest(train, FEATURES, "label", c["trees"], c["max_depth"], c["min_leaf"], c["min_split"], SEED)
