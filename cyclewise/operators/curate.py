@@ -44,6 +44,19 @@ def curate_readings(landed: DataFrame) -> DataFrame:
     return curated.select(*CURATED_COLUMNS)
 
 
+def curate_columns(landed: DataFrame, columns: list[str]) -> DataFrame:
+    """``unit, cycle`` and ``columns`` of the current reading of each ``(unit, cycle)``.
+
+    The same winners as :func:`curate_readings`; carrying only the needed
+    columns through the grouping lets the scan read only those.
+    """
+    order = ["ingested_at", "reading_id"]
+    wanted = [c for c in columns if c not in KEYS]
+    prepared = landed.select(*KEYS, *order, *[normalised_fleet().alias("fleet") if c == "fleet" else F.col(c)
+                                             for c in wanted if c not in order])
+    return latest_per_key(prepared, KEYS, order, KEYS + wanted).select(*KEYS, *wanted)
+
+
 def measurement_columns(df: DataFrame) -> list[str]:
     """The settings and sensors present in ``df``, in numeric order."""
     present = set(df.columns)

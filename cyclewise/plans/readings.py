@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cyclewise.columns import MEASUREMENTS, PRUNED_SENSORS
 from cyclewise.functions.bands import band_end, band_end_sql, band_start, band_start_sql
 from cyclewise.operators import profiling, splits
-from cyclewise.operators.curate import curate_readings
+from cyclewise.operators.curate import curate_columns, curate_readings
 from cyclewise.operators.labels import label_rul, unit_lifetime
 from cyclewise.operators.ordering import global_rank, rank_within
 from cyclewise.operators.scaling import fit_minmax, fit_standard
@@ -18,15 +18,16 @@ from cyclewise.sources.tables import read_table, write_table
 TEST_BENCH_UNIT = 6950000017
 
 
-def curated(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated readings: one current row per ``(unit, cycle)``."""
-    return curate_readings(read_table(spark, folder, "engine_cycles"))
+def curated(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Curated readings: one current row per ``(unit, cycle)``, all columns or ``unit, cycle`` and ``columns``."""
+    landed = read_table(spark, folder, "engine_cycles")
+    return curate_readings(landed) if columns is None else curate_columns(landed, columns)
 
 
-def labelled(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated readings with ``rul``, in the labelled-table column order."""
-    cur = curated(spark, folder)
-    return label_rul(cur).select("unit", "cycle", "rul", "fleet", *MEASUREMENTS)
+def labelled(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Curated readings with ``rul``, in the labelled-table column order (or only ``columns`` beside the keys)."""
+    cur = curated(spark, folder, columns)
+    return label_rul(cur).select("unit", "cycle", "rul", *(columns or ["fleet", *MEASUREMENTS]))
 
 
 def engine_sides(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +159,7 @@ def sensor_drift_by_fleet(spark: SparkSession, folder: str) -> DataFrame:
     remaining life wide; the last holds every reading with 200 or more left.
     One grouped aggregate with partial aggregation, then one row per sensor.
     """
-    lab = labelled(spark, folder).withColumn("band_start", band_start(F.col("rul")))
+    lab = labelled(spark, folder, ["fleet", *PRUNED_SENSORS]).withColumn("band_start", band_start(F.col("rul")))
     aggs = []
     for s in PRUNED_SENSORS:
         v = F.when(~F.isnan(F.col(s)), F.col(s))

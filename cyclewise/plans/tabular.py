@@ -33,7 +33,7 @@ SEED = 42
 
 def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     """``unit, cycle, split, label`` and the pruned sensors of every labelled reading (checkpointed)."""
-    lab = labelled(spark, folder)
+    lab = labelled(spark, folder, list(FEATURES))
     rows = splits.with_side(lab, engine_sides(spark, folder), "unit").select(
         "unit", "cycle", "split", F.col("rul").cast("double").alias("label"), *FEATURES)
     return checkpointed(rows)
