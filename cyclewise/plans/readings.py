@@ -63,7 +63,7 @@ def preview_readings(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 
 def unit_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
-    return unit_lifetime(curated(spark, folder)).select("unit", "fleet", "min_cycle", "max_cycle", "n_rows")
+    return unit_lifetime(curated(spark, folder, ["fleet"])).select("unit", "fleet", "min_cycle", "max_cycle", "n_rows")
 
 
 def labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
