@@ -39,7 +39,7 @@ def engine_windows(spark: SparkSession, folder: str, features: list[str], length
     fifth in ``(unit, cycle)`` order (``'tail'``). Windows with a null or NaN
     are left out.
     """
-    lab = labelled(spark, folder)
+    lab = labelled(spark, folder, list(features))
     scaled = scaling.fit_minmax(lab, features).transform(lab, features)
     w = unit_sequences(scaled, features, length)
     w = w.filter(~F.exists(F.flatten("x"), lambda v: v.isNull() | F.isnan(v)))
