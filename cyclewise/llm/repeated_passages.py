@@ -12,7 +12,7 @@ sorted:
 1. Each run of neighbouring strings with one representative gives a row: hash
    of the suffix's leading bytes and hash of the whole stretch of text. Splitters
    sampled from the corpus deal the rows to range partitions, also within one
-   very frequent suffix. Each partition is sorted and neighbours are compared.
+   very frequent stretch. Each partition is sorted and neighbours are compared.
 2. A stretch equal to a neighbour's repeats as a whole. A stretch that only
    shares its suffix may repeat in part. Rows at partition boundaries, whose
    neighbours lie elsewhere, are treated as such.
@@ -97,9 +97,12 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
     return piece[start], start - offsets[piece[start]], end - start, grams[place], stretch
 
 
-def _ordered(grams: np.ndarray, stretches: np.ndarray) -> np.ndarray:
-    """The pair of hashes as one value that sorts by both."""
-    return np.column_stack([grams, stretches]).astype(">u8").view("S16").ravel()
+def _ordered(*columns: np.ndarray) -> np.ndarray:
+    """Suffix hash, stretch hash and row key as one value that sorts by all three.
+
+    The row key lets splitters fall inside a large group of equal stretches.
+    """
+    return np.column_stack([c.view(np.uint64) for c in columns]).astype(">u8").view("S24").ravel()
 
 
 def _suffix_rows(length: int, gram: int, splitters):
@@ -113,7 +116,7 @@ def _suffix_rows(length: int, gram: int, splitters):
                 piece, start, count, grams, stretches = found
                 part = np.zeros(len(piece), np.int32)
                 if cuts is not None:
-                    part = np.searchsorted(cuts, _ordered(grams, stretches)).astype(np.int32)
+                    part = np.searchsorted(cuts, _ordered(grams, stretches, keys[piece])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (grams.view(np.int64), stretches.view(np.int64), keys[piece],
                                            start + base[piece], count.astype(np.int32), part)],
@@ -240,13 +243,13 @@ def _splitters(texts: DataFrame, length: int, gram: int, parts: int) -> np.ndarr
     sample = (
         texts.where(F.pmod(F.col("row"), F.lit(64)) == 0)
         .mapInArrow(_suffix_rows(length, gram, None), _RUNS)
-        .select("gram", "stretch")
+        .select("gram", "stretch", "row")
         .limit(SAMPLED_SUFFIXES)
         .toArrow()
     )
     if not sample.num_rows:
-        return np.zeros(0, "S16")
-    keys = np.sort(_ordered(*(sample.column(c).to_numpy().view(np.uint64) for c in ("gram", "stretch"))))
+        return np.zeros(0, "S24")
+    keys = np.sort(_ordered(*(sample.column(c).to_numpy() for c in sample.column_names)))
     return keys[np.linspace(0, len(keys) - 1, parts + 1).astype(int)[1:-1]]
 
 
