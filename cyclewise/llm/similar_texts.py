@@ -16,6 +16,9 @@ sets then share a shingle among their first few, so only those are shuffled:
    different components is missed, and large groups of near copies never
    expand into all their pairs.
 
+Before any set is moved, a small bitmap of each rules out most candidates: the
+bits in which two bitmaps differ are a lower bound on their sets' difference.
+
 Candidates of one set are compared in the order of a prefix tree: sets with a
 common start share the overlap counted so far, and a branch is left as soon as
 the shingles that remain cannot reach the wanted overlap.
@@ -48,6 +51,36 @@ def _set_key(values: np.ndarray) -> int:
         return int(mixed(np.array([total + np.uint64(len(values))])).view(np.int64)[0])
 
 
+def _parity(values: np.ndarray) -> bytes:
+    """A bitmap with about two bits per shingle, each flipped once by every shingle that falls on it."""
+    bits = max(64, 1 << (2 * len(values) - 1).bit_length()) if len(values) else 64
+    return np.packbits(np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound on how many shingles only one of two sets has: bits in which their bitmaps differ."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def _close_enough(percent: int):
+    """Drop pairs whose bitmaps prove that they differ too much."""
+
+    def rows(batches):
+        for batch in batches:
+            size_a, size_b = (batch.column(c).to_numpy().astype(np.int64) for c in ("size_a", "size_b"))
+            allowed = (size_a + size_b - 2 * _wanted(size_a, size_b, percent)).tolist()
+            parities = zip(batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist())
+            keep = [i for i, (a, b) in enumerate(parities) if allowed[i] >= 0 and _least_difference(a, b) <= allowed[i]]
+            yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
+
+    return rows
+
+
 def _sets(batches, words: int):
     """Yield (row number in slice, set) by slices of bounded size."""
     for batch in batches:
@@ -62,18 +95,20 @@ def _set_keys(words: int):
     def rows(batches):
         counts = np.zeros(CLASSES, np.uint32)
         for part, sets in _sets(batches, words):
-            sizes, keys, held = [], [], []
+            sizes, keys, parities, held = [], [], [], []
             for values in sets:
                 sizes.append(len(values))
                 keys.append(_set_key(values))
+                parities.append(_parity(values))
                 held.append(values)
             np.add(counts, np.bincount((np.concatenate(held) >> _CLASS_SHIFT).astype(np.int64), minlength=CLASSES), out=counts, casting="unsafe")
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sizes), pa.binary())],
-                ["row", "n_shingles", "set_key", "counts"])
+                [part.column("row"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(parities, pa.binary()),
+                 pa.nulls(len(sizes), pa.binary())],
+                ["row", "n_shingles", "set_key", "parity", "counts"])
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([counts.tobytes()], pa.binary())],
-            ["row", "n_shingles", "set_key", "counts"])
+            [pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())],
+            ["row", "n_shingles", "set_key", "parity", "counts"])
 
     return rows
 
@@ -232,16 +267,19 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
     are copies of one text. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.drop(*({"row", "n_shingles", "set_key", "component_id", "counts", "possible"} - {text, key}))
+    docs = docs.drop(*({"row", "n_shingles", "set_key", "component_id", "possible"} - {text, key}))
     keyed = docs.withColumn("row", F.xxhash64(key, text))
     texts = keyed.select("row", F.col(text).alias("text"))
-    first = written(texts.mapInArrow(_set_keys(words), "row long, n_shingles long, set_key long, counts binary"), "shingle-sets")
+    first = written(texts.mapInArrow(_set_keys(words), "row long, n_shingles long, set_key long, parity binary, counts binary"), "shingle-sets")
     sets = first.where("row is not null").select("row", "n_shingles", "set_key").distinct()
     levels = spark.sparkContext.broadcast(_levels(first.where("counts is not null").select("counts")))
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs of set keys, found on the sets of one text each."""
-        pairs = written(pairs, "candidate-pairs")
+        pairs = written(
+            pairs.join(bitmaps.toDF("b", "size_b", "parity_b"), "b").join(bitmaps.toDF("a", "size_a", "parity_a"), "a")
+            .select("a", "b", "size_a", "size_b", "parity_a", "parity_b").mapInArrow(_close_enough(percent), "a long, b long"),
+            "candidate-pairs")
         named = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
         rows = sets.join(named, "set_key").groupBy("set_key").agg(F.min("row").alias("row"))
         ordered = written(
@@ -263,6 +301,9 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
         .where("first.set_key != set_key or next != set_key")
     )
     leading = written(leading.drop("next"), "leading-shingles")
+    bitmaps = written(
+        first.where("parity is not null").join(leading.select("set_key").distinct(), "set_key")
+        .groupBy("set_key").agg(F.first("n_shingles"), F.first("parity")), "set-bitmaps")
     stars = leading.where(f"first.set_key != set_key and 100 * first.size >= {percent} * size")
     links = written(compared(stars.select(F.col("first.set_key").alias("a"), F.col("set_key").alias("b")).distinct()), "similar-pairs")
     roots = connected_components(links)
