@@ -11,10 +11,11 @@ sets then share a shingle among their first few, so only those are shuffled:
    fixed; it tells widespread passages from the rest and so sets the order.
 2. Group the leading shingles. Each set that shares one is compared with the
    smallest set of that group, which links most copies to one text.
-3. Where a group still holds sets that are not connected, all such pairs that
-   the bounds on length and position allow are compared too. So no link between
-   different components is missed, and large groups of near copies never
-   expand into all their pairs.
+3. Where a group still holds sets that are not connected, each is compared with
+   the closest set of another component, and after that with all of them that
+   the bounds on length and position allow. So no link between different
+   components is missed, and large groups of near copies never expand into all
+   their pairs.
 
 Before any set is moved, a small bitmap of each rules out most candidates: the
 bits in which two bitmaps differ are a lower bound on their sets' difference.
@@ -52,8 +53,8 @@ def _set_key(values: np.ndarray) -> int:
 
 
 def _parity(values: np.ndarray) -> bytes:
-    """A bitmap with about two bits per shingle, each flipped once by every shingle that falls on it."""
-    bits = max(64, 1 << (2 * len(values) - 1).bit_length()) if len(values) else 64
+    """A bitmap with one to two bits per shingle, each flipped once by every shingle that falls on it."""
+    bits = max(64, 1 << len(values).bit_length())
     return np.packbits(np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
 
 
@@ -179,36 +180,47 @@ def _wanted(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (n + m) // (100 + percent))
 
 
-def _open_pairs(percent: int):
-    """Pairs within each token's group that are not connected yet and that the bounds allow, each once per task."""
+def _open_pairs(percent: int, first_only: bool):
+    """Pairs within each token's group that are not connected yet and that sizes, places and bitmaps allow.
 
-    def pairs(token: np.ndarray, key: np.ndarray, size: np.ndarray, place: np.ndarray, root: np.ndarray, seen: set):
+    Each pair comes once per task. With ``first_only`` a text gets one partner
+    per group, the one whose bitmap is closest.
+    """
+
+    def pairs(group: dict[str, np.ndarray], parity: list[bytes], seen: set):
+        token, key, size, place, root = (group[c] for c in ("token", "set_key", "size", "place", "root"))
         edges = np.flatnonzero(np.r_[True, token[1:] != token[:-1], True])
         for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
             for i in range(begin, end - 1):  # sizes ascend within a group
-                upto = begin + int(np.searchsorted(size[begin:end], size[i] * 100 // percent, "right"))
-                if upto <= i + 1:
-                    continue
-                other = slice(i + 1, upto)
+                other = slice(i + 1, begin + int(np.searchsorted(size[begin:end], size[i] * 100 // percent, "right")))
                 most = np.minimum(size[i] - place[i], size[other] - place[other])
-                fits = (root[other] != root[i]) & (most >= _wanted(size[i], size[other], percent))
+                wanted = _wanted(size[i], size[other], percent)
+                fits = (root[other] != root[i]) & (most >= wanted)
+                allowed, closest = size[i] + size[other] - 2 * wanted, None
                 for j in np.flatnonzero(fits).tolist():
-                    pair = (int(key[i]), int(key[i + 1 + j]))
-                    pair = pair if pair[0] < pair[1] else pair[::-1]
-                    if pair not in seen:
-                        if len(seen) >= _SEEN_SETS:
-                            seen.clear()
-                        seen.add(pair)
-                        yield pair
+                    partner = i + 1 + j
+                    pair = (min(int(key[i]), int(key[partner])), max(int(key[i]), int(key[partner])))
+                    if pair in seen:
+                        continue
+                    if len(seen) >= _SEEN_SETS:
+                        seen.clear()
+                    seen.add(pair)
+                    difference = _least_difference(parity[i], parity[partner])
+                    if difference <= allowed[j]:
+                        if not first_only:
+                            yield pair
+                        elif closest is None or difference < closest[0]:
+                            closest = (difference, pair)
+                if closest:
+                    yield closest[1]
 
     def rows(batches):
         seen, held = set(), None
-        columns = ["token", "set_key", "size", "place", "root"]
 
         def out(table):
-            found = list(pairs(*(table.column(c).to_numpy().astype(np.int64) for c in columns), seen))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            group = {c: table.column(c).to_numpy().astype(np.int64) for c in ("token", "set_key", "size", "place", "root")}
+            found = list(pairs(group, table.column("parity").to_pylist(), seen))
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -276,10 +288,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Links among candidate pairs of set keys, found on the sets of one text each."""
-        pairs = written(
-            pairs.join(bitmaps.toDF("b", "size_b", "parity_b"), "b").join(bitmaps.toDF("a", "size_a", "parity_a"), "a")
-            .select("a", "b", "size_a", "size_b", "parity_a", "parity_b").mapInArrow(_close_enough(percent), "a long, b long"),
-            "candidate-pairs")
+        pairs = written(pairs, "candidate-pairs")
         named = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
         rows = sets.join(named, "set_key").groupBy("set_key").agg(F.min("row").alias("row"))
         ordered = written(
@@ -305,18 +314,23 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
         first.where("parity is not null").join(leading.select("set_key").distinct(), "set_key")
         .groupBy("set_key").agg(F.first("n_shingles"), F.first("parity")), "set-bitmaps")
     stars = leading.where(f"first.set_key != set_key and 100 * first.size >= {percent} * size")
-    links = written(compared(stars.select(F.col("first.set_key").alias("a"), F.col("set_key").alias("b")).distinct()), "similar-pairs")
-    roots = connected_components(links)
-    rooted = leading.drop("first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-        "root", F.coalesce("root", "set_key"))
-    open_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    pairs = (
-        rooted.join(open_tokens.select("token"), "token").select("token", "set_key", "size", "place", "root")
-        .repartition("token").sortWithinPartitions("token", "size")
-        .mapInArrow(_open_pairs(percent), "a long, b long").distinct()
+    stars = (
+        stars.select(F.col("first.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
+        .join(bitmaps.toDF("b", "size_b", "parity_b"), "b").join(bitmaps.toDF("a", "size_a", "parity_a"), "a")
+        .select("a", "b", "size_a", "size_b", "parity_a", "parity_b").mapInArrow(_close_enough(percent), "a long, b long")
     )
-    links = links.unionByName(compared(pairs)).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    roots = connected_components(links)
+    roots = connected_components(compared(stars))
+    for first_only in (True, False):
+        rooted = leading.drop("first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
+            "root", F.coalesce("root", "set_key"))
+        open_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        pairs = (
+            rooted.join(open_tokens.select("token"), "token").join(bitmaps.toDF("set_key", "_size", "parity"), "set_key")
+            .select("token", "set_key", "size", "place", "root", "parity")
+            .repartition("token").sortWithinPartitions("token", "size")
+            .mapInArrow(_open_pairs(percent, first_only), "a long, b long").distinct()
+        )
+        roots = connected_components(compared(pairs).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     alone = sets.where("n_shingles = 0").select("row", "n_shingles", F.lit(None).cast("long").alias("root"))
     grouped = (
