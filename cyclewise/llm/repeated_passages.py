@@ -217,7 +217,7 @@ def _cut(length: int):
     def rows(batches):
         for batch in batches:
             kept, removed, spans = [], [], []
-            for text, runs in zip(batch.column("text"), batch.column("runs")):
+            for text, runs in zip(batch.column("_text"), batch.column("_runs")):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
                 depth = np.zeros(len(data) + 1, np.int32)
                 if runs.is_valid:
@@ -229,7 +229,7 @@ def _cut(length: int):
                 kept.append(data[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-            out = batch.drop_columns(["text", "runs"])
+            out = batch.drop_columns(["_text", "_runs"])
             for name, values, kind in (("kept", kept, pa.binary()), ("n_removed", removed, pa.int64()),
                                        ("n_spans", spans, pa.int64())):
                 out = out.append_column(name, pa.array(values, kind))
@@ -266,9 +266,9 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     """
     spark = docs.sparkSession
     gram = length // 2 + 4
-    docs = docs.drop(*({"row", "runs", "possible", "kept", "n_removed", "n_spans"} - {text, key}))
-    keyed = docs.withColumn("row", F.xxhash64(key, text))
-    texts = keyed.select("row", F.col(text).alias("text")).where(F.octet_length("text") >= length)
+    docs = docs.drop(*({"kept", "n_removed", "n_spans"} - {text, key}))
+    keyed = docs.withColumn("_row", F.xxhash64(key, text))
+    texts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     splitters = spark.sparkContext.broadcast(_splitters(texts, length, gram, parts))
     runs = written(
@@ -281,7 +281,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     run = F.struct("start", "count")
     compared = runs.where("compare").groupBy("row").agg(F.collect_list(run).alias("runs"))
     strings = (
-        possible_members(texts, runs.where("compare"), "row").where("possible").select("row", "text")
+        possible_members(texts, runs.where("compare"), "row").where("_possible").select("row", "text")
         .join(compared, "row")
         .mapInArrow(_string_rows(length), "string long, row long, start long")
         .repartition(parts, "string")
@@ -293,12 +293,13 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", le
         .groupBy("row").agg(F.collect_list(run).alias("runs")),
         "repeated-passages",
     )
-    split = possible_members(keyed.withColumnRenamed(text, "text"), marks, "row")
-    clean = split.where(~F.col("possible")).select(
-        *[c for c in docs.columns if c != text], F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"),
+    marks = marks.toDF("_row", "_runs")
+    split = possible_members(keyed.withColumnRenamed(text, "_text"), marks, "_row")
+    others = [c for c in docs.columns if c != text]
+    clean = split.where(~F.col("_possible")).select(
+        *others, F.coalesce(F.col("_text"), F.lit("")).cast("binary").alias("kept"),
         F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
-    marked = split.where("possible").join(marks, "row", "left").select(
-        *[c for c in docs.columns if c != text], "text", "runs")
+    marked = split.where("_possible").join(marks, "_row", "left").select(*others, "_text", "_runs")
     return clean.unionByName(marked.mapInArrow(_cut(length), clean.schema))
 
 

@@ -279,9 +279,9 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
     are copies of one text. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    docs = docs.drop(*({"row", "n_shingles", "set_key", "component_id", "possible"} - {text, key}))
-    keyed = docs.withColumn("row", F.xxhash64(key, text))
-    texts = keyed.select("row", F.col(text).alias("text"))
+    docs = docs.drop(*({"n_shingles", "component_id"} - {text, key}))
+    keyed = docs.withColumn("_row", F.xxhash64(key, text))
+    texts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text"))
     first = written(texts.mapInArrow(_set_keys(words), "row long, n_shingles long, set_key long, parity binary, counts binary"), "shingle-sets")
     sets = first.where("row is not null").select("row", "n_shingles", "set_key").distinct()
     levels = spark.sparkContext.broadcast(_levels(first.where("counts is not null").select("counts")))
@@ -292,7 +292,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
         named = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
         rows = sets.join(named, "set_key").groupBy("set_key").agg(F.min("row").alias("row"))
         ordered = written(
-            possible_members(texts, rows, "row").where("possible").join(rows, "row").select("set_key", "text")
+            possible_members(texts, rows, "row").where("_possible").join(rows, "row").select("set_key", "text")
             .mapInArrow(_ordered_sets(words, levels), "set_key long, shingles binary").dropDuplicates(["set_key"]),
             "ordered-sets")
         return (
@@ -337,6 +337,6 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
         sets.where("n_shingles > 0").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
         .select("row", "n_shingles", F.coalesce("root", "set_key").alias("root")).unionByName(alone)
     )
-    named = keyed.drop(text).join(grouped, "row", "left")
-    least = named.where("root is not null").groupBy("root").agg(F.min(key).alias("component_id"))
-    return named.join(least, "root", "left").withColumn("component_id", F.coalesce("component_id", key)).drop("root", "row")
+    named = keyed.drop(text).join(grouped.toDF("_row", "n_shingles", "_root"), "_row", "left")
+    least = named.where("_root is not null").groupBy("_root").agg(F.min(key).alias("component_id"))
+    return named.join(least, "_root", "left").withColumn("component_id", F.coalesce("component_id", key)).drop("_root", "_row")

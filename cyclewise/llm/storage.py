@@ -17,7 +17,7 @@ def written(table: DataFrame, name: str) -> DataFrame:
 
 
 def possible_members(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Add ``possible``: false only if the row's ``column`` is certainly not among ``keys``.
+    """Add ``_possible``: false only if the row's ``column`` is certainly not among ``keys``.
 
     The keys are folded into a bitmap of ``64 * FILTER_WORDS`` bits. That is
     all that is broadcast, however many keys there are. More keys only let
@@ -33,6 +33,6 @@ def possible_members(table: DataFrame, keys: DataFrame, column: str) -> DataFram
         table.withColumn("_bit", bit)
         .withColumn("_word", (F.col("_bit") / 64).cast("int"))
         .join(F.broadcast(bitmap), "_word", "left")
-        .withColumn("possible", F.expr("coalesce(_bits & shiftleft(1L, _bit % 64), 0L) != 0"))
+        .withColumn("_possible", F.expr("coalesce(_bits & shiftleft(1L, _bit % 64), 0L) != 0"))
         .drop("_bit", "_word", "_bits")
     )
