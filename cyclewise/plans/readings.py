@@ -66,6 +66,16 @@ def unit_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     return unit_lifetime(curated(spark, folder, ["fleet"])).select("unit", "fleet", "min_cycle", "max_cycle", "n_rows")
 
 
+def fleet_life_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetimes of failed engines by fleet: count, mean, spread and quartiles. An engine counts in its last reading's fleet."""
+    last = curated(spark, folder, ["fleet"]).where(F.col("unit") != TEST_BENCH_UNIT).groupBy("unit").agg(
+        F.max(F.struct("cycle", "fleet")).alias("last"))
+    life = F.col("last.cycle")
+    return last.groupBy(F.col("last.fleet").alias("fleet")).agg(
+        F.count("*").alias("n_failed"), F.avg(life).alias("mean_life"), F.stddev_pop(life).alias("sd_life"),
+        *[F.percentile(life, q / 100).alias(f"p{q}") for q in (25, 50, 75)])
+
+
 def labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the labelled readings table."""
     out = new_run_dir(spark, "labelled_readings")

@@ -24,6 +24,9 @@ from cyclewise.streaming.keyed_store import KeyedStore
 
 KEYS = ["unit", "cycle"]
 ORDER = ["ingested_at", "reading_id"]
+#: Days of landed readings that one job merges and commits.
+DAYS_PER_JOB = 92
+FILES_PER_BATCH = 100
 SCORE_COLUMNS = ["unit", "cycle", "ingested_at", "reading_id", "prediction"]
 
 
@@ -41,40 +44,26 @@ def _day_start(day: int):
     return F.to_timestamp_ntz(F.lit(f"{text} 00:00:00"))
 
 
-def pack_days(days: list[int], sizes: dict[int, int], rows_per_job: int) -> list[list[int]]:
-    """Consecutive runs of ``days`` (ascending) holding about ``rows_per_job`` rows each, at least one day."""
-    jobs, current, rows = [], [], 0
-    for d in days:
-        if current and rows + sizes[d] > rows_per_job:
-            jobs.append(current)
-            current, rows = [], 0
-        current.append(d)
-        rows += sizes[d]
-    if current:
-        jobs.append(current)
-    return jobs
-
-
-def merge_batches(spark: SparkSession, landed: DataFrame, store: KeyedStore,
-                  rows_per_job: int = 50_000_000) -> DataFrame:
-    """Upsert landed readings day by day (by ``ingested_at``), skipping days already committed.
-
-    Days are processed in ascending order and packed into Spark jobs of about
-    ``rows_per_job`` rows; each job reads only its range of ``ingested_at``
-    (pushed down to the scan) and commits each of its days as its own batch,
-    so a restart resumes after the last committed job.
+def merge_batches(spark: SparkSession, landed: DataFrame, store: KeyedStore, days_per_job: int = DAYS_PER_JOB) -> DataFrame:
+    """Upsert landed readings day by day (by ``ingested_at``), skipping days that have not grown since their commit.
+
+    Each job takes ``days_per_job`` days, reads only its range of
+    ``ingested_at`` (pushed down to the scan) and commits each day as its own
+    batch, so a restart resumes after the last committed job. A day that gained
+    rows is merged again, which replays its old rows harmlessly.
     """
     day = F.datediff(F.to_date("ingested_at"), F.lit("1970-01-01")).cast("long")
     sizes = {int(r["batch_day"]): int(r["n"])
              for r in landed.groupBy(day.alias("batch_day")).agg(F.count(F.lit(1)).alias("n")).collect()}
     done = store.done_batches()
-    pending = sorted(d for d in sizes if d not in done)
-    for chunk in pack_days(pending, sizes, rows_per_job):
+    pending = sorted(d for d, n in sizes.items() if done.get(d) != n)
+    for start in range(0, len(pending), days_per_job):
+        chunk = pending[start:start + days_per_job]
         in_range = (F.col("ingested_at") >= _day_start(chunk[0])) & (F.col("ingested_at") < _day_start(chunk[-1] + 1))
         rows = _prepared(landed.filter(in_range)).withColumn("batch_day", day)
         if len(chunk) < chunk[-1] - chunk[0] + 1:
             rows = rows.filter(F.col("batch_day").isin(chunk))
-        store.upsert(rows, batch_col="batch_day", batches=chunk)
+        store.upsert(rows, batch_col="batch_day", batches=chunk, sizes=sizes)
     store.compact()
     return store.table()
 
@@ -85,11 +74,11 @@ def merge_readings_batches(spark: SparkSession, folder: str) -> DataFrame:
     return merge_batches(spark, read_table(spark, folder, "engine_cycles"), store).select(*CURATED_COLUMNS)
 
 
-def landed_stream(spark: SparkSession, folder: str, name: str = "engine_cycles", files_per_trigger: int = 1):
-    """The landed table read as a file stream (new files in ``folder`` named ``name*.parquet`` arrive as batches)."""
+def landed_stream(spark: SparkSession, folder: str, name: str = "engine_cycles", files_per_trigger: int = FILES_PER_BATCH):
+    """The landed table read as a file stream: new files of its folder arrive as batches."""
     schema = read_table(spark, folder, name).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def run_stream(stream: DataFrame, on_batch, checkpoint: str) -> None:

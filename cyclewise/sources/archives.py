@@ -15,6 +15,7 @@ import fnmatch
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 from cyclewise.session import ship_with_tasks
 
 MEMBER_SCHEMA = "path string, member string, text string, unreadable boolean"
+MEMBER_COLUMNS = ["path", "member", "text", "unreadable"]
+#: What opening or testing a cut, damaged, encrypted or null archive can raise.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError, ValueError, KeyError, RuntimeError,
+              NotImplementedError, TypeError)
 
 # File names inside an archive that hold sensor logs.
 MEMBER_PATTERN = "train_*.txt"
@@ -35,19 +40,21 @@ def _is_sensor_member(name: str) -> bool:
 
 
 def _open_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Yield one member at a time. An archive is tested as a whole first, so a damaged one gives no rows."""
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir() or not _is_sensor_member(info.filename):
-                            continue
-                        text = zf.read(info).decode("utf-8", errors="replace")
-                        out.append((path, info.filename, text, False))
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, KeyError):
-                out.append((path, None, None, True))
-        yield pd.DataFrame(out, columns=["path", "member", "text", "unreadable"])
+                archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
+                damaged = archive.testzip() is not None
+            except UNREADABLE:
+                damaged = True
+            if damaged:
+                yield pd.DataFrame([(path, None, None, True)], columns=MEMBER_COLUMNS)
+                continue
+            for info in archive.infolist():
+                if not info.is_dir() and _is_sensor_member(info.filename):
+                    text = archive.read(info).decode("utf-8", errors="replace")
+                    yield pd.DataFrame([(path, info.filename, text, False)], columns=MEMBER_COLUMNS)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ commutative and idempotent, and the store is written merge-on-read:
 * ``commits/``: one row per committed attempt (batch id, attempt path,
   commit time). An attempt counts only once its commit row exists, so a job
   stopped mid-batch leaves an uncommitted attempt that readers ignore;
-* ``bases/<uuid>/``: compactions, the merged table up to a recorded batch.
+* ``bases/<uuid>/``: compactions. Each records which attempts it covers, so
+  a batch that is committed later is read whatever its number.
 
 Re-running a batch adds a second committed attempt with the same rows, which
 changes nothing; a restart asks :meth:`KeyedStore.done_batches` and skips
@@ -22,12 +23,13 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.operators.curate import latest_per_key
 
-COMMIT_SCHEMA = "batch long, kind string, path string, upto long, committed_ms long"
+COMMIT_SCHEMA = "batch long, kind string, path string, base string, n_rows long, committed_ms long"
 
 
 class KeyedStore:
@@ -41,33 +43,37 @@ class KeyedStore:
     # -- commit log ----------------------------------------------------------
 
     def _commits(self) -> DataFrame | None:
-        path = f"{self.root}/commits"
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
-        except Exception:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _commit(self, rows: list[tuple]) -> None:
         now = int(time.time() * 1000)
-        data = [(b, kind, path, upto, now) for (b, kind, path, upto) in rows]
+        data = [(*row, now) for row in rows]
         self.spark.createDataFrame(data, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/commits")
 
-    def done_batches(self) -> set[int]:
+    def done_batches(self) -> dict[int, int | None]:
+        """Committed batches with the most landed rows that a commit of each recorded (null if none did)."""
         commits = self._commits()
         if commits is None:
-            return set()
-        return {r["batch"] for r in commits.filter(F.col("kind") == "delta").select("batch").distinct().collect()}
+            return {}
+        rows = commits.filter(F.col("kind") == "delta").groupBy("batch").agg(F.max("n_rows").alias("n_rows"))
+        return {r["batch"]: r["n_rows"] for r in rows.collect()}
 
     # -- writes ----------------------------------------------------------------
 
     def upsert(self, rows: DataFrame, batch_col: str | None = None, batch_id: int | None = None,
-               batches: list[int] | None = None) -> None:
+               batches: list[int] | None = None, sizes: dict[int, int] | None = None) -> None:
         """Merge rows into the store as one or more batches.
 
         With ``batch_col``, every distinct value is its own batch (written in
         one job, committed together; ``batches`` lists them when the caller
-        knows them); otherwise all rows form ``batch_id``.
+        knows them); otherwise all rows form ``batch_id``. ``sizes`` are the
+        batches' landed rows, recorded so that a later run can see growth.
         """
         attempt = uuid.uuid4().hex[:12]
         path = f"{self.root}/deltas/attempt={attempt}"
@@ -88,44 +94,38 @@ class KeyedStore:
             batches = [int(batch_id)]
         elif batches is None:
             batches = [r["batch"] for r in self.spark.read.parquet(path).select("batch").distinct().collect()]
-        self._commit([(int(b), "delta", f"{path}/batch={b}", None) for b in sorted(batches)])
+        sizes = sizes or {}
+        self._commit([(int(b), "delta", f"{path}/batch={b}", None, sizes.get(b)) for b in sorted(batches)])
 
     def compact(self) -> None:
-        """Write the merged table as a new base covering every committed batch."""
+        """Write the merged table as a new base and record the attempts it covers."""
         commits = self._commits()
         if commits is None:
             return
-        upto = commits.filter(F.col("kind") == "delta").agg(F.max("batch")).collect()[0][0]
+        log = commits.collect()
         path = f"{self.root}/bases/{uuid.uuid4().hex[:12]}"
-        self.table().write.mode("errorifexists").parquet(path)
-        self._commit([(-1, "base", path, int(upto))])
+        self._merged(log).write.mode("errorifexists").parquet(path)
+        covered = {(r["batch"], r["path"]) for r in log if r["kind"] == "delta"}
+        self._commit([(-1, "base", path, path, None)] + [(b, "covered", p, path, None) for b, p in sorted(covered)])
 
     # -- reads -----------------------------------------------------------------
 
     def table(self) -> DataFrame:
-        """The current table: the latest base merged with every committed delta after it."""
+        """The current table: the latest base merged with every committed attempt that it does not cover."""
         commits = self._commits()
         if commits is None:
             raise RuntimeError(f"no committed batches under {self.root}")
-        c = commits.collect()
-        bases = sorted([r for r in c if r["kind"] == "base"], key=lambda r: r["committed_ms"])
-        parts = []
-        upto = None
-        if bases:
-            base = bases[-1]
-            upto = base["upto"]
-            parts.append(self.spark.read.parquet(base["path"]).select(*self.columns))
-        # Committed batches per attempt folder: each attempt is read once, pruned to its committed batches.
-        by_attempt: dict[str, set[int]] = {}
-        for r in c:
-            if r["kind"] == "delta" and (upto is None or r["batch"] > upto):
-                by_attempt.setdefault(r["path"].rsplit("/batch=", 1)[0], set()).add(int(r["batch"]))
-        for attempt, ids in sorted(by_attempt.items()):
-            parts.append(self.spark.read.parquet(attempt).filter(F.col("batch").isin(sorted(ids)))
-                         .select(*self.columns))
+        return self._merged(commits.collect())
+
+    def _merged(self, log: list) -> DataFrame:
+        bases = sorted((r["committed_ms"], r["path"]) for r in log if r["kind"] == "base")
+        base = bases[-1][1] if bases else None
+        covered = {r["path"] for r in log if r["kind"] == "covered" and r["base"] == base}
+        deltas = sorted({r["path"] for r in log if r["kind"] == "delta"} - covered)
+        parts = [self.spark.read.parquet(base).select(*self.columns)] if base else []
+        if deltas:  # one scan over all attempts, however many there are
+            parts.append(self.spark.read.option("basePath", f"{self.root}/deltas").parquet(*deltas).select(*self.columns))
         if not parts:
             raise RuntimeError(f"no committed batches under {self.root}")
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return latest_per_key(merged, self.keys, self.order, self.columns).select(*self.columns)

@@ -197,7 +197,7 @@ def test_keyed_store_reruns_are_harmless(spark, tmp_path):
     store.upsert(a, batch_id=0)
     store.upsert(b, batch_id=1)
     store.upsert(b, batch_id=1)
-    assert store.done_batches() == {0, 1}
+    assert set(store.done_batches()) == {0, 1}
     got = {r["k"]: r["v"] for r in store.table().collect()}
     assert got == {1: "c", 2: "b"}
     store.compact()
@@ -225,19 +225,50 @@ def test_day_batches_resume_after_a_stop(spark, tmp_path):
               .withColumn("ingested_at", F.to_timestamp_ntz("ingested_at")))
     store = streams.readings_store(spark, str(tmp_path / "merged"))
     # A first run that stops after the first days, then a full run that resumes with one day per job.
-    streams.merge_batches(spark, landed.filter(F.dayofmonth("ingested_at") <= 2), store, rows_per_job=1)
+    streams.merge_batches(spark, landed.filter(F.dayofmonth("ingested_at") <= 2), store, days_per_job=1)
     done_before = store.done_batches()
-    out = streams.merge_batches(spark, landed, store, rows_per_job=1)
-    assert done_before < store.done_batches()
+    out = streams.merge_batches(spark, landed, store, days_per_job=1)
+    assert set(done_before) < set(store.done_batches())
     want = curate_readings(landed).collect()
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want))
     assert {(r["unit"], r["cycle"]): r["sensor2"] for r in out.collect()} == {(7, 1): 11.0, (7, 2): 20.0,
                                                                                (8, 1): 30.0, (7, 3): 40.0}
 
 
-def test_pack_days_keeps_order_and_bounds_rows():
-    from cyclewise.plans.streams import pack_days
+def test_late_batches_survive_a_compaction(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "store"), ["k"], ["t"], ["k", "t"])
+    store.upsert(spark.createDataFrame([(1, 1)], "k long, t long"), batch_id=9)
+    store.compact()
+    store.upsert(spark.createDataFrame([(2, 1)], "k long, t long"), batch_id=3)
+    store.upsert(spark.createDataFrame([(3, 1)], "k long, t long"), batch_id=9)
+    assert sorted(r["k"] for r in store.table().collect()) == [1, 2, 3]
+    store.compact()
+    assert sorted(r["k"] for r in store.table().collect()) == [1, 2, 3]
+
+
+def test_damaged_archives_are_listed_and_give_no_rows(spark):
+    import io
+    import zipfile
+
+    from cyclewise.sources.archives import archive_members
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("a/train_f01.txt", "1 2 3\n" * 500)
+    good = buffer.getvalue()
+    damaged = bytearray(good)  # deliberately corrupted: the packed bytes no longer unpack
+    damaged[50:60] = b"\xff" * 10
+    rows = [("good", good), ("damaged", bytes(damaged)), ("text", b"no archive"), ("none", None)]
+    got = archive_members(spark.createDataFrame(rows, "path string, content binary")).collect()
+    assert {r["path"]: (r["member"], r["unreadable"]) for r in got} == {
+        "good": ("a/train_f01.txt", False), "damaged": (None, True), "text": (None, True), "none": (None, True)}
+
+
+def test_streamed_table_may_be_a_folder_of_part_files(spark, tmp_path):
+    from cyclewise.plans import streams
 
-    sizes = {1: 5, 2: 5, 3: 20, 4: 1, 5: 1}
-    assert pack_days([1, 2, 3, 4, 5], sizes, 10) == [[1, 2], [3], [4, 5]]
-    assert pack_days([], sizes, 10) == []
+    spark.range(40).repartition(5).write.parquet(str(tmp_path / "ticks.parquet"))
+    seen = []
+    stream = streams.landed_stream(spark, str(tmp_path), "ticks", files_per_trigger=2)
+    streams.run_stream(stream, lambda batch, epoch: seen.extend(r["id"] for r in batch.collect()), str(tmp_path / "progress"))
+    assert sorted(seen) == list(range(40))
