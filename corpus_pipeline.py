@@ -32,7 +32,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates. Rows that repeat an id stay or go together."""
     extra = similar_texts(docs.select("doc_id", "text")).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(COLUMNS)
 
@@ -40,9 +40,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that occur more than once. A character broken by a cut goes; documents left empty go too."""
     cut = without_repeats(docs.select(COLUMNS))
-    text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
-        F.replace(F.decode_valid("kept"), F.lit("�"), F.lit("")))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0").select(COLUMNS)
+    return cut.withColumn("text", whole_characters(F.col("kept"))).withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0").select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
