@@ -191,7 +191,7 @@ def tune_lasso(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Independent model fits a search submits to Spark at the same time.
-SEARCH_PARALLELISM = 2
+SEARCH_PARALLELISM = 8
 
 # The forest search grid: trees, depth (None = unlimited), minimum rows to split, minimum rows per leaf.
 FOREST_GRID = {
@@ -219,10 +219,13 @@ def _forest_search(spark, folder, draws: int = 10, folds: int = 3) -> tuple[Data
                                  c["min_leaf"], c["min_split"], SEED)
         return metrics_of(trees.predict(model, data.filter(F.col("fold") == f), FEATURES))["mse"]
 
-    # The candidate-fold fits are independent Spark jobs; submitting a few at once keeps the cluster busy
-    # while each forest waits on its per-level passes. Results keep candidate order and seeds.
+    # The candidate-fold fits are independent Spark jobs. Submitting several at once keeps the cluster busy
+    # while each forest waits on its per-level passes; the largest forests start first, so none is left to run alone.
+    tasks = [(i, f) for i in range(len(cands)) for f in range(folds)]
+    order = sorted(tasks, key=lambda t: -cands[t[0]]["trees"] * (cands[t[0]]["max_depth"] or trees.MLLIB_MAX_DEPTH))
     with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
-        errs = list(pool.map(fold_mse, [(c, f) for c in cands for f in range(folds)]))
+        mse = dict(zip(order, pool.map(lambda t: fold_mse((cands[t[0]], t[1])), order)))
+    errs = [mse[t] for t in tasks]
     cv = [float(np.mean(errs[i * folds:(i + 1) * folds])) for i in range(len(cands))]
     best = int(np.argmin(cv))
     c = cands[best]
