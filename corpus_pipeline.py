@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cyclewise.llm.byte_bpe import encode_texts
 from cyclewise.llm.jobs import MIX_LEVELS, MIX_WEIGHTS, with_domain
 from cyclewise.llm.quality import score_quality
-from cyclewise.llm.repeated_passages import whole_characters, without_repeats
+from cyclewise.llm.repeated_passages import without_repeats
 from cyclewise.llm.similar_texts import similar_texts
 from cyclewise.llm.source_mixing import mix_sources
 from cyclewise.llm.storage import written
@@ -39,8 +39,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that occur more than once. A character broken by a cut goes; documents left empty go too."""
-    cut = without_repeats(docs.select(COLUMNS))
-    return cut.withColumn("text", whole_characters(F.col("kept"))).withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0").select(COLUMNS)
+    cut = without_repeats(docs.select(COLUMNS), as_text=True)
+    return cut.withColumnRenamed("kept", "text").withColumn("n_chars", F.length("text").cast("long")).where("n_chars > 0").select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,11 +28,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cyclewise.llm.rolling import RangeHashes, mixed
 from cyclewise.llm.storage import possible_members, written
@@ -211,7 +209,7 @@ def _repeated_strings(batches):
         yield from kept.append_column("count", pa.array(np.ones(kept.num_rows, np.int32))).to_batches()
 
 
-def _cut(length: int):
+def _cut(length: int, as_text: bool):
     """Cut the marked strings out of each text."""
 
     def rows(batches):
@@ -226,11 +224,12 @@ def _cut(length: int):
                     np.add.at(depth, start, 1)
                     np.add.at(depth, end, -1)
                 gone = np.cumsum(depth[:-1]) > 0
-                kept.append(data[~gone].tobytes())
+                left = data[~gone].tobytes()
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
             out = batch.drop_columns(["_text", "_runs"])
-            for name, values, kind in (("kept", kept, pa.binary()), ("n_removed", removed, pa.int64()),
+            for name, values, kind in (("kept", kept, pa.string() if as_text else pa.binary()), ("n_removed", removed, pa.int64()),
                                        ("n_spans", spans, pa.int64())):
                 out = out.append_column(name, pa.array(values, kind))
             yield out
@@ -253,12 +252,15 @@ def _splitters(texts: DataFrame, length: int, gram: int, parts: int) -> np.ndarr
     return keys[np.linspace(0, len(keys) - 1, parts + 1).astype(int)[1:-1]]
 
 
-def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH,
+                    as_text: bool = False) -> DataFrame:
     """Remove every byte that a repeated string of ``length`` bytes covers.
 
-    Returns the rows of ``docs`` with ``kept`` (the remaining bytes, which may
-    break a character at a cut), ``n_removed`` and ``n_spans`` (maximal removed
-    runs) in place of ``text``. Existing columns with these names are replaced.
+    Returns the rows of ``docs`` with ``kept``, ``n_removed`` and ``n_spans``
+    (maximal removed runs) in place of ``text``. Existing columns with these
+    names are replaced. ``kept`` holds the remaining bytes, which may break a
+    character at a cut, or with ``as_text`` the remaining text without the
+    pieces of such characters.
     Null counts as an empty text. Texts under ``length`` bytes stay whole.
     ``key`` tells copies of a text apart; rows repeated with their key are
     copies of each other like any others, and an empty table gives an empty
@@ -297,17 +299,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", le
     split = possible_members(keyed.withColumnRenamed(text, "_text"), marks, "_row")
     others = [c for c in docs.columns if c != text]
     clean = split.where(~F.col("_possible")).select(
-        *others, F.coalesce(F.col("_text"), F.lit("")).cast("binary").alias("kept"),
+        *others, F.coalesce(F.col("_text"), F.lit("")).cast("string" if as_text else "binary").alias("kept"),
         F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     marked = split.where("_possible").join(marks, "_row", "left").select(*others, "_text", "_runs")
-    return clean.unionByName(marked.mapInArrow(_cut(length), clean.schema))
-
-
-def whole_characters(kept: Column) -> Column:
-    """The remaining bytes as text, without the pieces of characters that a cut went through."""
-
-    @F.pandas_udf(StringType())
-    def text(values: pd.Series) -> pd.Series:
-        return values.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    return text(kept)
+    return clean.unionByName(marked.mapInArrow(_cut(length, as_text), clean.schema))

@@ -61,6 +61,9 @@ def test_repeated_passages_match_brute_force(spark):
     assert sorted(out.columns) == ["doc_id", "kept", "n_removed", "n_spans", "root"]
     got = [(r.doc_id, bytes(r.kept), r.n_removed, r.n_spans) for r in out.collect()]
     assert sorted(got, key=str) == sorted(_cut(rows), key=str)
+    texts = without_repeats(spark.createDataFrame(rows, SCHEMA), as_text=True).collect()
+    assert sorted((r.doc_id, r.kept) for r in texts if r.doc_id is not None) == sorted(
+        (key, kept.decode("utf-8", "ignore")) for key, kept, *_ in _cut(rows) if key is not None)
 
 
 @pytest.mark.parametrize("seed", [2, 3])
