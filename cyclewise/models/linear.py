@@ -55,8 +55,8 @@ def moments(df: DataFrame, features: list[str], label: str, group: str | None =
     """Moments of ``features + [label]`` per value of ``group`` (key ``None`` without a group).
 
     A first aggregation finds the column means; the second sums the products
-    of the mean-shifted values (one exploded entry per product, summed with a
-    partial aggregation), so the covariance is formed without cancellation.
+    of the mean-shifted values, one sum per product, so the covariance is
+    formed without cancellation and each task sends one row per group.
     """
     cols = features + [label]
     d = len(cols)
@@ -66,16 +66,11 @@ def moments(df: DataFrame, features: list[str], label: str, group: str | None =
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     terms = z + [z[i] * z[j] for i, j in pairs]
     keys = [group] if group else []
-    sums = (df.select(*keys, F.posexplode(F.array(*terms)).alias("_k", "_v"))
-            .groupBy(*keys, "_k").agg(F.sum("_v").alias("_sum"), F.count(F.lit(1)).alias("_n")).collect())
-    acc: dict = {}
-    for r in sums:
-        g = r[group] if group else None
-        entry = acc.setdefault(g, [0.0, np.zeros(len(terms))])
-        entry[0] = float(r["_n"])
-        entry[1][r["_k"]] = r["_sum"]
+    sums = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(t).alias(f"_t{k}") for k, t in enumerate(terms)])
     out = {}
-    for g, (n, t) in acc.items():
+    for r in sums.where("_n > 0").collect():
+        g = r[group] if group else None
+        n, t = float(r["_n"]), np.array([r[f"_t{k}"] for k in range(len(terms))], dtype=float)
         first = t[:d] / n
         cov = np.zeros((d, d))
         for k, (i, j) in enumerate(pairs):

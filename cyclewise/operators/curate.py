@@ -16,9 +16,9 @@ from cyclewise.columns import CURATED_COLUMNS, KEYS, MEASUREMENTS
 
 
 def normalised_fleet(col: str | Column = "fleet") -> Column:
-    """Fleet code trimmed of surrounding spaces and upper-cased."""
+    """Fleet code trimmed of surrounding white space and upper-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(F.trim(c, F.lit(" \t\n\r\v\f")))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:

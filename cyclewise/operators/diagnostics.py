@@ -5,7 +5,8 @@ Scored rows count exact repeats once; evaluated rows are scored rows with a
 non-null prediction, with residual ``e = label - prediction``. Every report
 is a grouped aggregation per model (and split or bin); per-model statistics
 needed by a second pass (histogram range, kernel bandwidth, label bins) are a
-small table with one row per model, joined back.
+table with one row per model. It is saved once and, unless there are very many
+models, sent to every task, so residuals are not shuffled by model.
 """
 
 from __future__ import annotations
@@ -17,8 +18,17 @@ from pyspark.sql import functions as F
 
 from cyclewise.functions.hashing import key_uniform
 from cyclewise.functions.metrics import metric_aggs
+from cyclewise.session import checkpointed
 
 SCORE_KEYS = ["model", "unit", "cycle"]
+# Statistics of more models than this are joined by a shuffle instead of a broadcast.
+BROADCAST_MODELS = 100_000
+
+
+def saved_statistics(per_model: DataFrame) -> DataFrame:
+    """Compute a table of one row per model once, and mark it for broadcast if it is small."""
+    saved = checkpointed(per_model)
+    return F.broadcast(saved) if saved.count() <= BROADCAST_MODELS else saved
 
 
 def scored_rows(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -67,8 +77,8 @@ def label_extent(scored: DataFrame) -> DataFrame:
 def residual_histogram(scored: DataFrame, split: str = "test", bins: int = 30) -> DataFrame:
     """Residual counts in ``bins`` equal-width bins per model; the last bin is closed, empty bins count 0."""
     ev = evaluated(scored.filter(F.col("split") == split))
-    rng = ev.groupBy("model").agg(F.min("e").alias("lo"), F.max("e").alias("hi")).withColumn(
-        "w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    rng = saved_statistics(ev.groupBy("model").agg(F.min("e").alias("lo"), F.max("e").alias("hi")).withColumn(
+        "w", (F.col("hi") - F.col("lo")) / F.lit(float(bins))))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("e") - F.col("lo")) / F.col("w")), F.lit(bins - 1))).cast("int")
     counts = ev.join(rng, "model").groupBy("model", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
@@ -83,24 +93,24 @@ def residual_histogram(scored: DataFrame, split: str = "test", bins: int = 30) -
 def residual_density(scored: DataFrame, split: str = "test", points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian kernel density of residuals at ``points`` grid points per model, also scaled to counts.
 
-    Bandwidth is ``stddev_samp(e) * n^(-1/5)``. Each residual contributes one
-    kernel value per grid point; the contributions are summed with a partial
-    aggregation, so only ``points`` partial sums per model and task are
-    shuffled.
+    Bandwidth is ``stddev_samp(e) * n^(-1/5)``. Each residual adds one kernel
+    value to the sum of every grid point. Tasks hold these sums, so only one
+    row per model and task is shuffled.
     """
     ev = evaluated(scored.filter(F.col("split") == split))
-    st = (ev.groupBy("model").agg(F.min("e").alias("lo"), F.max("e").alias("hi"),
-                                  F.count(F.lit(1)).alias("n"), F.stddev_samp("e").alias("sd"))
-          .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-          .filter((F.col("n") >= 2) & (F.col("h") > 0)))
+    st = saved_statistics(
+        ev.groupBy("model").agg(F.min("e").alias("lo"), F.max("e").alias("hi"),
+                                F.count(F.lit(1)).alias("n"), F.stddev_samp("e").alias("sd"))
+        .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+        .filter((F.col("n") >= 2) & (F.col("h") > 0)))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
+
     def kernel_at(k):
-        d = ((F.col("lo") + k * step) - F.col("e")) / F.col("h")
+        d = ((F.col("lo") + F.lit(k) * step) - F.col("e")) / F.col("h")
         return F.exp(F.lit(-0.5) * d * d)
 
-    kernel = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), kernel_at)
-    contrib = ev.join(st, "model").select("model", F.posexplode(kernel).alias("point", "kv"))
-    sums = contrib.groupBy("model", "point").agg(F.sum("kv").alias("ksum"))
+    grid = ev.join(st, "model").groupBy("model").agg(*[F.sum(kernel_at(k)).alias(f"_k{k}") for k in range(points)])
+    sums = grid.select("model", F.posexplode(F.array(*[f"_k{k}" for k in range(points)])).alias("point", "ksum"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))
     density = F.col("ksum") / norm
     return sums.join(st, "model").select(
@@ -121,7 +131,7 @@ def error_by_label_range(scored: DataFrame, split: str = "test", bins: int = 4,
     ext = ev.groupBy("model").agg(F.min("label").alias("lo"), F.max("label").alias("hi"))
     step = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     edges = [F.col("lo") + F.lit(float(k)) * step for k in range(bins)] + [F.col("hi")]
-    ext = ext.select("model", *[e.alias(f"_e{k}") for k, e in enumerate(edges)])
+    ext = saved_statistics(ext.select("model", *[e.alias(f"_e{k}") for k, e in enumerate(edges)]))
     lab = F.col("label")
     which = None
     for k in range(1, bins + 1):

@@ -29,14 +29,16 @@ def unit_lifetime(readings: DataFrame, unit: str = "unit", cycle: str = "cycle",
 
 
 def label_rul(readings: DataFrame, group: list[str] | None = None, cycle: str = "cycle",
-              label: str = "rul") -> DataFrame:
+              label: str = "rul", source: DataFrame | None = None) -> DataFrame:
     """Add ``rul``: cycles left until the group's largest cycle.
 
     ``group`` is the engine key, ``['unit']`` by default; uploads whose unit
-    numbers restart per file use ``['file_path', 'unit']``.
+    numbers restart per file use ``['file_path', 'unit']``. The largest cycles
+    are taken from ``source`` when given: a table with the same groups and
+    cycles that is cheaper to read twice than ``readings``.
     """
     group = group or ["unit"]
-    last = readings.groupBy(*group).agg(F.max(cycle).alias("_last_cycle"))
+    last = (readings if source is None else source).groupBy(*group).agg(F.max(cycle).alias("_last_cycle"))
     return (
         readings.join(last, group)
         .withColumn(label, F.col("_last_cycle") - F.col(cycle))

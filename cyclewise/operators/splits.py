@@ -1,11 +1,12 @@
 """Repeatable train / validation / test splits.
 
-Every split ranks rows by a seeded key hash ``u`` (see
+Every split orders rows by a seeded key hash ``u`` (see
 :mod:`cyclewise.functions.hashing`) and takes exact counts from the bottom of
 that order: ``ceil(fraction * n)`` rows with the smallest ``(u, key)`` are held
-out. Ranking uses :func:`cyclewise.operators.ordering.global_rank`, so the cut
-is exact without a single-partition sort, and the result does not depend on
-row order or partitioning.
+out. The last row held out is found by counting rows per range of hashes, so
+rows are neither sorted nor shuffled. Folds and tails need the place of every row and
+use :func:`cyclewise.operators.ordering.global_rank`. No result depends on row
+order or partitioning.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.functions.hashing import key_hash32, TWO_POW_32
 from cyclewise.operators.ordering import global_rank
+from cyclewise.session import checkpointed
 
 DEFAULT_SEED = 42
 
@@ -29,13 +31,39 @@ def hash_ranked(df: DataFrame, keys: list[str], seed=DEFAULT_SEED) -> tuple[Data
     return ranked.withColumn("u", F.col("_h").cast("double") / F.lit(TWO_POW_32)).drop("_h"), n
 
 
+def within_first(hashed: DataFrame, keys: list[str], count: int) -> Column:
+    """Condition that holds for the first ``count`` rows of ``hashed`` by ``(_h, keys)``; keys are unique.
+
+    Rows are counted by the upper half of the hash, then by the lower half
+    within the range that holds the cut. Only rows that share one hash are sorted.
+    """
+    if count <= 0:
+        return F.lit(False)
+    rows, left = hashed, count
+    for bits in (16, 0):
+        part = F.shiftright("_h", bits)
+        for found, n in sorted(map(tuple, rows.groupBy(part).count().collect())):
+            if left <= n:
+                break
+            left -= n
+        rows = rows.where(part == found)
+    last = rows.orderBy(*keys).limit(left).collect()[-1]
+    key = F.struct(*keys) <= F.struct(*[F.lit(last[k]).cast(hashed.schema[k].dataType).alias(k) for k in keys])
+    return (F.col("_h") < last["_h"]) | ((F.col("_h") == last["_h"]) & key)
+
+
+def _hashed(df: DataFrame, keys: list[str], seed) -> tuple[DataFrame, int]:
+    rows = checkpointed(df.select(*keys).withColumn("_h", key_hash32(seed, *keys)))
+    return rows, rows.count()
+
+
 def holdout_split(df: DataFrame, keys: list[str], fraction: float = 0.2, seed=DEFAULT_SEED,
                   held_out: str = "test", kept: str = "train") -> DataFrame:
     """``keys, u, split``: the ``ceil(fraction * n)`` lowest-ranked rows are held out."""
-    ranked, n = hash_ranked(df, keys, seed)
-    cut = math.ceil(Fraction(str(fraction)) * n)
-    split = F.when(F.col("_rank") <= F.lit(cut), F.lit(held_out)).otherwise(F.lit(kept))
-    return ranked.select(*keys, "u", split.alias("split"))
+    rows, n = _hashed(df, keys, seed)
+    cut = within_first(rows, keys, math.ceil(Fraction(str(fraction)) * n))
+    return rows.select(*keys, (F.col("_h") / F.lit(TWO_POW_32)).alias("u"),
+                       F.when(cut, held_out).otherwise(kept).alias("split"))
 
 
 def group_split(readings: DataFrame, group: str = "unit", fraction: float = 0.2, seed=DEFAULT_SEED) -> DataFrame:
@@ -54,13 +82,11 @@ def three_way_split(df: DataFrame, keys: list[str], seed=DEFAULT_SEED, held_frac
     With ``h = ceil(0.4 n)`` held-out rows, ranks up to ``ceil(h / 2)`` are
     test and the other held-out ranks validation.
     """
-    ranked, n = hash_ranked(df, keys, seed)
+    rows, n = _hashed(df, keys, seed)
     h = math.ceil(Fraction(str(held_fraction)) * n)
     t = math.ceil(Fraction(1, 2) * h)
-    split = (F.when(F.col("_rank") <= F.lit(t), F.lit("test"))
-             .when(F.col("_rank") <= F.lit(h), F.lit("validation"))
-             .otherwise(F.lit("train")))
-    return ranked.select(*keys, "u", split.alias("split"))
+    split = F.when(within_first(rows, keys, t), "test").when(within_first(rows, keys, h), "validation").otherwise("train")
+    return rows.select(*keys, (F.col("_h") / F.lit(TWO_POW_32)).alias("u"), split.alias("split"))
 
 
 def kfold_assign(df: DataFrame, keys: list[str], folds: int = 3, seed=DEFAULT_SEED) -> DataFrame:

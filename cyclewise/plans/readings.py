@@ -25,14 +25,17 @@ def curated(spark: SparkSession, folder: str, columns: list[str] | None = None)
 
 
 def labelled(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Curated readings with ``rul``, in the labelled-table column order (or only ``columns`` beside the keys)."""
-    cur = curated(spark, folder, columns)
-    return label_rul(cur).select("unit", "cycle", "rul", *(columns or ["fleet", *MEASUREMENTS]))
+    """Curated readings with ``rul``, in the labelled-table column order (or only ``columns`` beside the keys).
+
+    Curation keeps every cycle of an engine, so last cycles come straight from the landed rows.
+    """
+    labels = label_rul(curated(spark, folder, columns), source=read_table(spark, folder, "engine_cycles"))
+    return labels.select("unit", "cycle", "rul", *(columns or ["fleet", *MEASUREMENTS]))
 
 
 def engine_sides(spark: SparkSession, folder: str) -> DataFrame:
     """``unit, u, split, n_rows``: a fifth of the engines held out as test."""
-    return splits.group_split(curated(spark, folder).select("unit"))
+    return splits.group_split(read_table(spark, folder, "engine_cycles").select("unit", "cycle").distinct())
 
 
 def labelled_with_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +48,7 @@ def labelled_with_split(spark: SparkSession, folder: str) -> DataFrame:
 def curated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the curated readings table keyed by unit and cycle."""
     out = new_run_dir(spark, "curated_readings")
-    cur = curated(spark, folder).repartition("unit").sortWithinPartitions("unit", "cycle")
-    return write_table(cur, out)
+    return write_table(curated(spark, folder).sortWithinPartitions("unit", "cycle"), out)
 
 
 def reading_quality(spark: SparkSession, folder: str) -> DataFrame:

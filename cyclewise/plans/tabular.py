@@ -213,20 +213,32 @@ def _forest_search(spark, folder, draws: int = 10, folds: int = 3) -> tuple[Data
     data = checkpointed(_folded(train, folds))
     cands = forest_candidates(draws)
 
-    def fold_mse(task):
-        c, f = task
-        model = trees.fit_forest(data.filter(F.col("fold") != f), FEATURES, "label", c["trees"], c["max_depth"],
-                                 c["min_leaf"], c["min_split"], SEED)
-        return metrics_of(trees.predict(model, data.filter(F.col("fold") == f), FEATURES))["mse"]
-
-    # The candidate-fold fits are independent Spark jobs. Submitting several at once keeps the cluster busy
-    # while each forest waits on its per-level passes; the largest forests start first, so none is left to run alone.
-    tasks = [(i, f) for i in range(len(cands)) for f in range(folds)]
-    order = sorted(tasks, key=lambda t: -cands[t[0]]["trees"] * (cands[t[0]]["max_depth"] or trees.MLLIB_MAX_DEPTH))
+    # Candidates that differ only in the number of trees share one fit: the first trees of a forest are a smaller one.
+    shapes: dict = {}
+    for i, c in enumerate(cands):
+        depth = min(c["max_depth"] or trees.MLLIB_MAX_DEPTH, trees.MLLIB_MAX_DEPTH)
+        shapes.setdefault((depth, c["min_leaf"]), []).append(i)
+
+    def fold_errors(task):
+        (_, min_leaf), members, f = task
+        largest = max((cands[i] for i in members), key=lambda c: c["trees"])
+        min_split = max(cands[i]["min_split"] for i in members)
+        forest = trees.fit_forest(data.filter(F.col("fold") != f), FEATURES, "label", largest["trees"],
+                                  largest["max_depth"], min_leaf, min_split, SEED)
+        held = data.filter(F.col("fold") == f)
+        mse = {n: metrics_of(trees.predict(trees.first_trees(forest, n), held, FEATURES))["mse"]
+               for n in {cands[i]["trees"] for i in members}}
+        return {(i, f): mse[cands[i]["trees"]] for i in members}
+
+    # The fits are independent Spark jobs. Submitting several at once keeps the cluster busy while each forest
+    # waits on its per-level passes; the largest forests start first, so none is left to run alone.
+    tasks = [(shape, members, f) for shape, members in shapes.items() for f in range(folds)]
+    tasks.sort(key=lambda t: -t[0][0] * max(cands[i]["trees"] for i in t[1]))
+    errs: dict = {}
     with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
-        mse = dict(zip(order, pool.map(lambda t: fold_mse((cands[t[0]], t[1])), order)))
-    errs = [mse[t] for t in tasks]
-    cv = [float(np.mean(errs[i * folds:(i + 1) * folds])) for i in range(len(cands))]
+        for found in pool.map(fold_errors, tasks):
+            errs |= found
+    cv = [float(np.mean([errs[i, f] for f in range(folds)])) for i in range(len(cands))]
     best = int(np.argmin(cv))
     c = cands[best]
     final = trees.fit_forest(train, FEATURES, "label", c["trees"], c["max_depth"], c["min_leaf"], c["min_split"], SEED)

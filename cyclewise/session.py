@@ -55,6 +55,8 @@ def work_root(spark: SparkSession) -> str:
         if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
             spark.sparkContext.setCheckpointDir(ckpt)
         return ckpt.rstrip("/") + "/cyclewise"
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"a cluster needs a shared work folder: set {WORK_DIR_KEY} or spark.checkpoint.dir")
     # Local session with nothing configured: take a fresh private folder.
     root = tempfile.mkdtemp(prefix="cyclewise-")
     spark.conf.set(WORK_DIR_KEY, root)
