@@ -75,10 +75,14 @@ def merge_readings_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str = "engine_cycles", files_per_trigger: int = FILES_PER_BATCH):
-    """The landed table read as a file stream: new files of its folder arrive as batches."""
+    """The landed table read as a file stream: new files of its folder arrive as batches.
+
+    The path is a pattern that only the table matches, as a stream takes a plain path for a folder
+    and the table may be a single file.
+    """
     schema = read_table(spark, folder, name).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+            .parquet(f"{folder.rstrip('/')}/{name}[.]parquet"))
 
 
 def run_stream(stream: DataFrame, on_batch, checkpoint: str) -> None:
