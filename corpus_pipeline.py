@@ -17,7 +17,7 @@ from cyclewise.llm.quality import score_quality
 from cyclewise.llm.repeated_passages import without_repeats
 from cyclewise.llm.similar_texts import similar_texts
 from cyclewise.llm.source_mixing import mix_sources
-from cyclewise.llm.storage import written
+from cyclewise.llm.storage import possible_members, written
 from cyclewise.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -31,10 +31,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.withColumn("row", F.xxhash64("doc_id", "text")).join(rejected, "row", "left_anti").select(COLUMNS)
 
 
+def one_of_each_copy(docs: DataFrame) -> DataFrame:
+    """Reduce rows that share both id and text to one. Only rows that may be repeated are moved."""
+    keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row"))
+    again = keyed.groupBy("row").agg(F.count("*").alias("n")).where("n > 1")
+    split = possible_members(keyed, again, "row")
+    rest = F.max(F.struct("lang", "source", "n_chars")).alias("rest")
+    once = split.where("_possible").groupBy("doc_id", "text").agg(rest).select("doc_id", "text", "rest.*")
+    return split.where("not _possible").select(COLUMNS).unionByName(once)
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Rows that repeat an id stay or go together."""
-    extra = similar_texts(docs.select("doc_id", "text")).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    The next stage cuts what several rows share out of all of them, so a second
+    row left here would cost the text of both.
+    """
+    row = F.xxhash64("doc_id", "text").alias("row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row).alias("order")
+    extra = similar_texts(docs.select("text", order), key="order").where("component_id.row != order.row").select("order.row").distinct()
+    return one_of_each_copy(docs).withColumn("row", row).join(extra, "row", "left_anti").select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
