@@ -15,7 +15,9 @@ sets then share a shingle among their first few, so only those are shuffled:
    the closest set of another component, and after that with all of them that
    the bounds on length and position allow. So no link between different
    components is missed, and large groups of near copies never expand into all
-   their pairs.
+   their pairs. A large group is cut into blocks, and each pair of blocks that may
+   hold a link between components is a group of its own, so no task holds more
+   than two blocks at once.
 
 Before any set is moved, a small bitmap of each rules out most candidates: the
 bits in which two bitmaps differ are a lower bound on their sets' difference.
@@ -27,6 +29,9 @@ the shingles that remain cannot reach the wanted overlap.
 
 from __future__ import annotations
 
+import math
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -43,6 +48,8 @@ _LEVEL_BITS = np.uint64(5)
 _CLASS_SHIFT = np.uint64(44)
 _TEXTS_AT_ONCE = 2000
 _SEEN_SETS = 1_000_000
+_PAIRS_AT_ONCE = 10_000
+BLOCK_ROWS = 4096
 
 
 def _set_key(values: np.ndarray) -> int:
@@ -180,22 +187,51 @@ def _wanted(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (n + m) // (100 + percent))
 
 
+def _in_blocks(rows: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """Deal the rows of large token groups to groups of two blocks of about ``block_rows`` rows at most.
+
+    Blocks hold sets of similar size. A component that fills a block has blocks
+    of its own, so the few sets outside it are compared with it, but it is not
+    compared with itself. Adds ``part``, the group, and ``side``: rows of one
+    side are not compared with each other, except on side -1.
+    """
+    width = math.log(100 / percent) + 0.01  # similar sets lie in the same or neighbouring bands
+    rows = rows.distinct().withColumn("band", F.floor(F.log("size") / F.lit(width)))
+    owners = rows.groupBy("token", "band", "root").agg(F.count("*").alias("n")).where(F.col("n") >= block_rows)
+    rows = rows.join(owners.select("token", "band", "root", F.lit(True).alias("own")), ["token", "band", "root"], "left")
+    rows = rows.withColumn("own", F.coalesce("own", F.lit(False))).withColumn("owner", F.when(F.col("own"), F.col("root")).otherwise(0))
+    section = ["token", "band", "own", "owner"]
+    sections = written(rows.groupBy(section).agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "sections")
+    blocks = sections.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "token", F.struct("band", "own", "owner", "block").alias("at"))
+    pairs = blocks.withColumnRenamed("at", "x").join(blocks.withColumnRenamed("at", "y"), "token").where(
+        "x <= y and y.band <= x.band + 1 and not (x.own and y.own and x.owner = y.owner)")
+    sides = pairs.select("token", F.xxhash64("token", "x", "y").alias("part"), F.explode(F.expr(
+        "if(x = y, array(struct(x as at, -1 as side)), array(struct(x as at, 0 as side), struct(y as at, 1 as side)))")).alias("to"))
+    return (
+        rows.join(sections, section)
+        .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+        .join(sides.select("token", "part", "to.side", "to.at.*"), [*section, "block"])
+        .select("token", "set_key", "size", "place", "root", "part", "side")
+    )
+
+
 def _open_pairs(percent: int, first_only: bool):
-    """Pairs within each token's group that are not connected yet and that sizes, places and bitmaps allow.
+    """Pairs within each group that are not connected yet and that sizes, places and bitmaps allow.
 
     Each pair comes once per task. With ``first_only`` a text gets one partner
     per group, the one whose bitmap is closest.
     """
 
     def pairs(group: dict[str, np.ndarray], parity: list[bytes], seen: set):
-        token, key, size, place, root = (group[c] for c in ("token", "set_key", "size", "place", "root"))
-        edges = np.flatnonzero(np.r_[True, token[1:] != token[:-1], True])
+        token, part, side, key, size, place, root = (group[c] for c in ("token", "part", "side", "set_key", "size", "place", "root"))
+        edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
         for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
             for i in range(begin, end - 1):  # sizes ascend within a group
                 other = slice(i + 1, begin + int(np.searchsorted(size[begin:end], size[i] * 100 // percent, "right")))
                 most = np.minimum(size[i] - place[i], size[other] - place[other])
                 wanted = _wanted(size[i], size[other], percent)
-                fits = (root[other] != root[i]) & (most >= wanted)
+                fits = (root[other] != root[i]) & (most >= wanted) & ((side[other] != side[i]) | (side[i] < 0))
                 allowed, closest = size[i] + size[other] - 2 * wanted, None
                 for j in np.flatnonzero(fits).tolist():
                     partner = i + 1 + j
@@ -207,31 +243,33 @@ def _open_pairs(percent: int, first_only: bool):
                     seen.add(pair)
                     difference = _least_difference(parity[i], parity[partner])
                     if difference <= allowed[j]:
+                        found = (int(token[i]), int(key[i]), difference, *pair)
                         if not first_only:
-                            yield pair
-                        elif closest is None or difference < closest[0]:
-                            closest = (difference, pair)
+                            yield found
+                        elif closest is None or difference < closest[2]:
+                            closest = found
                 if closest:
-                    yield closest[1]
+                    yield closest
 
     def rows(batches):
         seen, held = set(), None
 
         def out(table):
-            group = {c: table.column(c).to_numpy().astype(np.int64) for c in ("token", "set_key", "size", "place", "root")}
-            found = list(pairs(group, table.column("parity").to_pylist(), seen))
-            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            group = {c: table.column(c).to_numpy().astype(np.int64) for c in ("token", "part", "side", "set_key", "size", "place", "root")}
+            found = pairs(group, table.column("parity").to_pylist(), seen)
+            while some := list(islice(found, _PAIRS_AT_ONCE)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some)], ["token", "text", "difference", "a", "b"])
 
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            token = held.column("token").to_numpy()
-            cut = int(np.searchsorted(token, token[-1])) if len(token) else 0
+            part = held.column("part").to_numpy()
+            cut = int(np.searchsorted(part, part[-1])) if len(part) else 0
             if cut:  # the last group may go on in the next batch
-                yield out(held.slice(0, cut))
+                yield from out(held.slice(0, cut))
                 held = held.slice(cut)
         if held is not None and held.num_rows:
-            yield out(held)
+            yield from out(held)
 
     return rows
 
@@ -268,7 +306,7 @@ def _linked(percent: int):
 
 
 def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = PERCENT,
-                  words: int = SHINGLE_WORDS) -> DataFrame:
+                  words: int = SHINGLE_WORDS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Group texts that are connected by links of at least ``percent`` Jaccard similarity.
 
     Returns ``docs`` without ``text`` and with ``n_shingles`` (size of the
@@ -276,7 +314,9 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
     group). Existing columns with these names are replaced. Texts without words
     and null have an empty set and stay alone, also when their key is null. A
     text with fewer words than a shingle counts as one shingle. Repeated rows
-    are copies of one text. An empty table gives an empty result.
+    are copies of one text. An empty table gives an empty result. Sets that share
+    a leading shingle are compared in blocks of about ``block_rows``, which bounds
+    a task's memory and does not change the result.
     """
     spark = docs.sparkSession
     docs = docs.drop(*({"n_shingles", "component_id"} - {text, key}))
@@ -323,13 +363,23 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
     for first_only in (True, False):
         rooted = leading.drop("first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
             "root", F.coalesce("root", "set_key"))
-        open_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        open_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where(
+            "low != high")
+        open_tokens = written(open_tokens.select("token", "n"), "open-tokens")
+        columns = ["token", "set_key", "size", "place", "root"]
+        large = open_tokens.where(F.col("n") > block_rows)
+        grouped = rooted.join(open_tokens.where(F.col("n") <= block_rows), "token").select(
+            *columns, F.col("token").alias("part"), F.lit(-1).alias("side"))
+        if not large.isEmpty():
+            grouped = grouped.unionByName(_in_blocks(written(rooted.join(large, "token").select(columns), "large-groups"), percent, block_rows))
         pairs = (
-            rooted.join(open_tokens.select("token"), "token").join(bitmaps.toDF("set_key", "_size", "parity"), "set_key")
-            .select("token", "set_key", "size", "place", "root", "parity")
-            .repartition("token").sortWithinPartitions("token", "size")
-            .mapInArrow(_open_pairs(percent, first_only), "a long, b long").distinct()
+            grouped.join(bitmaps.toDF("set_key", "_size", "parity"), "set_key").drop("_size")
+            .repartition("part").sortWithinPartitions("part", "size", "set_key")
+            .mapInArrow(_open_pairs(percent, first_only), "token long, text long, difference long, a long, b long")
         )
+        if first_only:  # a text's closest partner over all blocks of a group
+            pairs = pairs.groupBy("token", "text").agg(F.min(F.struct("difference", "a", "b")).alias("pair")).select("pair.*")
+        pairs = pairs.select("a", "b").distinct()
         roots = connected_components(compared(pairs).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     alone = sets.where("n_shingles = 0").select("row", "n_shingles", F.lit(None).cast("long").alias("root"))

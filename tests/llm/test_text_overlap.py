@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from cyclewise.llm.repeated_passages import without_repeats
-from cyclewise.llm.similar_texts import similar_texts
+from cyclewise.llm.similar_texts import _in_blocks, similar_texts
 from cyclewise.llm.spot_signatures import fingerprint, likeness, similar_fingerprints
 
 SCHEMA = "doc_id long, text string, kept string, root int"
@@ -73,6 +73,27 @@ def test_similar_texts_match_brute_force(spark, seed):
     assert sorted(got, key=str) == sorted(_groups(rows), key=str)
 
 
+def test_small_blocks_give_the_same_groups(spark):
+    rows = _texts(2)
+    got = [(r.doc_id, r.n_shingles, r.component_id) for r in similar_texts(spark.createDataFrame(rows, SCHEMA), block_rows=3).collect()]
+    assert sorted(got, key=str) == sorted(_groups(rows), key=str)
+
+
+def test_a_large_group_is_compared_in_bounded_blocks(spark):
+    # Two thirds are one component; the others are alone. All share one shingle.
+    rows = [(7, key, 60 + key % 50, 0, 0 if key % 3 else key) for key in range(1, 1201)]
+    dealt = _in_blocks(spark.createDataFrame(rows, "token long, set_key long, size int, place int, root long"), 75, 50).collect()
+    parts = {}
+    for r in dealt:
+        parts.setdefault(r.part, []).append(r)
+    assert max(map(len, parts.values())) <= 200
+    met = Counter((min(a.set_key, b.set_key), max(a.set_key, b.set_key)) for part in parts.values() for i, a in enumerate(part)
+                  for b in part[:i] if a.root != b.root and (a.side != b.side or a.side < 0))
+    assert set(met.values()) == {1}
+    assert all((a[1], b[1]) in met for i, b in enumerate(rows) for a in rows[:i]
+               if a[4] != b[4] and 100 * min(a[2], b[2]) >= 75 * max(a[2], b[2]))
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeats(empty).count() == 0
