@@ -41,6 +41,7 @@ SAMPLED_SUFFIXES = 50_000
 _BLOCK = 1 << 20
 _PLACE_BITS = np.uint64(22)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
+_SIGN = np.uint64(1 << 63)
 _RUNS = "gram long, stretch long, row long, start long, count int, part int"
 
 
@@ -98,9 +99,10 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
 def _ordered(*columns: np.ndarray) -> np.ndarray:
     """Suffix hash, stretch hash and row key as one value that sorts by all three.
 
-    The row key lets splitters fall inside a large group of equal stretches.
+    The row key lets splitters fall inside a large group of equal stretches. The
+    top bit is flipped, so that values compare as the signed numbers that Spark sorts.
     """
-    return np.column_stack([c.view(np.uint64) for c in columns]).astype(">u8").view("S24").ravel()
+    return np.column_stack([c.view(np.uint64) ^ _SIGN for c in columns]).astype(">u8").view("S24").ravel()
 
 
 def _suffix_rows(length: int, gram: int, splitters):

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from cyclewise.llm.repeated_passages import without_repeats
+from cyclewise.llm.repeated_passages import _ordered, without_repeats
 from cyclewise.llm.similar_texts import _in_blocks, similar_texts
 from cyclewise.llm.spot_signatures import fingerprint, likeness, similar_fingerprints
 
@@ -66,6 +67,12 @@ def test_repeated_passages_match_brute_force(spark):
         (key, kept.decode("utf-8", "ignore")) for key, kept, *_ in _cut(rows) if key is not None)
 
 
+def test_ranges_of_suffixes_follow_the_order_they_are_sorted_in():
+    values = np.array([-(2**63), -5, -1, 0, 1, 2**63 - 1])
+    one, other = (x.ravel() for x in np.meshgrid(values, values, indexing="ij"))
+    assert (np.argsort(_ordered(one, other, other)) == np.arange(len(one))).all()
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_similar_texts_match_brute_force(spark, seed):
     rows = _texts(seed)
