@@ -102,22 +102,30 @@ def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
     return of(one, other)
 
 
+def _leading_spots(distinct: DataFrame, least: float) -> DataFrame:
+    """The rarest spots of each distinct fingerprint: as many as guarantee one in common with every similar one."""
+    size = F.length("fingerprint") / 8
+    spots = distinct.select(
+        F.xxhash64("fingerprint").alias("print"), size.alias("size"),
+        F.floor(F.log(size) / F.log(F.lit(1 / least))).cast("int").alias("band"),
+        F.explode(F.transform(F.sequence(F.lit(0), (size - 1).cast("int")), lambda i: F.substring("fingerprint", i * 8 + 1, F.lit(8)))).alias("spot"),
+    )
+    ranked = spots.join(spots.groupBy("spot").agg(F.count("*").alias("n")), "spot").groupBy("print", "size", "band").agg(
+        F.sort_array(F.collect_list(F.struct("n", "spot"))).alias("spots"))
+    needed = (F.col("size") - F.ceil(F.col("size") * least) + 1).cast("int")
+    return ranked.select("print", "size", "band", F.explode(F.slice("spots.spot", F.lit(1), needed)).alias("spot"))
+
+
 def similar_fingerprints(prints: DataFrame, least: float = SIMILAR) -> DataFrame:
     """Pairs of distinct fingerprints (column ``fingerprint``) with a likeness of at least ``least``.
 
     Fingerprints are partitioned by size into bands so wide that similar ones
     lie in the same or neighbouring bands. Within these, only those that share
-    one of their first spots can be similar; each such pair is compared once.
+    one of their rarest spots can be similar; each such pair is compared once.
     Returns ``a``, ``b`` (``a`` is the smaller string) and ``likeness``.
     """
-    size = F.length("fingerprint") / 8
-    needed = (size - F.ceil(size * least) + 1).cast("int")
     distinct = written(prints.select("fingerprint").where("fingerprint is not null").distinct(), "fingerprints")
-    spots = distinct.select(
-        F.xxhash64("fingerprint").alias("print"), size.alias("size"),
-        F.floor(F.log(size) / F.log(F.lit(1 / least))).cast("int").alias("band"),
-        F.explode(F.transform(F.sequence(F.lit(0), needed - 1), lambda i: F.substring("fingerprint", i * 8 + 1, F.lit(8)))).alias("spot"),
-    )
+    spots = written(_leading_spots(distinct, least), "leading-spots")
     nearby = spots.withColumn("band", F.explode(F.array("band", F.col("band") + 1)))
     pairs = (
         spots.alias("x").join(nearby.alias("y"), ["band", "spot"])

@@ -9,7 +9,7 @@ import pytest
 
 from cyclewise.llm.repeated_passages import _ordered, without_repeats
 from cyclewise.llm.similar_texts import _in_blocks, similar_texts
-from cyclewise.llm.spot_signatures import fingerprint, likeness, similar_fingerprints
+from cyclewise.llm.spot_signatures import _leading_spots, fingerprint, likeness, similar_fingerprints
 
 SCHEMA = "doc_id long, text string, kept string, root int"
 
@@ -120,3 +120,9 @@ def test_fingerprints_follow_the_prose_and_pairs_are_found(spark):
     assert [(p.a, p.b) for p in pairs] == [tuple(sorted((by[0], edited.first().fingerprint)))]
     assert pairs[0].likeness == pytest.approx(len(a & b) / len(a | b))
     assert edited.select(likeness("fingerprint", "fingerprint")).first()[0] == 1.0
+
+
+def test_a_frequent_spot_does_not_lead_fingerprints(spark):
+    rows = [("00000000" + "".join(f"{16 * i + k + 1:08x}" for k in range(3)),) for i in range(20)]
+    leading = _leading_spots(spark.createDataFrame(rows, "fingerprint string"), 0.75).collect()
+    assert len(leading) == 40 and "00000000" not in {r.spot for r in leading}
