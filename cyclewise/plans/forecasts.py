@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.models import trees
 from cyclewise.operators import scaling
+from cyclewise.operators.ordering import global_rank
 from cyclewise.plans import tabular
 from cyclewise.plans.series import enriched_windows, series_dataset
 from cyclewise.session import new_run_dir
@@ -18,6 +19,11 @@ INPUTS = PAST_VALUES + 8
 WORST = 5
 
 
+def ranked_by_error(scored: DataFrame) -> DataFrame:
+    """Number the windows from the largest error down, without bringing them together in one task."""
+    return global_rank(scored, [F.desc("abs_error"), *KEYS], "error_rank")[0]
+
+
 def boosted_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the next value of every test window and rank the windows by error.
 
@@ -37,8 +43,7 @@ def boosted_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
     scored = scored.withColumn("prediction", target.unscaled("label", F.col("prediction"))).withColumn(
         "abs_error", F.abs(F.col("label") - F.col("prediction")))
     past = enriched_windows(spark, folder).select(*KEYS, F.slice("x", 1, PAST_VALUES).alias("inputs"))
-    ranked = scored.join(past, KEYS).withColumn(
-        "error_rank", F.row_number().over(Window.orderBy(F.desc("abs_error"), *KEYS)).cast("long"))
-    out = write_table(ranked.select(*KEYS, "inputs", "label", "prediction", "abs_error", "error_rank"), f"{run}/predictions")
+    ranked = ranked_by_error(scored.join(past, KEYS).select(*KEYS, "inputs", "label", "prediction", "abs_error"))
+    out = write_table(ranked, f"{run}/predictions")
     out.where(F.col("error_rank") <= WORST).coalesce(1).write.parquet(f"{run}/largest_errors")
     return out

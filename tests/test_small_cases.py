@@ -15,6 +15,7 @@ from cyclewise.operators.labels import label_rul
 from cyclewise.operators.ordering import global_rank, rank_within
 from cyclewise.operators.scaling import fit_minmax, fit_standard
 from cyclewise.operators.windows import series_windows, unit_sequences
+from cyclewise.plans.forecasts import ranked_by_error
 from cyclewise.sources.text_logs import parse_lines
 from cyclewise.streaming.keyed_store import KeyedStore
 
@@ -272,3 +273,11 @@ def test_streamed_table_may_be_a_folder_of_part_files(spark, tmp_path):
     stream = streams.landed_stream(spark, str(tmp_path), "ticks", files_per_trigger=2)
     streams.run_stream(stream, lambda batch, epoch: seen.extend(r["id"] for r in batch.collect()), str(tmp_path / "progress"))
     assert sorted(seen) == list(range(40))
+
+
+def test_errors_are_ranked_by_several_tasks(spark):
+    rows = [(k % 7, k, float(k * 37 % 101)) for k in range(400)]
+    ranked = ranked_by_error(spark.createDataFrame(rows, "series_id long, pos long, abs_error double"))
+    got = ranked.withColumn("task", F.spark_partition_id()).orderBy("error_rank").collect()
+    assert [(r.series_id, r.pos, r.abs_error) for r in got] == sorted(rows, key=lambda r: (-r[2], r[0], r[1]))
+    assert [r.error_rank for r in got] == list(range(1, 401)) and len({r.task for r in got}) > 1
