@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.llm.byte_bpe import decode_ids, encode_texts
 from cyclewise.llm.host_reputation import Rule, judge_urls
+from cyclewise.llm.languages import identify_languages
 from cyclewise.llm.neighbours import nearest_neighbours
+from cyclewise.llm.pivot_clusters import cluster_vectors
 from cyclewise.llm.quality import score_quality
 from cyclewise.llm.repeated_passages import without_repeats
 from cyclewise.llm.similar_texts import similar_texts
+from cyclewise.llm.source_divergence import source_divergence
 from cyclewise.llm.source_mixing import mix_sources
 from cyclewise.llm.token_counts import count_tokens
 from cyclewise.sources.tables import read_table
@@ -22,6 +25,11 @@ MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {"crawl": 1.0, "collected": 2.0, "crawl/en": 2.0, "collected/en": 2.0}
 
 
+def held_out(key: str = "doc_id") -> Column:
+    """A fixed fifth of the documents, which teach no model and so can evaluate it."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
 def with_domain(documents: DataFrame) -> DataFrame:
     """Add the top level of the mixing tree: ``crawl`` or ``collected``."""
     return documents.withColumn("domain", F.when(F.col("source") == CRAWL_SOURCE, "crawl").otherwise("collected"))
@@ -57,9 +65,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned without a fifth of the documents, which ``held_out`` marks for evaluation."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    scored = score_quality(documents, read_table(spark, folder, "labels"), held_out)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_quality(documents, read_table(spark, folder, "labels"), held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +81,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = without_repeats(documents)
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each source apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster, distance and inertia of every embedding."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned without a fifth of the documents, which ``held_out`` marks for evaluation."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(documents, held_out())
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")
