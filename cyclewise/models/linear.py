@@ -20,19 +20,21 @@ any number of penalties needs a single pass over the data.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def is_complete(features: list[str]) -> Column:
+    """True for rows whose features are all neither null nor NaN."""
+    return reduce(and_, [F.col(f).isNotNull() & ~F.isnan(F.col(f)) for f in features])
+
+
 def complete_rows(df: DataFrame, features: list[str]) -> DataFrame:
-    """Rows whose features are all neither null nor NaN."""
-    cond = None
-    for f in features:
-        c = F.col(f).isNotNull() & ~F.isnan(F.col(f))
-        cond = c if cond is None else cond & c
-    return df.filter(cond)
+    return df.filter(is_complete(features))
 
 
 @dataclass
@@ -54,18 +56,25 @@ class Moments:
 def moments(df: DataFrame, features: list[str], label: str, group: str | None = None) -> dict:
     """Moments of ``features + [label]`` per value of ``group`` (key ``None`` without a group).
 
-    A first aggregation finds the column means; the second sums the products
+    A first aggregation finds each group's means; the second sums the products
     of the mean-shifted values, one sum per product, so the covariance is
-    formed without cancellation and each task sends one row per group.
+    formed without cancellation and each task sends one row per group. All
+    groups' moments reach the driver, so there should be few. Rows without a group are left out.
     """
     cols = features + [label]
     d = len(cols)
-    shift_row = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)]).collect()[0]
-    shift = np.array([shift_row[f"_s{i}"] or 0.0 for i in range(d)], dtype=float)
-    z = [F.col(c).cast("double") - F.lit(float(shift[i])) for i, c in enumerate(cols)]
+    keys = [group] if group else []
+    means = df.groupBy(*keys).agg(*[F.avg(F.col(c).cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)]).collect()
+    shifts = {r[group] if group else None: np.array([r[f"_s{i}"] or 0.0 for i in range(d)]) for r in means}
+    if group:
+        table = df.sparkSession.createDataFrame([(g, s.tolist()) for g, s in shifts.items()], f"{group} {dict(df.dtypes)[group]}, _s array<double>")
+        df = df.join(F.broadcast(table), group)
+        shift = [F.col("_s")[i] for i in range(d)]
+    else:
+        shift = [F.lit(float(v)) for v in shifts[None]]
+    z = [F.col(c).cast("double") - shift[i] for i, c in enumerate(cols)]
     pairs = [(i, j) for i in range(d) for j in range(i, d)]
     terms = z + [z[i] * z[j] for i, j in pairs]
-    keys = [group] if group else []
     sums = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(t).alias(f"_t{k}") for k, t in enumerate(terms)])
     out = {}
     for r in sums.where("_n > 0").collect():
@@ -75,7 +84,7 @@ def moments(df: DataFrame, features: list[str], label: str, group: str | None =
         cov = np.zeros((d, d))
         for k, (i, j) in enumerate(pairs):
             cov[i, j] = cov[j, i] = t[d + k] / n - first[i] * first[j]
-        out[g] = Moments(n, shift + first, cov)
+        out[g] = Moments(n, shifts[g] + first, cov)
     return out
 
 

@@ -12,7 +12,10 @@ models, sent to every task, so residuals are not shuffled by model.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,12 +93,26 @@ def residual_histogram(scored: DataFrame, split: str = "test", bins: int = 30) -
         F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+def _kernel_sums(points: int):
+    """Sum the kernels of a task's residuals at each grid point, one array per model."""
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict = {}
+        for batch in batches:
+            for (model, lo, hi, h), part in batch.groupby(["model", "lo", "hi", "h"]):
+                x = lo + np.arange(points) * ((hi - lo) / (points - 1))
+                for start in range(0, len(part), 4096):
+                    away = (x - part["e"].to_numpy()[start : start + 4096, None]) / h
+                    totals[model] = totals.get(model, 0.0) + np.exp(-0.5 * away * away).sum(axis=0)
+        yield pd.DataFrame({"model": list(totals), "sums": list(totals.values())})
+
+    return sums
+
+
 def residual_density(scored: DataFrame, split: str = "test", points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian kernel density of residuals at ``points`` grid points per model, also scaled to counts.
 
-    Bandwidth is ``stddev_samp(e) * n^(-1/5)``. Each residual adds one kernel
-    value to the sum of every grid point. Tasks hold these sums, so only one
-    row per model and task is shuffled.
+    Bandwidth is ``stddev_samp(e) * n^(-1/5)``. Each task adds its residuals to
+    one array per model, and only these arrays are shuffled.
     """
     ev = evaluated(scored.filter(F.col("split") == split))
     st = saved_statistics(
@@ -103,14 +120,8 @@ def residual_density(scored: DataFrame, split: str = "test", points: int = 200,
                                 F.count(F.lit(1)).alias("n"), F.stddev_samp("e").alias("sd"))
         .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
         .filter((F.col("n") >= 2) & (F.col("h") > 0)))
-    step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
-
-    def kernel_at(k):
-        d = ((F.col("lo") + F.lit(k) * step) - F.col("e")) / F.col("h")
-        return F.exp(F.lit(-0.5) * d * d)
-
-    grid = ev.join(st, "model").groupBy("model").agg(*[F.sum(kernel_at(k)).alias(f"_k{k}") for k in range(points)])
-    sums = grid.select("model", F.posexplode(F.array(*[f"_k{k}" for k in range(points)])).alias("point", "ksum"))
+    parts = ev.join(st, "model").select("model", "lo", "hi", "h", "e").mapInPandas(_kernel_sums(points), "model string, sums array<double>")
+    sums = parts.select("model", F.posexplode("sums").alias("point", "part")).groupBy("model", "point").agg(F.sum("part").alias("ksum"))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))
     density = F.col("ksum") / norm
     return sums.join(st, "model").select(

@@ -9,7 +9,7 @@ from cyclewise.operators import scaling, splits
 from cyclewise.operators.windows import enriched_windows as build_enriched
 from cyclewise.operators.windows import series_windows as build_windows
 from cyclewise.session import checkpointed, new_run_dir
-from cyclewise.sources.series import clean_series
+from cyclewise.sources.series import clean_series, read_series_text, text_lines
 from cyclewise.sources.tables import read_table, write_table
 
 WINDOW_KEYS = ["series_id", "pos"]
@@ -19,6 +19,13 @@ def clean_life_series(spark: SparkSession, folder: str) -> DataFrame:
     return clean_series(read_table(spark, folder, "life_series"))
 
 
+def ingest_series_text(spark: SparkSession, files: str, names: DataFrame) -> DataFrame:
+    """Read series from text files and write them as a table, with the lines that hold no number in a table beside it."""
+    run = new_run_dir(spark, "series_text")
+    text_lines(spark, files).where("value is null and line != ''").select("file", "line").write.parquet(f"{run}/rejected")
+    return write_table(read_series_text(spark, files, names), f"{run}/series")
+
+
 def series_windows(spark: SparkSession, folder: str, length: int = 10) -> DataFrame:
     return build_windows(clean_life_series(spark, folder), length)
 

@@ -11,17 +11,17 @@ from __future__ import annotations
 import itertools
 import math
 import time
-from concurrent.futures import ThreadPoolExecutor
-from fractions import Fraction
+from collections.abc import Callable
+from dataclasses import asdict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.columns import PRUNED_SENSORS
-from cyclewise.functions.hashing import key_hash32
 from cyclewise.functions.metrics import metric_aggs
 from cyclewise.models import linear, trees
+from cyclewise.models.forest_search import ForestSettings, search_forests
 from cyclewise.operators import splits
 from cyclewise.plans.readings import engine_sides, labelled
 from cyclewise.session import checkpointed, new_run_dir
@@ -54,6 +54,12 @@ def metrics_of(pred: DataFrame) -> dict:
     return {"n": r["n"], "rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"], "mse": r["mse"]}
 
 
+def timed(work: Callable) -> tuple:
+    """What ``work`` returns, and the seconds it took."""
+    start = time.perf_counter()
+    return work(), time.perf_counter() - start
+
+
 # -- linear models -----------------------------------------------------------
 
 def _fit_kind(spark, folder, kind, alpha=1.0) -> linear.LinearModel:
@@ -162,6 +168,7 @@ def _folded(train: DataFrame, folds: int = 3) -> DataFrame:
 
 def _penalty_search(spark, folder, kind: str, lo: float, hi: float, draws: int = 10) -> tuple[DataFrame, dict]:
     train, test = train_test(spark, folder)
+    start = time.perf_counter()
     by_fold = linear.moments(_folded(train), FEATURES, "label", group="fold")
     rng = np.random.default_rng(SEED)
     alphas = [float(a) for a in np.exp(rng.uniform(math.log(lo), math.log(hi), draws))]
@@ -174,12 +181,14 @@ def _penalty_search(spark, folder, kind: str, lo: float, hi: float, draws: int =
             errs.append(linear.validation_mse(val, model.intercept, np.array(model.coefficients)))
         cv.append(float(np.mean(errs)))
     best = int(np.argmin(cv))
-    final = linear.from_moments(linear.merge_all(by_fold.values()), FEATURES, kind, alphas[best])
-    scored = test.withColumn("prediction", final.prediction())
+    tuning_seconds = time.perf_counter() - start
+    final, fit_seconds = timed(lambda: linear.from_moments(linear.merge_all(by_fold.values()), FEATURES, kind, alphas[best]))
+    scored, score_seconds = timed(lambda: checkpointed(test.withColumn("prediction", final.prediction())))
     m = metrics_of(scored)
     rows = [(i + 1, alphas[i], cv[i], i == best, m["rmse"] if i == best else None) for i in range(draws)]
     table = spark.createDataFrame(rows, "candidate int, alpha double, cv_mse double, chosen boolean, test_rmse double")
-    return table, {"params": {"alpha": alphas[best]}, "cv_mse": cv[best], **m, "model": final}
+    return table, {"params": {"alpha": alphas[best]}, "cv_mse": cv[best], **m, "model": final,
+                   "tuning_seconds": tuning_seconds, "fit_seconds": fit_seconds, "score_seconds": score_seconds}
 
 
 def tune_ridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,9 +199,6 @@ def tune_lasso(spark: SparkSession, folder: str) -> DataFrame:
     return _penalty_search(spark, folder, "lasso", 1e-4, 1.0)[0]
 
 
-# Independent model fits a search submits to Spark at the same time.
-SEARCH_PARALLELISM = 8
-
 # The forest search grid: trees, depth (None = unlimited), minimum rows to split, minimum rows per leaf.
 FOREST_GRID = {
     "trees": [50, 100, 200],
@@ -202,53 +208,25 @@ FOREST_GRID = {
 }
 
 
-def forest_candidates(draws: int = 10, seed=SEED) -> list[dict]:
+def forest_candidates(draws: int = 10, seed=SEED) -> list[ForestSettings]:
     grid = list(itertools.product(*FOREST_GRID.values()))
     picks = np.random.default_rng(seed).choice(len(grid), size=draws, replace=False)
-    return [dict(zip(FOREST_GRID, grid[i])) for i in picks]
+    return [ForestSettings(**dict(zip(FOREST_GRID, grid[i]))) for i in picks]
 
 
 def _forest_search(spark, folder, draws: int = 10, folds: int = 3) -> tuple[DataFrame, dict]:
     train, test = train_test(spark, folder)
-    data = checkpointed(_folded(train, folds))
-    cands = forest_candidates(draws)
-
-    # Candidates that differ only in the number of trees share one fit: the first trees of a forest are a smaller one.
-    shapes: dict = {}
-    for i, c in enumerate(cands):
-        depth = min(c["max_depth"] or trees.MLLIB_MAX_DEPTH, trees.MLLIB_MAX_DEPTH)
-        shapes.setdefault((depth, c["min_leaf"]), []).append(i)
-
-    def fold_errors(task):
-        (_, min_leaf), members, f = task
-        largest = max((cands[i] for i in members), key=lambda c: c["trees"])
-        min_split = max(cands[i]["min_split"] for i in members)
-        forest = trees.fit_forest(data.filter(F.col("fold") != f), FEATURES, "label", largest["trees"],
-                                  largest["max_depth"], min_leaf, min_split, SEED)
-        held = data.filter(F.col("fold") == f)
-        mse = {n: metrics_of(trees.predict(trees.first_trees(forest, n), held, FEATURES))["mse"]
-               for n in {cands[i]["trees"] for i in members}}
-        return {(i, f): mse[cands[i]["trees"]] for i in members}
-
-    # The fits are independent Spark jobs. Submitting several at once keeps the cluster busy while each forest
-    # waits on its per-level passes; the largest forests start first, so none is left to run alone.
-    tasks = [(shape, members, f) for shape, members in shapes.items() for f in range(folds)]
-    tasks.sort(key=lambda t: -t[0][0] * max(cands[i]["trees"] for i in t[1]))
-    errs: dict = {}
-    with ThreadPoolExecutor(max_workers=SEARCH_PARALLELISM) as pool:
-        for found in pool.map(fold_errors, tasks):
-            errs |= found
-    cv = [float(np.mean([errs[i, f] for f in range(folds)])) for i in range(len(cands))]
-    best = int(np.argmin(cv))
-    c = cands[best]
-    final = trees.fit_forest(train, FEATURES, "label", c["trees"], c["max_depth"], c["min_leaf"], c["min_split"], SEED)
-    m = metrics_of(trees.predict(final, test, FEATURES))
-    rows = [(i + 1, k["trees"], k["max_depth"], k["min_split"], k["min_leaf"], cv[i], i == best,
-             m["rmse"] if i == best else None) for i, k in enumerate(cands)]
+    candidates = forest_candidates(draws)
+    found = search_forests(_folded(train, folds), FEATURES, candidates, seed=SEED)
+    scored, score_seconds = timed(lambda: checkpointed(found.model.predict(test)))
+    m = metrics_of(scored)
+    rows = [(i + 1, c.trees, c.max_depth, c.min_split, c.min_leaf, found.cv_mse[i], i == found.best,
+             m["rmse"] if i == found.best else None) for i, c in enumerate(candidates)]
     table = spark.createDataFrame(rows, "candidate int, trees int, max_depth int, min_split int, min_leaf int, "
                                         "cv_mse double, chosen boolean, test_rmse double")
-    params = {k: (float(v) if v is not None else None) for k, v in c.items()}
-    return table, {"params": params, "cv_mse": cv[best], **m, "model": final}
+    params = {k: (float(v) if v is not None else None) for k, v in asdict(candidates[found.best]).items()}
+    return table, {"params": params, "cv_mse": found.cv_mse[found.best], **m, "model": found.model,
+                   "tuning_seconds": found.tuning_seconds, "fit_seconds": found.fit_seconds, "score_seconds": score_seconds}
 
 
 def tune_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,19 +258,22 @@ def tabular_training_run(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(table, f"{run}/results")
 
 
+def tuned_searches(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """What each search chose: settings, errors, the refitted model and the seconds spent."""
+    return {"random_forest": _forest_search(spark, folder)[1],
+            "ridge": _penalty_search(spark, folder, "ridge", 1e-3, 10.0)[1],
+            "lasso": _penalty_search(spark, folder, "lasso", 1e-4, 1.0)[1]}
+
+
 def tuned_training_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Tune forest, ridge and lasso; report chosen settings and held-out metrics; save the chosen models."""
+    """Tune forest, ridge and lasso; report chosen settings and held-out metrics; save the chosen models.
+
+    A run that was stopped in the forest search goes on with the parts that are still missing.
+    """
     run = new_run_dir(spark, "tuned_training")
     out = []
-    for name, search in [("random_forest", lambda: _forest_search(spark, folder)),
-                         ("ridge", lambda: _penalty_search(spark, folder, "ridge", 1e-3, 10.0)),
-                         ("lasso", lambda: _penalty_search(spark, folder, "lasso", 1e-4, 1.0))]:
-        _, best = search()
-        model = best["model"]
-        if isinstance(model, linear.LinearModel):
-            model.save(spark, f"{run}/models/{name}")
-        else:
-            model.save(f"{run}/models/{name}")
+    for name, best in tuned_searches(spark, folder).items():
+        best["model"].save(spark, f"{run}/models/{name}")
         params = {k: v for k, v in best["params"].items() if v is not None}
         out.append((name, params, best["cv_mse"], best["rmse"], best["mae"], best["r2"]))
     table = spark.createDataFrame(out, "model string, params map<string,double>, cv_mse double, rmse double, "
@@ -301,29 +282,19 @@ def tuned_training_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and scoring seconds of each tabular model beside its held-out metrics.
+    """Tuning, fit and scoring seconds of each tabular model beside its held-out metrics.
 
-    Timings wrap Spark actions: fitting is timed around the fit, scoring
-    around a full pass over the test rows into a no-op sink.
+    Least squares has nothing to tune, so its tuning seconds are null. Forest seconds are those of all its Spark
+    jobs, of which several run at once. They were measured when the jobs ran, also if a later search reuses
+    their results. Scoring is timed as one full pass over the test rows.
     """
     train, test = train_test(spark, folder)
     n_test = test.count()
-    rows = []
-
-    def timed(fn):
-        t0 = time.perf_counter()
-        out = fn()
-        return out, time.perf_counter() - t0
-
-    for name, kind in [("linear_regression", "ols"), ("ridge", "ridge"), ("lasso", "lasso")]:
-        model, fit_s = timed(lambda: linear.fit(train, FEATURES, "label", kind, 1.0))
-        pred = test.withColumn("prediction", model.prediction())
-        _, score_s = timed(lambda: pred.write.format("noop").mode("overwrite").save())
-        rows.append((name, metrics_of(pred), fit_s, score_s))
-    forest, fit_s = timed(lambda: trees.fit_forest(train, FEATURES, "label", 100, 20, seed=SEED))
-    pred = trees.predict(forest, test, FEATURES)
-    _, score_s = timed(lambda: pred.write.format("noop").mode("overwrite").save())
-    rows.append(("random_forest", metrics_of(pred), fit_s, score_s))
-    data = [(n, m["rmse"], m["mae"], m["r2"], float(f), float(s), float(s) / max(n_test, 1)) for n, m, f, s in rows]
-    return spark.createDataFrame(data, "model string, rmse double, mae double, r2 double, fit_seconds double, "
-                                       "score_seconds double, score_seconds_per_row double")
+    model, fit_seconds = timed(lambda: linear.fit(train, FEATURES, "label", "ols"))
+    scored, score_seconds = timed(lambda: checkpointed(test.withColumn("prediction", model.prediction())))
+    plain = {**metrics_of(scored), "tuning_seconds": None, "fit_seconds": fit_seconds, "score_seconds": score_seconds}
+    found = {"linear_regression": plain, **tuned_searches(spark, folder)}
+    data = [(name, m["rmse"], m["mae"], m["r2"], m["tuning_seconds"], m["fit_seconds"], m["score_seconds"],
+             m["score_seconds"] / max(n_test, 1)) for name, m in found.items()]
+    return spark.createDataFrame(data, "model string, rmse double, mae double, r2 double, tuning_seconds double, "
+                                       "fit_seconds double, score_seconds double, score_seconds_per_row double")

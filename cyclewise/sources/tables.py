@@ -28,3 +28,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a small report table as one headed CSV file for people to read."""
     df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run and that nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
