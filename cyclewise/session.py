@@ -64,6 +64,17 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """Return the shared folder that a later session with the same settings finds again.
+
+    Spark gives every session a checkpoint folder of its own below ``spark.checkpoint.dir``, which :func:`work_root` uses.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if spark.conf.get(WORK_DIR_KEY, None) or not shared:
+        return work_root(spark).rstrip("/")
+    return shared.rstrip("/") + "/cyclewise"
+
+
 def _ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(os.path.join(root, "_checkpoints"))

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.functions.hashing import key_hash32
-from cyclewise.models import trees
+from cyclewise.models import forest_search, trees
+from cyclewise.models.forest_search import ForestSettings
 from cyclewise.operators.splits import holdout_split, three_way_split, within_first
 from cyclewise.plans import readings, tabular
 
@@ -49,6 +50,55 @@ def test_forest_search_chooses_the_single_lowest_candidate(spark, small_folder,
     assert [r.test_rmse is not None for r in rows] == [r.chosen for r in rows]
 
 
+def test_depth_limits_read_off_a_deep_forest_equal_limited_forests(spark, waves, tmp_path):
+    deep = trees.fit_forest(waves, ["a", "b"], trees=3, max_depth=9)
+    deep.save(str(tmp_path / "deep"))
+    limits = [(9, 2), (4, 2), (1, 2), (9, 60), (9, 10_000)]
+    got = {(r.a, r.b): r.sums for r in forest_search.tree_sums(str(tmp_path / "deep"), waves, ["a", "b"], limits).collect()}
+    for place, depth in enumerate((9, 4, 1)):
+        limited = trees.fit_forest(waves, ["a", "b"], trees=3, max_depth=depth)
+        for r in trees.predict(limited, waves, ["a", "b"]).collect():
+            assert got[r.a, r.b][place] / 3 == pytest.approx(r.prediction)
+    nodes = spark.read.parquet(str(tmp_path / "deep" / "data")).select("treeID", "nodeData.*").toPandas()
+    roots = nodes[nodes.id == 0].prediction.sum()
+    assert all(sums[4] == pytest.approx(roots) for sums in got.values())  # no node is large enough to be split
+    inner = nodes[(nodes.leftChild >= 0) & (nodes.rawCount >= 60)]
+    assert len({round(sums[3], 6) for sums in got.values()}) > 1 and len(inner) > 3
+
+
+def test_a_restarted_search_fits_nothing_again(spark, waves, monkeypatch):
+    rows = waves.withColumn("unit", F.monotonically_increasing_id()).withColumn("cycle", F.lit(1)).withColumn("fold", F.col("unit") % 2)
+    candidates = [ForestSettings(4, None, 2, 1), ForestSettings(2, 1, 2, 1), ForestSettings(2, 6, 30, 3)]
+    first = forest_search.search_forests(rows, ["a", "b"], candidates)
+    monkeypatch.setattr(trees, "fit_forest", None)
+    again = forest_search.search_forests(rows.repartition(3), ["a", "b"], candidates)
+    assert again.cv_mse == pytest.approx(first.cv_mse) and again.best == first.best == 0
+    assert again.tuning_seconds == first.tuning_seconds > 0 and again.fit_seconds > 0
+
+
+def test_a_limited_forest_predicts_the_same_after_reload(spark, small_folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(tabular, "FOREST_GRID", {"trees": [2], "max_depth": [5], "min_split": [40], "min_leaf": [1]})
+    _, best = tabular._forest_search(spark, small_folder, draws=1, folds=2)
+    best["model"].save(spark, str(tmp_path / "model"))
+    loaded = forest_search.LimitedForest.load(spark, str(tmp_path / "model"))
+    assert loaded.settings == best["model"].settings
+    _, test = tabular.train_test(spark, small_folder)
+    assert tabular.metrics_of(loaded.predict(test))["rmse"] == pytest.approx(best["rmse"])
+
+
+def test_costs_hold_tuning_fit_and_scoring_seconds(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(tabular, "FOREST_GRID", {"trees": [2, 4], "max_depth": [2, 3, 4], "min_split": [2], "min_leaf": [1, 2]})
+    costs = {r.model: r for r in tabular.model_costs(spark, small_folder).collect()}
+    assert set(costs) == {"linear_regression", "random_forest", "ridge", "lasso"}
+    assert costs["linear_regression"].tuning_seconds is None
+    assert all(r.tuning_seconds > 0 for name, r in costs.items() if name != "linear_regression")
+    assert all(r.fit_seconds > 0 and r.score_seconds > 0 and r.rmse > 0 for r in costs.values())
+    tuned = {r.model: r for r in tabular.tuned_training_run(spark, small_folder).collect()}
+    assert set(tuned) == {"random_forest", "ridge", "lasso"}
+    assert tuned["random_forest"].rmse == pytest.approx(costs["random_forest"].rmse)
+    assert tuned["ridge"].cv_mse == pytest.approx(min(r.cv_mse for r in tabular.tune_ridge(spark, small_folder).collect()))
+
+
 def test_held_out_rows_are_exactly_the_first_by_hash_and_key(spark):
     rows = spark.range(1000).select((F.col("id") % 40).alias("unit"), F.floor(F.col("id") / 40).alias("cycle"))
     hashed = rows.withColumn("_h", key_hash32(42, "unit", "cycle") % 50)  # many equal hashes
