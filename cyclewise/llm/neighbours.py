@@ -16,7 +16,6 @@ import heapq
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +23,15 @@ from pyspark.sql import functions as F
 from cyclewise.llm.storage import written
 
 NEIGHBOURS = 5
-RECALL = 0.98
+RECALL = 0.95
 #: Vectors that the tree is fitted on, and vectors per leaf among them.
 SAMPLE_ROWS = 50_000
 LEAF_ROWS = 50
 BRANCHES = 8
 CALIBRATION_QUERIES = 200
-BLOCK_ROWS = 4096
+#: Vectors that one task compares with the queries that visit them. Small leaves share a block, large ones are split.
+BLOCK_ROWS = 16_384
+QUERIES_AT_ONCE = 256
 _ROUNDS = 8
 
 
@@ -104,15 +105,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
 
 
-def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int,
+          among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``count`` nearest vectors of each query, ties to smaller ids: query numbers, row numbers and cosines.
 
+    ``among`` says which vectors a query may find (one row per query).
+
     A matrix product finds candidates. Their cosines are then summed in one
     fixed order, so that equal pairs of vectors get exactly equal scores.
     """
     close = _unit(queries) @ _unit(vectors).T
+    if among is not None:
+        close[~among] = -3.0
     kth = np.partition(close, -count, axis=1)[:, -count] if close.shape[1] > count else np.full(len(close), -2.0)
-    query, row = np.nonzero(close >= kth[:, None] - 1e-9)
+    query, row = np.nonzero(close >= np.maximum(kth, -2.0)[:, None] - 1e-9)
     a, b = queries[query], vectors[row]
     score = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
     order = np.lexsort((ids[row], -score, query))
@@ -121,6 +127,21 @@ def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int)
     return query[place < count], row[place < count], score[place < count]
 
 
+def blocks_of_leaves(sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Deal leaves to blocks of about ``BLOCK_ROWS`` vectors: each leaf's first block and number of blocks.
+
+    Leaves that follow each other share a block until it is full; a larger leaf gets several of its own.
+    """
+    first, blocks = np.zeros(len(sizes), np.int64), np.ones(len(sizes), np.int64)
+    block, filled = 0, 0
+    for leaf, size in enumerate(sizes):
+        if filled and filled + size > BLOCK_ROWS:
+            block, filled = block + 1, 0
+        first[leaf], blocks[leaf] = block, max(1, -(-size // BLOCK_ROWS))
+        block, filled = block + blocks[leaf] - 1, filled + size if blocks[leaf] == 1 else BLOCK_ROWS
+    return first, blocks
+
+
 def _usable(vectors: DataFrame, vector: str) -> DataFrame:
     """Vectors with finite components that are not all zero, of the most frequent length."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -166,32 +187,43 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_i
     distinct = asked.groupBy("same").agg(F.first("vector").alias("vector"))
     visits = _calibrated_visits(index, distinct, tree, count, recall)
 
+    # One row per leaf, of which there are fewer than sampled vectors.
+    sizes = {r["leaf"]: r["n"] for r in index.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+    first, count_of = blocks_of_leaves([sizes.get(leaf, 0) for leaf in range(len(tree.children))])
+    layout = spark.createDataFrame([(leaf, int(first[leaf]), int(count_of[leaf])) for leaf in sizes], "leaf long, first long, blocks long")
+    dealt = index.join(F.broadcast(layout), "leaf").select(
+        (F.col("first") + F.pmod(F.xxhash64("id"), F.col("blocks"))).alias("block"), "leaf", "id", "vector")
+
     def opened(batches):
+        """Send each query once to every block that holds a leaf it visits, with the list of these leaves."""
         for batch in batches:
-            orders = [shared.value.visit_order(v, visits) for v in _unit(_vectors(batch.column("vector")))]
-            sizes = [len(o) for o in orders]
-            yield batch.take(pa.array(np.repeat(np.arange(len(orders)), sizes))).append_column(
-                "leaf", pa.array(np.concatenate(orders).astype(np.int64)))
-
-    visited = distinct.mapInArrow(opened, f"same long, vector {kind}, leaf long")
-    blocks = index.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    dealt = index.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks").cast("long"))).select(
-        "leaf", "block", "id", "vector")
-    visited = visited.join(blocks.toDF("leaf", "count"), "leaf").withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count").cast("long") - 1)))
-
-    def searched(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(left) and len(right):
-            ids, data = right["id"].to_numpy(), np.stack(right["vector"].to_list()).astype(float)
-            for start in range(0, len(left), 512):
-                part = left.iloc[start : start + 512]
-                query, row, score = _best(np.stack(part["vector"].to_list()).astype(float), data, ids, count + 1)
-                found.append(pd.DataFrame({"same": part["same"].to_numpy()[query], "found": ids[row], "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"same": [], "found": [], "score": []})
-
-    near = visited.groupBy("leaf", "block").cogroup(dealt.groupBy("leaf", "block")).applyInPandas(
-        searched, "same long, found long, score double")
+            for row, vector in enumerate(_unit(_vectors(batch.column("vector")))):
+                leaves = np.array(shared.value.visit_order(vector, visits), np.int64)
+                where = np.repeat(first[leaves], count_of[leaves])
+                where += np.arange(len(where)) - np.repeat(np.cumsum(count_of[leaves]) - count_of[leaves], count_of[leaves])
+                order = np.argsort(where, kind="stable")
+                blocks, starts = np.unique(where[order], return_index=True)
+                lists = pa.ListArray.from_arrays(np.r_[starts, len(order)].astype(np.int32), np.repeat(leaves, count_of[leaves])[order])
+                yield pa.RecordBatch.from_arrays([pa.array(blocks), lists, *batch.take(pa.array([row] * len(blocks))).columns],
+                                                 ["block", "leaves", *batch.schema.names])
+
+    visited = distinct.select("same", "vector").mapInArrow(opened, f"block long, leaves array<long>, same long, vector {kind}")
+
+    def searched(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [pa.table({"same": pa.array([], pa.int64()), "found": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})]
+        if right.num_rows:
+            ids, data = right["id"].to_numpy(), _vectors(right["vector"].combine_chunks())
+            names, leaf = np.unique(right["leaf"].to_numpy(), return_inverse=True)
+            for start in range(0, left.num_rows, QUERIES_AT_ONCE):
+                part = left.slice(start, QUERIES_AT_ONCE)
+                open_ = np.zeros((part.num_rows, len(names)), bool)
+                for row, leaves in enumerate(part["leaves"].to_pylist()):
+                    open_[row, np.isin(names, leaves)] = True
+                query, row, score = _best(_vectors(part["vector"].combine_chunks()), data, ids, count + 1, open_[:, leaf])
+                found.append(pa.table({"same": part["same"].to_numpy()[query], "found": ids[row], "score": score}))
+        return pa.concat_tables(found)
+
+    near = visited.groupBy("block").cogroup(dealt.groupBy("block")).applyInArrow(searched, "same long, found long, score double")
     best = Window.partitionBy("same").orderBy(F.desc("score"), "found")
     near = near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= count + 1)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cyclewise.llm import neighbours
 from cyclewise.llm.chat_format import format_branches, linear_replies, read_loss_texts, read_turns
 from cyclewise.llm.host_reputation import Rule, judge_urls
 from cyclewise.llm.neighbours import nearest_neighbours
@@ -60,7 +61,9 @@ def test_shortages_go_to_siblings_first(spark):
     assert mix_sources(docs.limit(0), ["grp", "source"], {}).count() == 0
 
 
-def test_neighbours_reach_the_wanted_recall_and_skip_unusable_vectors(spark):
+@pytest.mark.parametrize("block_rows", [neighbours.BLOCK_ROWS, 100])
+def test_neighbours_reach_the_wanted_recall_and_skip_unusable_vectors(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
     chance = np.random.default_rng(6)
     data = chance.normal(size=(3000, 12)) + 3 * chance.normal(size=(20, 12))[chance.integers(0, 20, 3000)]
     data[100:600] = data[0]
