@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -38,11 +38,27 @@ class Vocabulary:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.endings = {token[k:] for token in ranks for k in range(len(token))}
-        self.longest = max(map(len, ranks))
+        self.backwards, self.spelled = self._tree_of_endings()
+        self.lengths = list(map(len, self.tokens))
+        self.longest = max(self.lengths)
         self.stable: dict[tuple[int, int], bool] = {}
         self.merges: dict[int, tuple[int, int] | None] = {}
 
+    def _tree_of_endings(self) -> tuple[dict[int, int], list[int]]:
+        """A tree that spells tokens from their last byte to their first.
+
+        ``backwards`` leads from ``node * 256 + byte`` to the next node (0 is the root); ``spelled`` holds each node's token, or -1.
+        """
+        backwards, spelled = {}, [-1]
+        for token, rank in self.ranks.items():
+            node = 0
+            for byte in reversed(token):
+                node = backwards.setdefault(node << 8 | byte, len(spelled))
+                if node == len(spelled):
+                    spelled.append(-1)
+            spelled[node] = rank
+        return backwards, spelled
+
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
         if token not in self.merges:
@@ -96,7 +112,9 @@ class PrefixTokens:
 
     def become(self, data: bytes) -> None:
         """Switch to another string, keeping the entries of the start that both share."""
-        shared = len(commonprefix((self.data, data)))
+        shared, most = 0, min(len(self.data), len(data))
+        while shared < most and self.data[shared] == data[shared]:
+            shared += 1
         self.data = self.data[:shared]
         del self.last[shared + 1 :]
         self.append(data[shared:])
@@ -125,13 +143,15 @@ class PrefixTokens:
     def _settle(self, end: int) -> None:
         """Find the one token that ends at ``end`` and can follow the encoding of the bytes before it."""
         data, last, vocabulary = self.data, self.last, self.vocabulary
-        ranks, endings, stable = vocabulary.ranks.get, vocabulary.endings, vocabulary.stable.get
-        for start in range(end - 1, -1, -1):
-            part = data[start:end]
-            if part not in endings:
+        step, spelled, stable = vocabulary.backwards.get, vocabulary.spelled, vocabulary.stable.get
+        node, start = 0, end
+        while start:
+            start -= 1
+            node = step(node << 8 | data[start])
+            if node is None:
                 return
-            token = ranks(part)
-            if token is not None:
+            token = spelled[node]
+            if token >= 0:
                 before = last[start]
                 known = stable((before, token))
                 if known or (known is None and vocabulary.follows(before, token)):
@@ -139,10 +159,11 @@ class PrefixTokens:
                     return
 
     def ids(self) -> list[int]:
-        found, end = [], len(self.data)
+        found, end, last, lengths = [], len(self.data), self.last, self.vocabulary.lengths
         while end:
-            found.append(self.last[end])
-            end -= len(self.vocabulary.tokens[self.last[end]])
+            token = last[end]
+            found.append(token)
+            end -= lengths[token]
         return found[::-1]
 
 
@@ -162,7 +183,8 @@ class ByteEncoder(dict):
             whole = self.vocabulary.ranks.get(data)
             if whole is None:
                 prefixes.become(data)
-            self[data.decode("utf-8")] = np.array(prefixes.ids() if whole is None else [whole], "<u4").tobytes()
+            ids = prefixes.ids() if whole is None else [whole]
+            self[data.decode("utf-8")] = struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text, as bytes. Null counts as empty."""

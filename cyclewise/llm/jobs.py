@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewise.llm.byte_bpe import decode_ids, encode_texts
+from cyclewise.llm.edited_copies import compare_edited_copies
 from cyclewise.llm.host_reputation import Rule, judge_urls
 from cyclewise.llm.languages import identify_languages
 from cyclewise.llm.neighbours import nearest_neighbours
@@ -57,6 +58,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(documents, MIX_LEVELS, MIX_WEIGHTS).drop("text")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how far it withstands the replacement of the text's last third."""
+    return compare_edited_copies(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents."""
     return similar_texts(read_table(spark, folder, "documents").select("doc_id", "text"))

@@ -35,7 +35,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _TEXTS_AT_ONCE = 1000
 
 
-def _anchor_hashes(anchors: list[str]) -> np.ndarray:
+def anchor_hashes(anchors: list[str]) -> np.ndarray:
     return np.unique(word_hashes(pa.array(anchors), _TABLE)[0])
 
 
@@ -70,7 +70,7 @@ def fingerprints_of(texts: pa.Array, anchors: np.ndarray, chain: int = CHAIN) ->
 
 def fingerprint(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN) -> Column:
     """Fingerprint of a whole text. Null counts as an empty text; equal texts have equal fingerprints."""
-    hashes = _anchor_hashes(anchors)
+    hashes = anchor_hashes(anchors)
 
     @F.pandas_udf(StringType())
     def of(texts: pd.Series) -> pd.Series:
@@ -80,7 +80,7 @@ def fingerprint(text: Column, anchors: list[str] = ANCHORS, chain: int = CHAIN)
     return of(text)
 
 
-def _jaccard(one: str, other: str, least: float = 0.0) -> float:
+def fingerprint_likeness(one: str, other: str, least: float = 0.0) -> float:
     """Share of common spots. Below ``least``, which the sizes alone may show, the result is 0."""
     if one == other:
         return 1.0
@@ -97,7 +97,7 @@ def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
 
     @F.pandas_udf(DoubleType())
     def of(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([_jaccard(a, b, least) if a and b else 0.0 for a, b in zip(left, right)], dtype=float)
+        return pd.Series([fingerprint_likeness(a, b, least) if a and b else 0.0 for a, b in zip(left, right)], dtype=float)
 
     return of(one, other)
 

@@ -1,12 +1,15 @@
 """Repeated passages, similar texts and spot signatures against brute-force versions. All texts are made up."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cyclewise.llm.edited_copies import compare_edited_copies
 from cyclewise.llm.repeated_passages import _ordered, without_repeats
 from cyclewise.llm.similar_texts import _in_blocks, similar_texts
 from cyclewise.llm.spot_signatures import _leading_spots, fingerprint, likeness, similar_fingerprints
@@ -126,3 +129,30 @@ def test_a_frequent_spot_does_not_lead_fingerprints(spark):
     rows = [("00000000" + "".join(f"{16 * i + k + 1:08x}" for k in range(3)),) for i in range(20)]
     leading = _leading_spots(spark.createDataFrame(rows, "fingerprint string"), 0.75).collect()
     assert len(leading) == 40 and "00000000" not in {r.spot for r in leading}
+
+
+def test_edited_copies_equal_plain_python(spark):
+    chance = np.random.default_rng(12)
+    words = ["the", "of", "é", "house", "river", "stone", "\U0001f600", "und", "green", "old"]
+    texts = {k * 3: " ".join(chance.choice(words, chance.integers(0, 60))) for k in range(200)} | {601: None, 602: "", 603: "a"}
+    docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()], "doc_id long, text string, part int")
+    got = {r.doc_id: r for r in compare_edited_copies(docs).collect()}
+    assert len(got) == len(texts)
+    order = sorted(texts, reverse=True)
+    pairs = []
+    for k, after in zip(order, order[1:] + order[:1]):
+        text, following = texts[k] or "", texts[after] or ""
+        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
+        assert (got[k].n_chars, got[k].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        pairs.append((k, text, edited, following))
+    prints = spark.createDataFrame(pairs, "doc_id long, own string, edited string, following string").select(
+        "doc_id", *[fingerprint(F.col(c)).alias(c) for c in ("own", "edited", "following")])
+    for r in prints.withColumns({"a": likeness("own", "edited"), "b": likeness("own", "following")}).collect():
+        row = got[r.doc_id]
+        assert (row.fingerprint, row.edited_fingerprint, row.near_edited, row.near_next) == (r.own, r.edited, r.a, r.b)
+    single = compare_edited_copies(docs.where("doc_id = 30")).first()
+    assert single.near_next == 1.0
+    repeated = compare_edited_copies(docs.where("doc_id < 30").unionByName(docs.where("doc_id = 27")).unionByName(
+        docs.where("doc_id = 9").withColumn("doc_id", F.lit(None).cast("long"))))
+    assert repeated.count() == 12
+    assert compare_edited_copies(docs.limit(0)).count() == 0
