@@ -34,7 +34,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.llm.components import connected_components
@@ -187,6 +187,11 @@ def _wanted(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (n + m) // (100 + percent))
 
 
+def _size_band(percent: int) -> Column:
+    """Number that is equal or one apart for sets of similar size."""
+    return F.floor(F.log("size") / F.lit(math.log(100 / percent) + 0.01))
+
+
 def _in_blocks(rows: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """Deal the rows of large token groups to groups of two blocks of about ``block_rows`` rows at most.
 
@@ -195,8 +200,7 @@ def _in_blocks(rows: DataFrame, percent: int, block_rows: int) -> DataFrame:
     compared with itself. Adds ``part``, the group, and ``side``: rows of one
     side are not compared with each other, except on side -1.
     """
-    width = math.log(100 / percent) + 0.01  # similar sets lie in the same or neighbouring bands
-    rows = rows.distinct().withColumn("band", F.floor(F.log("size") / F.lit(width)))
+    rows = rows.distinct().withColumn("band", _size_band(percent))
     owners = rows.groupBy("token", "band", "root").agg(F.count("*").alias("n")).where(F.col("n") >= block_rows)
     rows = rows.join(owners.select("token", "band", "root", F.lit(True).alias("own")), ["token", "band", "root"], "left")
     rows = rows.withColumn("own", F.coalesce("own", F.lit(False))).withColumn("owner", F.when(F.col("own"), F.col("root")).otherwise(0))
@@ -368,8 +372,13 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
         open_tokens = written(open_tokens.select("token", "n"), "open-tokens")
         columns = ["token", "set_key", "size", "place", "root"]
         large = open_tokens.where(F.col("n") > block_rows)
-        grouped = rooted.join(open_tokens.where(F.col("n") <= block_rows), "token").select(
-            *columns, F.col("token").alias("part"), F.lit(-1).alias("side"))
+        # Only sets of similar size to one of another component can still have a link to find.
+        similar_size = Window.partitionBy("token").orderBy("band").rangeBetween(-1, 1)
+        grouped = (
+            rooted.join(open_tokens.where(F.col("n") <= block_rows), "token").withColumn("band", _size_band(percent))
+            .withColumns({"low": F.min("root").over(similar_size), "high": F.max("root").over(similar_size)}).where("low != high")
+            .select(*columns, F.col("token").alias("part"), F.lit(-1).alias("side"))
+        )
         if not large.isEmpty():
             grouped = grouped.unionByName(_in_blocks(written(rooted.join(large, "token").select(columns), "large-groups"), percent, block_rows))
         pairs = (
