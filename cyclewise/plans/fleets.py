@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclewise.columns import PRUNED_SENSORS
@@ -72,3 +72,38 @@ def fleet_transfer_run(spark: SparkSession, folder: str) -> DataFrame:
     scored = rows.where("split = 'test'").select(F.col("fleet").alias("test_fleet"), "label", F.inline(scores))
     table = scored.groupBy("train_fleet", "test_fleet").agg(*metric_aggs()).drop("mse")
     return write_table(table, f"{new_run_dir(spark, 'fleet_transfer')}/results")
+
+
+def fleet_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each fleet's engines that outlasts each cycle at which one failed, counting running engines while they were observed.
+
+    Readings are reduced to one row per engine, and engines to one row per fleet and cycle, before anything is put in order.
+    """
+    engines = current_readings(spark, folder, ["fleet"]).where((F.col("unit") != TEST_BENCH_UNIT) & (F.col("cycle") == F.col("last_cycle")))
+    ends = engines.groupBy("fleet", "cycle").agg(F.count("*").alias("n"), F.count_if(~F.col("running")).alias("n_failed"))
+    later = Window.partitionBy("fleet").orderBy(F.desc("cycle"))
+    earlier = Window.partitionBy("fleet").orderBy("cycle")
+    survived = F.product(1 - F.col("n_failed") / F.col("at_risk")).over(earlier)
+    return ends.withColumn("at_risk", F.sum("n").over(later)).where("n_failed > 0").select(
+        "fleet", "cycle", "at_risk", "n_failed", survived.alias("survival"))
+
+
+# -- reference SQL -----------------------------------------------------------
+
+FLEET_SURVIVAL_SQL = f"""WITH landed AS (
+  SELECT unit, cycle, fleet, ingested_at, reading_id, false AS running FROM engine_cycles
+  UNION ALL SELECT unit, cycle, fleet, ingested_at, reading_id, true FROM running_cycles
+),
+engines AS (
+  SELECT unit, max(cycle) AS last, bool_or(running) AS running,
+         upper(trim(arg_max(fleet, (cycle, ingested_at, reading_id)))) AS fleet
+  FROM landed WHERE unit <> {TEST_BENCH_UNIT} GROUP BY unit
+),
+failures AS (SELECT fleet, last AS cycle, count(*) AS n_failed FROM engines WHERE NOT running GROUP BY fleet, last),
+risks AS (
+  SELECT f.fleet, f.cycle, f.n_failed, count(*) AS at_risk
+  FROM failures f JOIN engines e ON e.fleet = f.fleet AND e.last >= f.cycle GROUP BY ALL
+)
+SELECT fleet, cycle, at_risk, n_failed,
+       product(1 - n_failed / at_risk) OVER (PARTITION BY fleet ORDER BY cycle) AS survival
+FROM risks"""

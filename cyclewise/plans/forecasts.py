@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewise.models import trees
+from cyclewise.models import linear, trees
 from cyclewise.operators import scaling
 from cyclewise.operators.ordering import global_rank
+from cyclewise.operators.windows import series_windows
 from cyclewise.plans import tabular
 from cyclewise.plans.series import enriched_windows, series_dataset
-from cyclewise.session import new_run_dir
-from cyclewise.sources.tables import write_table
+from cyclewise.session import checkpointed, new_run_dir
+from cyclewise.sources.series import clean_series
+from cyclewise.sources.tables import read_table, write_table
 
 KEYS = ["series_id", "pos"]
 PAST_VALUES = 15
@@ -47,3 +49,33 @@ def boosted_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
     out = write_table(ranked, f"{run}/predictions")
     out.where(F.col("error_rank") <= WORST).coalesce(1).write.parquet(f"{run}/largest_errors")
     return out
+
+
+def forecast_series_ahead(spark: SparkSession, folder: str, steps: int = 10, past: int = 10) -> DataFrame:
+    """Forecast the ``steps`` values after the end of each series, none below zero, from its last ``past`` values.
+
+    One least squares model serves all series. Missing values are skipped.
+    Forecasts of a series whose last values include NaN or infinity are null.
+    """
+    clean = checkpointed(clean_series(read_table(spark, folder, "life_series").where("value is not null")))
+    columns = [f"x{k}" for k in range(past)]
+    windows = series_windows(clean, past).where(_all_finite("x") & _all_finite(F.array("label")))
+    flat = windows.select("label", *[F.get("x", F.lit(k)).alias(c) for k, c in enumerate(columns)])
+    last = clean.where(F.col("rank") > F.col("n") - past).groupBy("series_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "value")))["value"].alias("last")).where(F.size("last") == past)
+    if flat.isEmpty():
+        return last.select("series_id", F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"), F.lit(None).cast("double").alias("forecast"))
+    model = linear.fit(flat, columns, "label")
+
+    def with_next(values: Column, step: Column) -> Column:
+        place = F.size(values) - past
+        value = sum((F.lit(w) * F.get(values, place + k) for k, w in enumerate(model.coefficients)), F.lit(model.intercept))
+        return F.concat(values, F.array(F.greatest(value, F.lit(0.0))))
+
+    ahead = F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.col("last"), with_next), past + 1, steps)
+    return last.select("series_id", _all_finite("last").alias("usable"), F.posexplode(ahead).alias("place", "value")).select(
+        "series_id", (F.col("place") + 1).alias("step"), F.when(F.col("usable"), F.col("value")).alias("forecast"))
+
+
+def _all_finite(values: str | Column) -> Column:
+    return F.forall(values, lambda v: ~F.isnan(v) & (F.abs(v) < float("inf")))

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["engine_cycles", "log_lines", "log_archives", "life_series", "model_scores", "fit_history"]
+TABLES = ["engine_cycles", "running_cycles", "log_lines", "log_archives", "life_series", "model_scores", "fit_history"]
 
 
 def data_dir(scale: str) -> str:

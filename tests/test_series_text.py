@@ -1,9 +1,12 @@
-"""Series from text files: exact values and positions, also when a file is read in many blocks. All values are made up."""
+"""Series read from text files, and forecasts past their end. All values are made up."""
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from cyclewise.plans.forecasts import forecast_series_ahead
 from cyclewise.plans.series import ingest_series_text
 
 
@@ -34,3 +37,23 @@ def test_values_ids_and_positions_come_back_exactly(spark, tmp_path):
     assert got["long"] == [(k + 1, v) for k, v in enumerate(float(x) for x in long if x)]
     rejected = spark.read.parquet(table.inputFiles()[0].rsplit("/series/", 1)[0] + "/rejected").select(F.col("line")).collect()
     assert [r.line for r in rejected] == ["no number"]
+
+
+def test_forecasts_follow_one_least_squares_model_and_stay_above_zero(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    series = {name: np.cumsum(chance.normal(-1, 2, 60)) + start for name, start in (("a", 300.0), ("A", 40.0), ("b ", 90.0))}
+    series["odd"] = np.r_[series["a"][:30], np.nan]
+    rows = [(name, 3 * k, float(v)) for name, values in series.items() for k, v in enumerate(values)]
+    rows += [("a", 1, None), ("short", 1, 5.0), *rows[:7]]
+    spark.createDataFrame(rows, "series_id string, pos long, value double").write.parquet(f"{tmp_path}/life_series.parquet")
+    windows = [w for v in series.values() for w in np.lib.stride_tricks.sliding_window_view(v, 11) if np.isfinite(w).all()]
+    x = np.array(windows)
+    weights = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x[:, :10]]), x[:, 10], rcond=None)[0]
+    got = {(r.series_id, r.step): r.forecast for r in forecast_series_ahead(spark, str(tmp_path)).collect()}
+    assert set(got) == {(name, step) for name in series for step in range(1, 11)}
+    for name in ("a", "A", "b "):
+        values = list(series[name])
+        for step in range(1, 11):
+            values.append(max(0.0, weights[0] + weights[1:] @ values[-10:]))
+            assert got[name, step] == pytest.approx(values[-1], rel=1e-6, abs=1e-6)
+    assert got["A", 10] == 0.0 and {got["odd", step] for step in range(1, 11)} == {None}
