@@ -51,7 +51,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, float]
                  max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Budget of each leaf. ``leaves`` holds the level columns and ``tokens``.
 
-    ``weights`` names branches by their path, such as ``web/en``; others weigh 1.
+    ``weights`` names branches by their path, such as ``web/en``; others weigh 1. A weight of 0 leaves a branch out.
     """
     weight_of = F.create_map(*[F.lit(x) for item in weights.items() for x in item]) if weights else None
     given: DataFrame | float = float(budget)
@@ -59,7 +59,11 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, float]
         path = F.concat_ws("/", *levels[:depth])
         children = leaves.groupBy(*levels[:depth]).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"))
         weight = F.coalesce(weight_of[path], F.lit(1.0)) if weights else F.lit(1.0)
-        given = _shares(given, children.withColumn("weight", weight.cast("double")), levels[:depth])
+        # A branch of weight 0 has no capacity, so it is full at once and its siblings share the budget.
+        children = children.withColumn("weight", weight.cast("double")).withColumns({
+            "capacity": F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0),
+            "weight": F.when(F.col("weight") > 0, F.col("weight")).otherwise(1.0)})
+        given = _shares(given, children, levels[:depth])
     return given.select(*levels, "budget").join(leaves, levels)
 
 

@@ -61,6 +61,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert mix_sources(docs.limit(0), ["grp", "source"], {}).count() == 0
 
 
+def test_a_weight_of_zero_leaves_a_source_out(spark):
+    rows = [(i, "w " * 10, "ab"[i % 2], f"s{i % 4}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grp string, source string")
+    used = mix_sources(docs, ["grp", "source"], {"a": 0.0, "b/s1": 0}, budget_share=0.25, max_epochs=1)
+    assert {(r.source, r.n) for r in used.groupBy("source").agg(F.count("*").alias("n")).collect()} == {("s3", 50)}
+
+
 @pytest.mark.parametrize("block_rows", [neighbours.BLOCK_ROWS, 100])
 def test_neighbours_reach_the_wanted_recall_and_skip_unusable_vectors(spark, monkeypatch, block_rows):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
