@@ -345,15 +345,19 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
     group = Window.partitionBy("token").orderBy("size", "set_key")
     leading = (
         texts.mapInArrow(_leading(words, percent, levels), "token long, set_key long, size int, place int")
-        .withColumn("first", F.first(F.struct("set_key", "size")).over(group.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next", F.lead("set_key").over(group))
-        .where("first.set_key != set_key or next != set_key")
+        .withColumn("first", F.first(F.struct("set_key", "size", "place")).over(group.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("next", F.lead(F.struct("set_key", "size")).over(group))
+        .withColumn("previous", F.lag("size").over(group))
+        .where("first.set_key != set_key or next.set_key != set_key")
+        # Sizes ascend, so a set whose neighbours differ too much in size has no partner in the group.
+        .where(f"{percent} * next.size <= 100 * size or {percent} * size <= 100 * previous")
     )
-    leading = written(leading.drop("next"), "leading-shingles")
+    leading = written(leading.drop("next", "previous"), "leading-shingles")
     bitmaps = written(
         first.where("parity is not null").join(leading.select("set_key").distinct(), "set_key")
         .groupBy("set_key").agg(F.first("n_shingles"), F.first("parity")), "set-bitmaps")
-    stars = leading.where(f"first.set_key != set_key and 100 * first.size >= {percent} * size")
+    stars = leading.where(f"first.set_key != set_key and 100 * first.size >= {percent} * size").where(
+        f"{100 + percent} * least(size - place, first.size - first.place) >= {percent} * (size + first.size)")
     stars = (
         stars.select(F.col("first.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
         .join(bitmaps.toDF("b", "size_b", "parity_b"), "b").join(bitmaps.toDF("a", "size_a", "parity_a"), "a")
@@ -363,8 +367,10 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
     for first_only in (True, False):
         rooted = leading.drop("first").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
             "root", F.coalesce("root", "set_key"))
-        open_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where(
-            "low != high")
+        open_tokens = rooted.groupBy("token").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+            F.sum("size").alias("sizes"), F.min(F.col("size") - F.col("place")).alias("rest"),
+        ).where("low != high").where(f"n > 2 or {100 + percent} * rest >= {percent} * sizes")  # a lone pair has to have enough left to share
         open_tokens = written(open_tokens.select("token", "n"), "open-tokens")
         columns = ["token", "set_key", "size", "place", "root"]
         large = open_tokens.where(F.col("n") > block_rows)
