@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclewise.columns import CURATED_COLUMNS, KEYS, MEASUREMENTS
+from cyclewise.columns import CURATED_COLUMNS, KEYS
 
 
 def normalised_fleet(col: str | Column = "fleet") -> Column:
@@ -57,7 +57,6 @@ def curate_columns(landed: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(prepared, KEYS, order, KEYS + wanted).select(*KEYS, *wanted)
 
 
-def measurement_columns(df: DataFrame) -> list[str]:
-    """The settings and sensors present in ``df``, in numeric order."""
-    present = set(df.columns)
-    return [c for c in MEASUREMENTS if c in present]
+def measurement_columns(df: DataFrame, prefixes: tuple[str, ...] = ("op", "sensor")) -> list[str]:
+    """The columns of ``df`` whose name starts with one of ``prefixes``, so that new sensors are covered."""
+    return [c for c in df.columns if c.startswith(prefixes)]

@@ -72,6 +72,32 @@ def ingest_to_labelled_run(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(labelled, f"{run}/labelled")
 
 
+def one_of_each_engine(readings: DataFrame, engine: list[str]) -> DataFrame:
+    """Keep one engine of those with the same cycles and measurements: the one whose key ``engine`` sorts first.
+
+    Engines are compared by their number of readings and two sums of 64-bit hashes of them, so no engine is gathered in one place.
+    """
+    # Spark's hashes skip null, so which values are missing is hashed as well.
+    content = ["cycle", *MEASUREMENTS, *[F.col(c).isNull() for c in MEASUREMENTS]]
+    digests = [F.xxhash64(F.lit(seed), *content).cast("decimal(38,0)") for seed in (1, 2)]
+    engines = readings.groupBy(*engine).agg(F.count("*").alias("n"), *[F.sum(d).alias(f"digest{i}") for i, d in enumerate(digests)])
+    kept = engines.groupBy("n", "digest0", "digest1").agg(F.min(F.struct(*engine)).alias("engine")).select("engine.*")
+    return readings.join(kept, engine, "left_semi")
+
+
+def consolidate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge text uploads and zipped exports into one labelled table that holds each engine once, however often it was sent."""
+    texts = text_logs.parse_lines(read_table(spark, folder, "log_lines"), ["file_path"])
+    texts = texts.withColumnRenamed("file_path", "path").withColumn("member", F.lit(""))
+    members = checkpointed(archives.archive_members(read_table(spark, folder, "log_archives")))
+    zipped = text_logs.parse_lines(archives.member_lines(members), ["path", "member"])
+    engine = ["path", "member", "unit"]
+    good = texts.unionByName(zipped).where(~F.col("malformed"))
+    latest = checkpointed(latest_per_key(good, [*engine, "cycle"], ["line_no"], [*engine, "cycle", *MEASUREMENTS]))
+    labelled = label_rul(one_of_each_engine(latest, engine), group=engine).select(*engine, "cycle", "rul", *MEASUREMENTS)
+    return write_table(labelled, f"{new_run_dir(spark, 'consolidate_uploads')}/labelled")
+
+
 # -- reference SQL -----------------------------------------------------------
 # What the jobs above return, as SQL over the landed ``log_lines`` table. The
 # patterns are the parser's own, so both sides read the same lines alike.
