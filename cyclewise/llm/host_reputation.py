@@ -98,18 +98,19 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str
 
     The longest fitting rule decides; without one ``rule`` is null and the
     host's reputation decides. Urls without a host share the empty host's
-    reputation. Repeated pages count as often as they occur. Existing columns
-    with these names are replaced.
+    reputation. Repeated pages count as often as they occur. An empty table
+    gives an empty result. Existing columns with these names are replaced, all
+    others are kept.
     """
     host, path = url_parts(F.col(url))
-    judged = pages.drop(*({"host", "path", "rule", "verdict", "bad"} - {url, html})).withColumns(
-        {"host": host, "path": path, "bad": is_bad_page(F.col(html))}).drop(html)
+    judged = pages.drop(*({"host", "path", "rule", "verdict"} - {url, html})).withColumns(
+        {"host": host, "path": path, "_bad": is_bad_page(F.col(html))}).drop(html)
     fitting = [(rule.fits(F.col("host"), F.col("path")), rule) for rule in sorted(rules, key=lambda r: -len(r.place))]
     judged = judged.withColumns({
         "rule": F.coalesce(*[F.when(fits, rule.place) for fits, rule in fitting], F.lit(None).cast("string")),
         "verdict": F.coalesce(*[F.when(fits, rule.verdict) for fits, rule in fitting], F.lit(None).cast("string")),
     })
-    blocked = F.when(F.col("least_bad_share") > most_bad, "block").otherwise("allow")
-    reputation = host_reputation(judged.select("host", "bad")).select("host", "least_bad_share")
+    blocked = F.when(F.col("_least_bad_share") > most_bad, "block").otherwise("allow")
+    reputation = host_reputation(judged.select("host", F.col("_bad").alias("bad"))).select("host", F.col("least_bad_share").alias("_least_bad_share"))
     return judged.join(reputation, "host", "left").withColumn("verdict", F.coalesce("verdict", blocked)).select(
-        *[c for c in judged.columns if c != "bad"])
+        *[c for c in judged.columns if c != "_bad"])

@@ -47,6 +47,15 @@ def test_rules_win_over_reputation_and_bad_hosts_are_blocked(spark):
     assert got[203] == ("x.bad.co.uk", "/ok/1", "bad.co.uk/ok/", "allow")
 
 
+def test_url_filter_keeps_extra_columns_and_takes_an_empty_table(spark):
+    schema = "page_id long, url string, html string, bad string, least_bad_share double, weight int, host string, pages int"
+    rows = [(i, "http://a.org/x", "w " * 60, "mine", 0.9, 3, "replaced", 7) for i in (1, 2, 2)]
+    out = judge_urls(spark.createDataFrame(rows, schema), [])
+    assert sorted((r.page_id, r.bad, r.least_bad_share, r.weight, r.host, r.pages, r.verdict) for r in out.collect()) == [
+        (i, "mine", 0.9, 3, "a.org", 7, "allow") for i in (1, 2, 2)]
+    assert judge_urls(spark.createDataFrame([], schema), [Rule("block", "net/")]).collect() == []
+
+
 def test_shortages_go_to_siblings_first(spark):
     # Group a has one tiny source; its sibling takes what is left before group b gets more.
     rows = [(i, "w " * 10, "a", "tiny" if i < 5 else "large") for i in range(205)] + [(1000 + i, "w " * 10, "b", None) for i in range(400)]
