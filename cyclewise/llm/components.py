@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from cyclewise.llm.storage import written
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour and no larger one, or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each node of ``links`` (``a``, ``b``) the smallest node it can reach: ``node``, ``root``.
 
@@ -16,8 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ever collected: each step is a minimum per node and a join.
     """
     edges = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -26,7 +31,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(small.select("a", F.col("m").alias("b")))
         edges = written(small.where("a != b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -9,8 +9,9 @@ sets then share a shingle among their first few, so only those are shuffled:
 
 1. Count shingles over all texts in a table of ``CLASSES`` counters. Its size is
    fixed; it tells widespread passages from the rest and so sets the order.
-2. Group the leading shingles. Each set that shares one is compared with the
-   smallest set of that group, which links most copies to one text.
+2. Group the leading shingles. Of groups that hold the same sets, one is kept.
+   Each set in a group is compared with the smallest set of that group, which
+   links most copies to one text.
 3. Where a group still holds sets that are not connected, each is compared with
    the closest set of another component, and after that with all of them that
    the bounds on length and position allow. So no link between different
@@ -135,12 +136,12 @@ def _levels(counts: DataFrame) -> np.ndarray:
         counts = counts.repartition(parts).mapInArrow(_summed, "counts binary")
     total = sum(np.frombuffer(row.counts, np.uint32).astype(float) for row in counts.toLocalIterator())
     share = np.maximum(total / max(1.0, float(np.mean(total))), 1.0)
-    return np.clip(np.round(4 * np.log2(share)), 0, 31).astype(np.uint64)
+    return np.clip(np.round(4 * np.log2(share)), 0, 31).astype(np.uint8)
 
 
 def _in_order(values: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The set in the global order: as numbers that sort by how widespread a shingle is, then by its hash."""
-    level = levels[(values >> _CLASS_SHIFT).astype(np.int64)]
+    level = levels[(values >> _CLASS_SHIFT).astype(np.int64)].astype(np.uint64)
     return np.sort((level << (np.uint64(64) - _LEVEL_BITS)) | (values >> _LEVEL_BITS))
 
 
@@ -216,6 +217,20 @@ def _in_blocks(rows: DataFrame, percent: int, block_rows: int) -> DataFrame:
     )
 
 
+def _without_like_groups(leading: DataFrame) -> DataFrame:
+    """Keep one token group of all that hold the same sets: that of the token that comes first in them.
+
+    A passage that some texts share gives them many such groups. All sets are in
+    one order, so at its first token each set has the most left to share, and any
+    pair that a later token would allow is allowed there too.
+    """
+    members = leading.groupBy("token").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "set_key")).alias("y"),
+        F.sum("place").alias("places"))
+    first = members.groupBy("n", "x", "y").agg(F.min(F.struct("places", "token")).alias("least"))
+    return leading.join(first.select("least.token"), "token")
+
+
 def _open_pairs(percent: int, first_only: bool):
     """Pairs within each group that are not connected yet and that sizes, places and bitmaps allow.
 
@@ -353,6 +368,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
         .where(f"{percent} * next.size <= 100 * size or {percent} * size <= 100 * previous")
     )
     leading = written(leading.drop("next", "previous"), "leading-shingles")
+    leading = written(_without_like_groups(leading), "leading-groups")
     bitmaps = written(
         first.where("parity is not null").join(leading.select("set_key").distinct(), "set_key")
         .groupBy("set_key").agg(F.first("n_shingles"), F.first("parity")), "set-bitmaps")

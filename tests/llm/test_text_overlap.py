@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cyclewise.llm.components import connected_components
 from cyclewise.llm.edited_copies import compare_edited_copies
 from cyclewise.llm.repeated_passages import _ordered, without_repeats
-from cyclewise.llm.similar_texts import _in_blocks, similar_texts
+from cyclewise.llm.similar_texts import _in_blocks, _without_like_groups, similar_texts
 from cyclewise.llm.spot_signatures import _leading_spots, fingerprint, likeness, similar_fingerprints
 
 SCHEMA = "doc_id long, text string, kept string, root int"
@@ -156,3 +157,19 @@ def test_edited_copies_equal_plain_python(spark):
         docs.where("doc_id = 9").withColumn("doc_id", F.lit(None).cast("long"))))
     assert repeated.count() == 12
     assert compare_edited_copies(docs.limit(0)).count() == 0
+
+
+def test_of_groups_with_the_same_sets_the_first_is_kept(spark):
+    members = {-5: [(1, 4), (2, 9)], 3: [(1, 2), (2, 7)], 8: [(1, 5), (3, 1)], 9: [(1, 6), (2, 10), (3, 2)]}
+    rows = [(token, key, place) for token, group in members.items() for key, place in group]
+    kept = _without_like_groups(spark.createDataFrame(rows, "token long, set_key long, place int")).collect()
+    assert sorted((r.token, r.set_key, r.place) for r in kept) == sorted(r for r in rows if r[0] != -5)
+
+
+def test_components_reach_along_chains_and_rings(spark):
+    chain = [(i, i + 1) for i in range(20)]
+    ring = [(100 + i, 100 + (i + 1) % 7) for i in range(7)]
+    links = chain + ring + [(300, 200), (300, 250), (400, 400), (20, 3), (3, 20)]
+    got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**{i: 0 for i in range(1, 21)}, **{i: 100 for i in range(101, 107)}, 300: 200, 250: 200}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
