@@ -13,10 +13,11 @@ where it is: texts are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclewise.llm.storage import written
+from cyclewise.llm.token_counts import count_tokens
 
 MAX_EPOCHS = 3
 SEED = 11
@@ -67,27 +68,28 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, float]
     return given.select(*levels, "budget").join(leaves, levels)
 
 
-def word_count(text: Column) -> Column:
-    """Words between white space, a tokenizer-free measure of a text's tokens. Null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
-
-
 def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, float], budget_share: float = 1.0,
-                max_epochs: int = MAX_EPOCHS, text: str = "text", key: str = "doc_id", seed: int = SEED) -> DataFrame:
+                max_epochs: int = MAX_EPOCHS, text: str = "text", key: str = "doc_id", seed: int = SEED,
+                tokenizer_file: str | None = None) -> DataFrame:
     """Select texts so that branches of the tree reach their target weights.
 
     The budget is ``budget_share`` of all tokens in ``docs``. Returns one row
-    per use of a text with its ``epoch`` (from 0) and ``n_tokens``. A leaf
-    stops before the text that would exceed its budget. Null in a level column
-    is a branch of its own, named by an empty string. Texts without words cost
-    nothing and are used once. Rows repeated with their key are used together.
-    Existing columns named ``epoch`` or ``n_tokens`` are replaced.
+    per use of a text with its ``epoch`` (from 0) and ``n_tokens``, counted as
+    :func:`~cyclewise.llm.token_counts.count_tokens` does with ``tokenizer_file``.
+    A leaf stops before the text that would exceed its budget. Null in a level
+    column is a branch of its own, named by an empty string. Texts without
+    tokens, null among them, cost nothing and are used once. Rows repeated with
+    their key are used together, and so are texts whose hashes tie. Very long
+    texts are counted whole. An empty table gives an empty result. Existing
+    columns named ``epoch`` or ``n_tokens`` are replaced; all others stay.
     """
     docs = docs.drop(*({"epoch", "n_tokens"} - {text, key, *levels}))
     names = [f"_level{k}" for k in range(len(levels))]
     docs = docs.withColumns({n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels)})
-    docs = docs.withColumn("_row", F.xxhash64(key, text)).withColumn("n_tokens", word_count(F.col(text)))
-    sizes = written(docs.select(*names, "_row", "n_tokens").where("n_tokens > 0"), "source-sizes")
+    counted = count_tokens(docs.select(F.col(text).alias("_text"), F.struct("*").alias("_doc")), tokenizer_file, "_text")
+    # Written with their counts, so that every text is tokenized once.
+    docs = written(counted.select("_doc.*", F.xxhash64(f"_doc.{key}", "_text").alias("_row"), "n_tokens"), "counted-texts")
+    sizes = docs.select(*names, "_row", "n_tokens").where("n_tokens > 0")
     leaves = sizes.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
     budget = budget_share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
     plans = written(

@@ -1,8 +1,11 @@
 """Chat formatting, url rules, mixing, neighbours and quality scores on small made-up rows."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cyclewise.llm import neighbours
 from cyclewise.llm.chat_format import format_branches, linear_replies, read_loss_texts, read_turns
@@ -77,6 +80,16 @@ def test_a_weight_of_zero_leaves_a_source_out(spark):
     assert {(r.source, r.n) for r in used.groupBy("source").agg(F.count("*").alias("n")).collect()} == {("s3", 50)}
 
 
+def test_mixing_counts_real_tokens_and_keeps_other_columns(spark):
+    texts = ["Unbelievable, isn't it?", "antidisestablishmentarianism", "", None, "tie", "tie"]
+    rows = [(i, text, "web", f"kept{i}", "mine", 7) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, over_limit string, _text string, epoch int")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    used = mix_sources(docs, ["source"], {}).collect()
+    assert sorted((r.doc_id, r.text, r.over_limit, r._text, r.epoch, r.n_tokens) for r in used) == [
+        (i, text, f"kept{i}", "mine", 0, len(tokenizer.encode(text or "", add_special_tokens=False).ids)) for i, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("block_rows", [neighbours.BLOCK_ROWS, 100])
 def test_neighbours_reach_the_wanted_recall_and_skip_unusable_vectors(spark, monkeypatch, block_rows):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
