@@ -2,11 +2,39 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclewise.llm.storage import written
 
+NODES_AT_ONCE = 500_000
+
+
+def _own_stars(batches):
+    """Replace a task's links by stars that connect the same nodes. After ``NODES_AT_ONCE`` nodes it starts anew."""
+    lower: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := lower.get(node, node)) != node:
+            lower[node] = lower.get(up, up)
+            node = up
+        return node
+
+    def stars():
+        found = [(node, root(node)) for node in lower]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in ([a for a, _ in found], [b for _, b in found])], ["a", "b"])
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            a, b = root(a), root(b)
+            if a != b:
+                lower[max(a, b)] = min(a, b)
+        if len(lower) >= NODES_AT_ONCE:
+            yield stars()
+            lower.clear()
+    yield stars()
+
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node either has one smaller neighbour and no larger one, or only larger ones."""
@@ -17,11 +45,13 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each node of ``links`` (``a``, ``b``) the smallest node it can reach: ``node``, ``root``.
 
-    Every round links each node's larger neighbours, then its smaller ones, to
-    the smallest neighbour, until only stars are left. No node's neighbours are
-    ever collected: each step is a minimum per node and a join.
+    Each task first connects what its own links connect, which settles small
+    tables. Then every round links each node's larger neighbours, then its smaller
+    ones, to the smallest neighbour, until only stars are left. No node's
+    neighbours are ever collected: each step is a minimum per node and a join.
     """
     edges = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges = written(edges.mapInArrow(_own_stars, "a long, b long"), "links")
     while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))

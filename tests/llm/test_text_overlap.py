@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cyclewise.llm import components
 from cyclewise.llm.components import connected_components
 from cyclewise.llm.edited_copies import compare_edited_copies
 from cyclewise.llm.repeated_passages import _ordered, without_repeats
@@ -166,7 +167,9 @@ def test_of_groups_with_the_same_sets_the_first_is_kept(spark):
     assert sorted((r.token, r.set_key, r.place) for r in kept) == sorted(r for r in rows if r[0] != -5)
 
 
-def test_components_reach_along_chains_and_rings(spark):
+@pytest.mark.parametrize("nodes_at_once", [components.NODES_AT_ONCE, 1])
+def test_components_reach_along_chains_and_rings(spark, monkeypatch, nodes_at_once):
+    monkeypatch.setattr(components, "NODES_AT_ONCE", nodes_at_once)
     chain = [(i, i + 1) for i in range(20)]
     ring = [(100 + i, 100 + (i + 1) % 7) for i in range(7)]
     links = chain + ring + [(300, 200), (300, 250), (400, 400), (20, 3), (3, 20)]
