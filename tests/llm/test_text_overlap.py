@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,12 +168,26 @@ def test_of_groups_with_the_same_sets_the_first_is_kept(spark):
     assert sorted((r.token, r.set_key, r.place) for r in kept) == sorted(r for r in rows if r[0] != -5)
 
 
-@pytest.mark.parametrize("nodes_at_once", [components.NODES_AT_ONCE, 1])
-def test_components_reach_along_chains_and_rings(spark, monkeypatch, nodes_at_once):
-    monkeypatch.setattr(components, "NODES_AT_ONCE", nodes_at_once)
+def test_components_reach_along_chains_and_rings(spark):
     chain = [(i, i + 1) for i in range(20)]
     ring = [(100 + i, 100 + (i + 1) % 7) for i in range(7)]
     links = chain + ring + [(300, 200), (300, 250), (400, 400), (20, 3), (3, 20)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 21)}, **{i: 100 for i in range(101, 107)}, 300: 200, 250: 200}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+@pytest.mark.parametrize("nodes_at_once", [components.NODES_AT_ONCE, 2])
+def test_stars_of_a_task_connect_what_its_links_connect(monkeypatch, nodes_at_once):
+    monkeypatch.setattr(components, "NODES_AT_ONCE", nodes_at_once)
+    links = [(5, 4), (4, 3), (9, 8), (3, 5), (8, 1), (7, 7), (9, 2), (6, 5)]
+    batches = [pa.RecordBatch.from_pylist([{"a": a, "b": b}]) for a, b in links]
+    stars = [(r["a"], r["b"]) for batch in components._own_stars(batches) for r in batch.to_pylist()]
+    group = {n: {n} for n in range(1, 10)}
+    for a, b in stars:
+        assert a > b
+        joined = group[a] | group[b]
+        group.update(dict.fromkeys(joined, joined))
+    assert {frozenset(g) for g in group.values()} == {frozenset(g) for g in ({3, 4, 5, 6}, {1, 2, 8, 9}, {7})}
+    if nodes_at_once > 2:
+        assert sorted(stars) == [(2, 1), (4, 3), (5, 3), (6, 3), (8, 1), (9, 1)]
