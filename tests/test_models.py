@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.functions.hashing import key_hash32
-from cyclewise.models import forest_search, trees
+from cyclewise.models import deep_forest, forest_search, trees
 from cyclewise.models.forest_search import ForestSettings
 from cyclewise.operators.splits import holdout_split, three_way_split, within_first
 from cyclewise.plans import readings, tabular
@@ -19,7 +19,7 @@ def small_folder():
 
 @pytest.fixture(scope="module")
 def waves(spark):
-    return spark.range(400).select((F.col("id") % 20).cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b")).withColumn(
+    return spark.range(400).select("id", (F.col("id") % 20).cast("double").alias("a"), (F.col("id") % 7).cast("double").alias("b")).withColumn(
         "label", F.col("a") * F.col("a") - 3 * F.col("b"))
 
 
@@ -39,6 +39,16 @@ def test_first_trees_of_a_forest_average_those_trees(waves):
     assert two.prediction == pytest.approx(sum(single) / 2)
 
 
+def test_trees_split_over_several_tasks_equal_trees_grown_in_one(waves, monkeypatch):
+    whole = trees.fit_forest(waves, ["a", "b"], trees=3, max_depth=9)
+    monkeypatch.setattr(deep_forest, "LOCAL_ROWS", 60)
+    parts = trees.fit_forest(waves, ["a", "b"], trees=3, max_depth=9)
+    assert parts.nodes(waves.sparkSession).select("part").distinct().count() > 3
+    for scored, same in zip(*[trees.predict(f, waves, ["a", "b"]).orderBy("id").collect() for f in (whole, parts)]):
+        assert scored.prediction == pytest.approx(same.prediction)
+    assert dict(trees.importances(parts, ["a", "b"])) == pytest.approx(dict(trees.importances(whole, ["a", "b"])))
+
+
 def test_forest_search_chooses_the_single_lowest_candidate(spark, small_folder, monkeypatch):
     grid = {"trees": [2, 4], "max_depth": [2, 3], "min_split": [2], "min_leaf": [1, 2]}
     monkeypatch.setattr(tabular, "FOREST_GRID", grid)
