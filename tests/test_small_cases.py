@@ -14,7 +14,7 @@ from cyclewise.operators import history as H
 from cyclewise.operators.labels import label_rul
 from cyclewise.operators.ordering import global_rank, rank_within
 from cyclewise.operators.scaling import fit_minmax, fit_standard
-from cyclewise.operators.windows import series_windows, unit_sequences
+from cyclewise.operators.windows import rolling_stats, series_windows, unit_sequences
 from cyclewise.plans.forecasts import ranked_by_error
 from cyclewise.sources.text_logs import parse_lines
 from cyclewise.streaming.keyed_store import KeyedStore
@@ -281,3 +281,14 @@ def test_errors_are_ranked_by_several_tasks(spark):
     got = ranked.withColumn("task", F.spark_partition_id()).orderBy("error_rank").collect()
     assert [(r.series_id, r.pos, r.abs_error) for r in got] == sorted(rows, key=lambda r: (-r[2], r[0], r[1]))
     assert [r.error_rank for r in got] == list(range(1, 401)) and len({r.task for r in got}) > 1
+
+
+def test_rolling_statistics_skip_other_engines_and_frames_with_missing_values(spark):
+    readings = [(1, c, 5.0, float(c)) for c in range(1, 7)] + [(2, 1, None, 1.0), (2, 2, 2.0, float("nan")), (2, 3, 4.0, 3.0), (2, 4, 8.0, 4.0)]
+    table = spark.createDataFrame(readings, "unit long, cycle long, a double, b double")
+    got = {(r.unit, r.cycle, r.sensor): tuple(r[3:]) for r in rolling_stats(table, ["a", "b"], 2, block_rows=3).collect()}
+    assert set(got) == {(u, c, s) for u, last in ((1, 6), (2, 4)) for c in range(3, last + 1) for s in "ab"}
+    assert got[1, 6, "a"] == (5.0, 0.0, 5.0, 5.0, 5.0, 5.0, 5.0, 0.0)
+    assert got[1, 4, "b"] == (2.5, 0.5, 2.0, 3.0, 2.25, 2.5, 2.75, 0.5)
+    assert got[2, 4, "a"] == (3.0, 1.0, 2.0, 4.0, 2.5, 3.0, 3.5, 1.0)
+    assert got[2, 3, "a"] == got[2, 4, "b"] == (None,) * 8
