@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from cyclewise.functions.metrics import metric_aggs
 from cyclewise.models import linear
 from cyclewise.operators.curate import curate_columns, measurement_columns
-from cyclewise.operators.labels import label_rul
 from cyclewise.operators.ordering import DEFAULT_BLOCK_ROWS, global_rank
 from cyclewise.plans.fleets import FEATURES, LEAST_ROWS
 from cyclewise.plans.readings import TEST_BENCH_UNIT
@@ -27,10 +26,12 @@ def backtest_monthly_run(spark: SparkSession, folder: str) -> DataFrame:
     a month's model then follows from the sums of all months up to it.
     """
     landed = read_table(spark, folder, "engine_cycles").where(F.col("unit") != TEST_BENCH_UNIT)
-    readings = checkpointed(label_rul(curate_columns(landed, ["recorded_at", "ingested_at", *FEATURES])))
+    readings = checkpointed(curate_columns(landed, ["recorded_at", "ingested_at", *FEATURES]))
     known = F.greatest(F.max("recorded_at"), F.max("ingested_at"))
-    engines = readings.groupBy("unit").agg(F.add_months(F.trunc(known, "month"), 1).alias("known_from"))
-    complete = linear.complete_rows(readings, FEATURES).join(engines, "unit").withColumn("month", F.trunc("recorded_at", "month"))
+    engines = readings.groupBy("unit").agg(F.add_months(F.trunc(known, "month"), 1).alias("known_from"), F.max("cycle").alias("last_cycle"))
+    # Kept, as four steps read it and would each join all readings with their engines again.
+    complete = checkpointed(linear.complete_rows(readings, FEATURES).join(engines, "unit").select(
+        "unit", "known_from", F.trunc("recorded_at", "month").alias("month"), (F.col("last_cycle") - F.col("cycle")).alias("rul"), *FEATURES))
 
     sums = linear.moments(complete, FEATURES, "rul", group="known_from")
     units = {r.known_from: r.n for r in complete.groupBy("known_from").agg(F.count_distinct("unit").alias("n")).collect()}
