@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,25 @@ def test_trees_split_over_several_tasks_equal_trees_grown_in_one(waves, monkeypa
     assert dict(trees.importances(parts, ["a", "b"])) == pytest.approx(dict(trees.importances(whole, ["a", "b"])))
 
 
+def test_nodes_of_any_size_get_the_split_that_trying_all_cuts_finds():
+    rng = np.random.default_rng(5)
+    sizes, min_leaf = np.array([2, 3, 4, 7, 8, 9, 40, 2, 5]), 2
+    x, drawn = rng.integers(0, 12, (sizes.sum(), 3)).astype(np.uint8), rng.integers(1, 4, sizes.sum()).astype(float)
+    z, starts = rng.integers(-50, 50, len(x)) * drawn, np.cumsum(sizes) - sizes
+    tried = np.array([[0, 2], [1, 2], [0, 1]] * 3)
+    best, feature, cut = deep_forest.best_splits(x, drawn, z, sizes, np.add.reduceat(drawn, starts), np.add.reduceat(z, starts), tried, min_leaf)
+
+    def score(rows, f, value):
+        sides = [rows[x[rows, f] <= value], rows[x[rows, f] > value]]
+        return sum(z[k].sum() ** 2 / drawn[k].sum() for k in sides) if min(drawn[k].sum() for k in sides) >= min_leaf else -np.inf
+
+    for k, (start, size) in enumerate(zip(starts, sizes)):
+        rows = np.arange(start, start + size)
+        most = max(score(rows, f, value) for f in tried[k] for value in range(12))
+        assert best[k] == pytest.approx(most)
+        assert feature[k] == -1 if most == -np.inf else feature[k] in tried[k] and score(rows, feature[k], cut[k]) == pytest.approx(most)
+
+
 def test_forest_search_chooses_the_single_lowest_candidate(spark, small_folder, monkeypatch):
     grid = {"trees": [2, 4], "max_depth": [2, 3], "min_split": [2], "min_leaf": [1, 2]}
     monkeypatch.setattr(tabular, "FOREST_GRID", grid)
