@@ -127,5 +127,7 @@ class KeyedStore:
             parts.append(self.spark.read.option("basePath", f"{self.root}/deltas").parquet(*deltas).select(*self.columns))
         if not parts:
             raise RuntimeError(f"no committed batches under {self.root}")
+        if not deltas:  # a base holds one row per key
+            return parts[0]
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return latest_per_key(merged, self.keys, self.order, self.columns).select(*self.columns)

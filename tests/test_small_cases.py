@@ -205,6 +205,16 @@ def test_keyed_store_reruns_are_harmless(spark, tmp_path):
     assert {r["k"]: r["v"] for r in store.table().collect()} == got
 
 
+def test_a_compacted_table_is_read_without_grouping_it_again(spark, tmp_path, capsys):
+    store = KeyedStore(spark, str(tmp_path / "store"), ["k"], ["t"], ["k", "t"])
+    store.upsert(spark.createDataFrame([(1, 1), (1, 2), (None, 1), (None, 3)], "k long, t long"), batch_id=0)
+    store.compact()
+    store.table().explain()
+    plan = capsys.readouterr().out
+    assert "parquet" in plan and "Aggregate" not in plan and "Exchange" not in plan
+    assert {(r["k"], r["t"]) for r in store.table().collect()} == {(1, 2), (None, 3)}
+
+
 def test_day_batches_resume_after_a_stop(spark, tmp_path):
     from cyclewise.columns import CURATED_COLUMNS
     from cyclewise.operators.curate import curate_readings
