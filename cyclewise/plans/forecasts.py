@@ -40,7 +40,7 @@ def boosted_series_forecast(spark: SparkSession, folder: str) -> DataFrame:
     flat = data.select(*KEYS, "split", "label", "label_scaled", *[F.col("x")[j].alias(c) for j, c in enumerate(columns)])
     fitted = trees.fit_boosted(flat.where("split = 'train'"), flat.where("split = 'validation'"), columns, "label_scaled",
                                **tabular.SAMPLED_BOOSTING)
-    fitted.model.write().save(f"{run}/model")
+    fitted.model.save(f"{run}/model")
     scored = trees.predict(fitted.model, flat.where("split = 'test'"), columns)
     scored = scored.withColumn("prediction", target.unscaled("label", F.col("prediction"))).withColumn(
         "abs_error", F.abs(F.col("label") - F.col("prediction")))

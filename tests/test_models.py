@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclewise.functions.hashing import key_hash32
-from cyclewise.models import deep_forest, forest_search, trees
+from cyclewise.models import boosting, deep_forest, forest_search, trees
 from cyclewise.models.forest_search import ForestSettings
 from cyclewise.operators.splits import holdout_split, three_way_split, within_first
 from cyclewise.plans import readings, tabular
@@ -33,6 +33,23 @@ def test_boosting_keeps_the_trees_up_to_the_best_round(waves):
     assert error == pytest.approx(fitted.curve[2])
 
 
+def test_boosting_needs_few_jobs_and_gives_the_same_trees_from_several_tasks(spark, waves, monkeypatch, tmp_path):
+    def fitted():
+        before = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        found = trees.fit_boosted(waves, waves, ["a", "b"], rounds=40, depth=4, learning_rate=0.2, row_fraction=0.8, min_leaf=3)
+        return found, len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before)
+
+    (one, jobs), _ = fitted(), monkeypatch.setattr(boosting, "LOCAL_ROWS", 250)
+    several, _ = fitted()
+    assert jobs < 40 == one.best_round
+    assert several.curve == pytest.approx(one.curve)
+    one.model.save(str(tmp_path / "model"))
+    loaded = boosting.BoostedTrees.load(spark, str(tmp_path / "model"))
+    scored = loaded.predict(several.model.predict(waves).withColumnRenamed("prediction", "other")).collect()
+    assert [r.prediction for r in scored] == pytest.approx([r.other for r in scored])
+    assert np.mean([(r.prediction - r.label) ** 2 for r in scored]) == pytest.approx(one.curve[-1])
+
+
 def test_first_trees_of_a_forest_average_those_trees(waves):
     forest = trees.fit_forest(waves, ["a", "b"], trees=4, max_depth=3)
     two = trees.predict(trees.first_trees(forest, 2), waves, ["a", "b"]).first()
