@@ -123,6 +123,19 @@ def test_a_restarted_search_fits_nothing_again(spark, waves, monkeypatch):
     assert again.tuning_seconds == first.tuning_seconds > 0 and again.fit_seconds > 0
 
 
+def test_trees_scored_where_they_grow_give_the_errors_of_stored_forests(spark, waves, monkeypatch, tmp_path):
+    rows = waves.withColumn("unit", F.col("id")).withColumn("cycle", F.lit(1)).withColumn("fold", F.col("id") % 3)
+    candidates = [ForestSettings(4, None, 2, 1), ForestSettings(2, 3, 2, 1), ForestSettings(2, 6, 30, 3)]
+    stored = []
+    monkeypatch.setattr(forest_search, "remove_own_folder", lambda spark, path: stored.append(path))
+    found = forest_search.search_forests(rows, ["a", "b"], candidates, seed=7)
+    assert not stored
+    monkeypatch.setattr(forest_search, "WHOLE_TREE_ROWS", 0)
+    monkeypatch.setattr(forest_search, "lasting_root", lambda spark: str(tmp_path))
+    other = forest_search.search_forests(rows, ["a", "b"], candidates, seed=7)
+    assert stored and found.cv_mse == pytest.approx(other.cv_mse) and found.best == other.best
+
+
 def test_a_limited_forest_predicts_the_same_after_reload(spark, small_folder, monkeypatch, tmp_path):
     monkeypatch.setattr(tabular, "FOREST_GRID", {"trees": [2], "max_depth": [5], "min_split": [40], "min_leaf": [1]})
     _, best = tabular._forest_search(spark, small_folder, draws=1, folds=2)
