@@ -86,6 +86,23 @@ def test_nodes_of_any_size_get_the_split_that_trying_all_cuts_finds():
         assert feature[k] == -1 if most == -np.inf else feature[k] in tried[k] and score(rows, feature[k], cut[k]) == pytest.approx(most)
 
 
+def test_trees_grown_together_equal_trees_grown_alone():
+    rng = np.random.default_rng(3)
+    saplings = [deep_forest.Sapling(rng.integers(0, 20, (4, n)).astype(np.uint8), rng.integers(0, 90, n).astype(float),
+                                    rng.integers(1, 4, n).astype(np.uint8), root, depth, leaf, split, seed)
+                for seed, (n, root, depth, leaf, split) in enumerate([(300, 0, 60, 1, 2), (40, 5, 4, 2, 9), (1, 0, 9, 1, 2), (500, 2, 7, 4, 2)])]
+    for sapling, nodes in zip(saplings, deep_forest.grow(saplings, 2), strict=True):
+        alone, = deep_forest.grow([sapling], 2)
+        assert nodes.equals(alone) and nodes["rawCount"].iloc[0] == sapling.drawn.sum()
+        assert np.log2(nodes["id"] + 1).max() < sapling.max_depth + 1
+
+
+def test_small_trees_of_a_task_grow_together(monkeypatch):
+    monkeypatch.setattr(forest_search, "ROWS_TOGETHER", 100)
+    trees_of = [(0, [k], deep_forest.Sapling(np.zeros((1, n)), np.zeros(n), np.ones(n), 0, 5, 1, 2, k)) for k, n in enumerate([40, 60, 1, 300, 50, 50])]
+    assert [[places[0] for _, places, _ in some] for some in forest_search.together(iter(trees_of))] == [[0, 1], [2], [3], [4, 5]]
+
+
 def test_forest_search_chooses_the_single_lowest_candidate(spark, small_folder, monkeypatch):
     grid = {"trees": [2, 4], "max_depth": [2, 3], "min_split": [2], "min_leaf": [1, 2]}
     monkeypatch.setattr(tabular, "FOREST_GRID", grid)
