@@ -103,6 +103,15 @@ def test_small_trees_of_a_task_grow_together(monkeypatch):
     assert [[places[0] for _, places, _ in some] for some in forest_search.together(iter(trees_of))] == [[0, 1], [2], [3], [4, 5]]
 
 
+def test_a_training_run_writes_its_forest_once(spark, small_folder, monkeypatch, tmp_path):
+    monkeypatch.setattr(tabular, "new_run_dir", lambda spark, name: str(tmp_path / name))
+    monkeypatch.setattr(deep_forest.Forest, "save", None)
+    found = {r.model: r.rmse for r in tabular.tabular_training_run(spark, small_folder).collect()}
+    forest = deep_forest.Forest.load(spark, str(tmp_path / "tabular_training" / "models" / "random_forest"))
+    _, test = tabular.train_test(spark, small_folder)
+    assert tabular.metrics_of(forest.predict(test))["rmse"] == pytest.approx(found["random_forest"])
+
+
 def test_forest_search_chooses_the_single_lowest_candidate(spark, small_folder, monkeypatch):
     grid = {"trees": [2, 4], "max_depth": [2, 3], "min_split": [2], "min_leaf": [1, 2]}
     monkeypatch.setattr(tabular, "FOREST_GRID", grid)
