@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from cyclewise.llm.spot_signatures import ANCHORS
-from cyclewise.llm.storage import written
+from cyclewise.llm.storage import in_small_batches, written
 from cyclewise.llm.words import text_bytes, word_hashes
 
 #: At most this many labelled rows are used for fitting, chosen by a hash of the key.
@@ -90,10 +90,15 @@ class QualityModel:
         directions = random.normal(size=(STATISTICS, FEATURES)) / np.sqrt(STATISTICS)
         phases = random.uniform(0, 2 * np.pi, FEATURES)
         scaled = np.clip((statistics - self.mean) / self.spread, -8, 8)
-        return np.column_stack([np.cos(scaled @ directions + phases) * np.sqrt(2 / FEATURES), np.ones(len(scaled))])
+        waves = scaled @ directions
+        waves += phases
+        np.cos(waves, out=waves)
+        waves *= np.sqrt(2 / FEATURES)
+        return np.column_stack([waves, np.ones(len(scaled))])
 
     def margin(self, statistics: np.ndarray) -> np.ndarray:
-        return self.features(statistics) @ self.weights
+        parts = [self.features(statistics[k:k + _TEXTS_AT_ONCE]) @ self.weights for k in range(0, len(statistics), _TEXTS_AT_ONCE)]
+        return np.concatenate(parts) if parts else np.zeros(0)
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
         """Calibrated probability; a hundredth of the uncalibrated one keeps texts on one calibration step in order."""
@@ -159,6 +164,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column | None =
     repeated rows get equal scores. Existing columns named ``score``,
     ``predicted`` or ``statistics`` are replaced.
     """
+    in_small_batches(docs.sparkSession)
     docs = docs.drop(*({"score", "predicted", "statistics"} - {text, key}))
     docs = docs.withColumnRenamed(text, "text")
     schema = docs.drop("text").schema.add("statistics", ArrayType(DoubleType()))

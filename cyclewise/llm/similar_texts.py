@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from cyclewise.llm.components import connected_components
 from cyclewise.llm.rolling import mixed
-from cyclewise.llm.storage import possible_members, written
+from cyclewise.llm.storage import in_small_batches, possible_members, written
 from cyclewise.llm.words import SHINGLE_WORDS, shingle_sets
 
 PERCENT = 75
@@ -49,6 +49,7 @@ _LEVEL_BITS = np.uint64(5)
 _CLASS_SHIFT = np.uint64(44)
 _TEXTS_AT_ONCE = 2000
 _SEEN_SETS = 1_000_000
+_SEEN_PAIRS = 100_000
 _PAIRS_AT_ONCE = 10_000
 BLOCK_ROWS = 4096
 
@@ -234,7 +235,7 @@ def _without_like_groups(leading: DataFrame) -> DataFrame:
 def _open_pairs(percent: int, first_only: bool):
     """Pairs within each group that are not connected yet and that sizes, places and bitmaps allow.
 
-    Each pair comes once per task. With ``first_only`` a text gets one partner
+    A task remembers its last pairs, so few come twice. With ``first_only`` a text gets one partner
     per group, the one whose bitmap is closest.
     """
 
@@ -253,7 +254,7 @@ def _open_pairs(percent: int, first_only: bool):
                     pair = (min(int(key[i]), int(key[partner])), max(int(key[i]), int(key[partner])))
                     if pair in seen:
                         continue
-                    if len(seen) >= _SEEN_SETS:
+                    if len(seen) >= _SEEN_PAIRS:
                         seen.clear()
                     seen.add(pair)
                     difference = _least_difference(parity[i], parity[partner])
@@ -334,6 +335,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
     a task's memory and does not change the result.
     """
     spark = docs.sparkSession
+    in_small_batches(spark)
     docs = docs.drop(*({"n_shingles", "component_id"} - {text, key}))
     keyed = docs.withColumn("_row", F.xxhash64(key, text))
     texts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cyclewise.llm import components
+from cyclewise.llm import components, storage
 from cyclewise.llm.components import connected_components
 from cyclewise.llm.edited_copies import compare_edited_copies
 from cyclewise.llm.repeated_passages import _ordered, without_repeats
@@ -191,3 +191,19 @@ def test_stars_of_a_task_connect_what_its_links_connect(monkeypatch, nodes_at_on
     assert {frozenset(g) for g in group.values()} == {frozenset(g) for g in ({3, 4, 5, 6}, {1, 2, 8, 9}, {7})}
     if nodes_at_once > 2:
         assert sorted(stars) == [(2, 1), (4, 3), (5, 3), (6, 3), (8, 1), (9, 1)]
+
+
+def test_long_texts_go_to_python_in_small_batches(spark):
+    similar_texts(spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")).collect()
+    long_texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    found = [r.size for r in long_texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 2 * storage.BATCH_BYTES
+    spark.conf.set(storage.BATCH_KEY, "1000000")
+    storage.in_small_batches(spark)
+    assert spark.conf.get(storage.BATCH_KEY) == "1000000"
+    spark.conf.unset(storage.BATCH_KEY)
